@@ -58,20 +58,34 @@ def parse_typed(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def valid_landed_value(text: Column, dtype: T.DataType) -> Column:
-    """True when a non-empty landed CSV value is a valid spelling of ``dtype``.
+def type_code(dtype: T.DataType) -> str:
+    """Short name of a landed column's type, used to validate all fields in one pass."""
+    if isinstance(dtype, T.LongType):
+        return "id"
+    if isinstance(dtype, T.DecimalType):
+        return f"decimal({dtype.precision},{dtype.scale})"
+    if isinstance(dtype, T.StringType):
+        return "text"
+    return dtype.simpleString()
+
+
+def valid_landed_value(text: Column, code: Column | str) -> Column:
+    """True when a non-empty landed CSV value is a valid spelling of its type code.
 
     Identifiers must be optionally signed digits ('12.0' and 'N/A' fail); decimals may
     have at most three places and must fit their precision; reals and timestamps must
     parse. Text always passes.
     """
-    if isinstance(dtype, T.StringType):
-        return F.lit(True)
-    if isinstance(dtype, T.LongType):
-        return text.rlike(ID_PATTERN) & text.try_cast(T.LongType()).isNotNull()
-    if isinstance(dtype, T.DecimalType):
-        return text.rlike(DECIMAL3_PATTERN) & text.try_cast(dtype).isNotNull()
-    return text.try_cast(dtype).isNotNull()
+    c = F.lit(code) if isinstance(code, str) else code
+    checks = F.when(c == "text", F.lit(True)).when(
+        c == "id", text.rlike(ID_PATTERN) & text.try_cast(T.LongType()).isNotNull())
+    for precision in (6, 12):
+        dtype = T.DecimalType(precision, 3)
+        checks = checks.when(
+            c == type_code(dtype), text.rlike(DECIMAL3_PATTERN) & text.try_cast(dtype).isNotNull())
+    checks = checks.when(c == "double", text.try_cast(T.DoubleType()).isNotNull())
+    checks = checks.when(c == "timestamp_ntz", text.try_cast(T.TimestampNTZType()).isNotNull())
+    return checks.otherwise(F.lit(False))
 
 
 def landed_value(text: Column, dtype: T.DataType) -> Column:

@@ -240,11 +240,12 @@ def file_select(spark: SparkSession, root: str,
     return landed.select_files(read_table(spark, root, "landed_csv_lines"), prefix, pattern)
 
 
-def parse_files(lines: DataFrame, kind: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    """(rows of accepted files, rejected files with their first bad line).
+def parse_files(lines: DataFrame, kind: str, batch: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows of accepted files, rejected files with their first bad line, accepted files).
 
     A file with any bad line is rejected whole.
     """
+    files = kind_lines(lines, kind, batch).select("file_path").distinct()
     v = validated(lines, kind, batch)
     bad_files = v.where(F.col("reason").isNotNull()).groupBy("file_path").agg(
         F.min(F.struct("line_no", "reason")).alias("first_bad"))
@@ -253,7 +254,7 @@ def parse_files(lines: DataFrame, kind: str, batch: int) -> tuple[DataFrame, Dat
     rejected = bad_files.select(
         F.lit(kind).alias("kind"), "file_path",
         F.col("first_bad.line_no").alias("line_no"), F.col("first_bad.reason").alias("reason"))
-    return rows, rejected
+    return rows, rejected, files.join(bad_files.select("file_path"), "file_path", "left_anti")
 
 
 def load_stamp(spark: SparkSession, root: str, batch: int = 56,
@@ -292,10 +293,9 @@ def load_raw_tables(spark: SparkSession, lines: DataFrame, batch: int, warehouse
     rejected_all = []
     result = {}
     for kind, table in schemas.KIND_TABLES.items():
-        rows, rejected = parse_files(lines, kind, batch)
+        rows, rejected, accepted_files = parse_files(lines, kind, batch)
         rejected_all.append(rejected)
-        rows = rows.persist()
-        if rows.limit(1).count() > 0:
+        if accepted_files.limit(1).count() > 0:
             VersionedTable(spark, f"{warehouse}/{table}").write(
                 as_raw_table(rows, kind, batch), meta={"batch": batch, "kind": kind})
         result[kind] = rows

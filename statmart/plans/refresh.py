@@ -130,12 +130,11 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     lines = landed.read_landed_files(spark, landing).withColumn(
         "file_path", F.regexp_extract("file_path", r"(landing/.*)$", 1))
     loaded = ingest.load_raw_tables(spark, lines, batch, f"{work}/raw")
+    raw = {name: VersionedTable(spark, f"{work}/raw/{name}").read_or_empty(schemas.TABLES[name])
+           for name in schemas.KIND_TABLES.values()}
     warehouse = RawTables(
-        fact=VersionedTable(spark, f"{work}/raw/raw_player_stats").read(),
-        players=VersionedTable(spark, f"{work}/raw/raw_players").read(),
-        teams=VersionedTable(spark, f"{work}/raw/raw_teams").read(),
-        coaches=VersionedTable(spark, f"{work}/raw/raw_coaches").read(),
-        seed=read_table(spark, root, "team_names"),
+        fact=raw["raw_player_stats"], players=raw["raw_players"], teams=raw["raw_teams"],
+        coaches=raw["raw_coaches"], seed=read_table(spark, root, "team_names"),
     )
     seed_table = VersionedTable(spark, f"{work}/raw/team_names")
     if seed_table.current() is None:
@@ -154,6 +153,5 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     report = quality.suite(warehouse.fact, warehouse.players, warehouse.teams,
                            warehouse.coaches, warehouse.seed, as_of, batch)
     runs.write(report, meta=run_meta)
-    loaded["player_stats"].unpersist()
     fact.unpersist()
     return runs.read()

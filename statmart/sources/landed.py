@@ -12,8 +12,6 @@ size is validated in parallel. Fields map to the kind's columns by position.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +19,7 @@ from pyspark.sql import types as T
 from statmart.functions.text import (
     csv_fields,
     landed_value,
+    type_code,
     unquote_csv_field,
     valid_landed_value,
     well_formed_csv,
@@ -54,19 +53,24 @@ def validate(lines: DataFrame, schema: T.StructType) -> DataFrame:
     reason is 'width' when the field count differs from the schema (or the line is not
     well-formed CSV), else 'type' when a non-empty field is not a valid spelling of its
     column's type. Header and empty lines must be removed first (``data_lines``).
+
+    The fields are checked by one higher-order expression over (field, type) pairs, so
+    the split fields are referenced once however many columns the kind has.
     """
-    raw = csv_fields(F.col("line"))
-    with_fields = lines.withColumn("__raw", raw).withColumn(
-        "fields", F.transform(F.col("__raw"), unquote_csv_field)
+    codes = F.array(*[F.lit(type_code(f.dataType)) for f in schema.fields])
+    split = lines.withColumn("__raw", csv_fields(F.col("line")))
+    shaped = split.select(
+        *lines.columns,
+        F.transform(F.col("__raw"), unquote_csv_field).alias("fields"),
+        ((F.size(F.col("__raw")) == len(schema.fields))
+         & well_formed_csv(F.col("line"), F.col("__raw"))).alias("__width_ok"),
+    )
+    bad_value = F.exists(
+        F.arrays_zip(F.col("fields").alias("v"), codes.alias("t")),
+        lambda x: x["v"].isNotNull() & ~valid_landed_value(x["v"], x["t"]),
     )
-    checks = [
-        F.col("fields")[i].isNull() | valid_landed_value(F.col("fields")[i], f.dataType)
-        for i, f in enumerate(schema.fields)
-    ]
-    all_valid = reduce(lambda a, b: a & b, checks)
-    width_ok = (F.size(F.col("__raw")) == len(schema.fields)) & well_formed_csv(F.col("line"), F.col("__raw"))
-    reason = F.when(~width_ok, F.lit("width")).when(~all_valid, F.lit("type"))
-    return with_fields.withColumn("reason", reason).drop("__raw")
+    reason = F.when(~F.col("__width_ok"), F.lit("width")).when(bad_value, F.lit("type"))
+    return shaped.withColumn("reason", reason).drop("__width_ok")
 
 
 def typed(validated: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:

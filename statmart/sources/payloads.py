@@ -42,15 +42,22 @@ def _short_rows(result_set: Column) -> Column:
     return F.size(F.filter(F.coalesce(result_set["rowSet"], F.array()), lambda r: F.size(r) < n_headers))
 
 
-def typed_cells(result_set_col: str, row_col: str, fields: dict[str, T.DataType]) -> list[Column]:
-    """Typed output columns of one row, read through its set's headers by name."""
-    upper_headers = F.transform(F.col(f"{result_set_col}.headers"), lambda h: F.upper(h))
-    out = []
-    for name, dtype in fields.items():
-        idx = F.array_position(upper_headers, name.upper()).cast("int") - 1
-        cell = F.get(F.col(row_col), idx)
-        out.append(parse_typed(cell, dtype).cast(dtype).alias(name))
-    return out
+def _positions(headers: Column, fields: dict[str, T.DataType]) -> Column:
+    """Struct of 0-based cell positions of ``fields`` in ``headers`` (case-insensitive).
+
+    Computed once per result set, so each row only indexes its cells.
+    """
+    upper = F.transform(headers, lambda h: F.upper(h))
+    return F.struct(*[
+        (F.array_position(upper, name.upper()).cast("int") - 1).alias(name) for name in fields
+    ])
+
+
+def _typed_row(row: Column, positions: Column, fields: dict[str, T.DataType]) -> list[Column]:
+    return [
+        parse_typed(F.get(row, positions[name]), dtype).cast(dtype).alias(name)
+        for name, dtype in fields.items()
+    ]
 
 
 def first_result_set(parsed: DataFrame, fields: dict[str, T.DataType], keep: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -59,18 +66,23 @@ def first_result_set(parsed: DataFrame, fields: dict[str, T.DataType], keep: lis
     A payload is rejected whole when it is not valid JSON or when its first set has a
     row with fewer cells than headers. Output rows carry ``keep`` columns, ``row_pos``
     (0-based in rowSet) and ``fields`` typed by name.
+
+    Rejected payloads explode an empty row list rather than being filtered out, so no
+    predicate is pushed below the parse and each payload is parsed once.
     """
-    first = F.get(F.col("env.resultSets"), 0)
-    checked = parsed.withColumn("rs", first).withColumn(
-        "reason",
+    sets = parsed.select(*keep, "valid", F.get(F.col("env.resultSets"), 0).alias("rs"))
+    checked = sets.select(
+        *keep,
+        F.col("rs.rowSet").alias("rows"),
+        _positions(F.col("rs.headers"), fields).alias("pos"),
         F.when(~F.col("valid"), F.lit("malformed json"))
-        .when(F.coalesce(_short_rows(F.col("rs")), F.lit(0)) > 0, F.lit("short row")),
+        .when(F.coalesce(_short_rows(F.col("rs")), F.lit(0)) > 0, F.lit("short row")).alias("reason"),
     )
     rejected = checked.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    accepted_rows = F.when(F.col("reason").isNull(), F.col("rows"))
     rows = (
-        checked.where(F.col("reason").isNull())
-        .select(*keep, "rs", F.posexplode(F.col("rs.rowSet")).alias("row_pos", "row"))
-        .select(*keep, F.col("row_pos").cast("int").alias("row_pos"), *typed_cells("rs", "row", fields))
+        checked.select(*keep, "pos", F.posexplode(accepted_rows).alias("row_pos", "row"))
+        .select(*keep, F.col("row_pos").cast("int").alias("row_pos"), *_typed_row(F.col("row"), F.col("pos"), fields))
     )
     return rows, rejected
 
@@ -82,24 +94,27 @@ def named_result_sets(parsed: DataFrame, name: str, fields: dict[str, T.DataType
     a row with fewer cells than headers. Output rows carry ``keep`` columns,
     ``set_pos`` and ``row_pos`` (0-based) and ``fields`` typed by name.
     """
-    sets = F.coalesce(F.col("env.resultSets"), F.array())
-    indexed = F.transform(sets, lambda s, i: F.struct(i.alias("set_pos"), s.alias("rs")))
-    matching = F.filter(indexed, lambda e: e["rs"]["name"] == F.lit(name))
+    all_sets = F.coalesce(F.col("env.resultSets"), F.array())
+    indexed = F.transform(all_sets, lambda s, i: F.struct(i.alias("set_pos"), s.alias("rs")))
+    matching = parsed.select(
+        *keep, "valid", F.filter(indexed, lambda e: e["rs"]["name"] == F.lit(name)).alias("sets"))
     short = F.aggregate(
-        matching, F.lit(0), lambda acc, e: acc + F.coalesce(_short_rows(e["rs"]), F.lit(0))
-    )
-    checked = parsed.withColumn("sets", matching).withColumn(
-        "reason",
-        F.when(~F.col("valid"), F.lit("malformed json")).when(short > 0, F.lit("short row")),
+        F.col("sets"), F.lit(0), lambda acc, e: acc + F.coalesce(_short_rows(e["rs"]), F.lit(0)))
+    checked = matching.select(
+        *keep, "sets",
+        F.when(~F.col("valid"), F.lit("malformed json")).when(short > 0, F.lit("short row")).alias("reason"),
     )
     rejected = checked.where(F.col("reason").isNotNull()).select(*keep, "reason")
-    rows = (
-        checked.where(F.col("reason").isNull())
-        .select(*keep, F.explode(F.col("sets")).alias("s"))
-        .select(*keep, F.col("s.set_pos").cast("int").alias("set_pos"), F.col("s.rs").alias("rs"))
-        .select(*keep, "set_pos", "rs", F.posexplode(F.col("rs.rowSet")).alias("row_pos", "row"))
-        .select(*keep, "set_pos", F.col("row_pos").cast("int").alias("row_pos"), *typed_cells("rs", "row", fields))
+    accepted_sets = F.when(F.col("reason").isNull(), F.col("sets"))
+    per_set = checked.select(*keep, F.explode(accepted_sets).alias("s")).select(
+        *keep,
+        F.col("s.set_pos").cast("int").alias("set_pos"),
+        F.col("s.rs.rowSet").alias("rows"),
+        _positions(F.col("s.rs.headers"), fields).alias("pos"),
     )
+    rows = per_set.select(*keep, "set_pos", "pos", F.posexplode("rows").alias("row_pos", "row")).select(
+        *keep, "set_pos", F.col("row_pos").cast("int").alias("row_pos"),
+        *_typed_row(F.col("row"), F.col("pos"), fields))
     return rows, rejected
 
 

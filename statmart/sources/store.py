@@ -72,6 +72,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(cur["path"])
 
+    def read_or_empty(self, schema) -> DataFrame:
+        """The current contents, or an empty table of ``schema`` before the first write."""
+        df = self.read()
+        return df if df is not None else self.spark.createDataFrame([], schema)
+
     def write(self, df: DataFrame, meta: dict[str, Any] | None = None, partition_by: list[str] | None = None) -> dict[str, Any]:
         """Write ``df`` as the next version and commit it; returns the new marker.
 
