@@ -92,7 +92,8 @@ def scd2_versions(
         lambda a, b: F.when(a[order] < b[order], -1).when(a[order] > b[order], 1).otherwise(0),
     )
     row_type = rows.select(row_struct).schema.fields[0].dataType
-    vals_type = T.StructType([f for f in row_type.fields if f.name in tracked])
+    vals_type = T.StructType([f for f in row_type.fields if f.name in tracked]) if tracked \
+        else T.StructType([T.StructField("none", T.BooleanType())])
     state_type = T.StructType([
         T.StructField("open_from", T.TimestampNTZType()),
         T.StructField("open_vals", vals_type),
@@ -107,10 +108,13 @@ def scd2_versions(
     ).cast(state_type)
 
     def step(acc, x):
-        vals = F.struct(*[x[c].alias(c) for c in tracked])
+        vals = F.struct(*[x[c].alias(c) for c in tracked]) if tracked \
+            else F.struct(F.lit(True).alias("none"))
+        # Without tracked columns every newer row opens a version.
+        changed = _differs(vals, acc["open_vals"]) if tracked else F.lit(True)
         accept = x[time].isNotNull() & (
             ~acc["has_open"]
-            | ((x[time] > acc["open_from"]) & _differs(vals, acc["open_vals"]))
+            | ((x[time] > acc["open_from"]) & changed)
         )
         return F.struct(
             F.when(accept, x[time]).otherwise(acc["open_from"]).alias("open_from"),
@@ -160,7 +164,7 @@ def scd2_apply(
         "left",
     )
     has_open = F.col(f"o.{valid_from}").isNotNull()
-    changed = F.lit(False)
+    changed = F.lit(not tracked)
     for c in tracked:
         changed = changed | ~F.col(f"b.{c}").eqNullSafe(F.col(f"o.{c}"))
     opens = (~has_open) | ((F.col(f"b.{time}") > F.col(f"o.{valid_from}")) & changed)
