@@ -78,60 +78,66 @@ def scd2_versions(
     Rows of a key apply in ``order``. A row with a non-NULL ``time`` opens the key's
     first version; later, a row whose time is after the open version's start and whose
     tracked values differ (NULL equal to NULL) closes it at that time and opens a new
-    one. Other rows change nothing. Output: the opening rows with ``valid_from`` (the
-    opening time) and ``valid_to`` (the next version's start, NULL while open).
-
-    Rows are gathered per key in one aggregate; a key holds at most one row per
-    ``order`` value (one per batch), and the fold runs as a JVM higher-order function.
+    one; without tracked columns any newer row does. Other rows change nothing. Output:
+    the opening rows with ``valid_from`` (the opening time) and ``valid_to`` (the next
+    version's start, NULL while open).
+
+    Rows are gathered per key in one aggregate: a key holds at most one row per
+    ``order`` value (one per batch), so the list is bounded by the number of batches,
+    not by the data. The list is sorted natively (``order`` leads the struct) and a
+    JVM fold over positions keeps the open version and the positions that opened one.
     """
-    payload = [c for c in rows.columns if c not in keys]
-    row_struct = F.struct(*[F.col(c) for c in payload]).alias("r")
-    per_key = rows.groupBy(*keys).agg(F.collect_list(row_struct).alias("rows"))
-    ordered = F.array_sort(
-        F.col("rows"),
-        lambda a, b: F.when(a[order] < b[order], -1).when(a[order] > b[order], 1).otherwise(0),
-    )
-    row_type = rows.select(row_struct).schema.fields[0].dataType
-    vals_type = T.StructType([f for f in row_type.fields if f.name in tracked]) if tracked \
-        else T.StructType([T.StructField("none", T.BooleanType())])
+    payload = [c for c in rows.columns if c not in keys and c != order]
+    row_struct = F.struct(F.col(order), *[F.col(c) for c in payload])
+    per_key = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(row_struct)).alias("rows"))
+    row_type = rows.select(row_struct.alias("r")).schema.fields[0].dataType
+    if tracked:
+        vals_type = T.StructType([f for f in row_type.fields if f.name in tracked])
+    else:
+        vals_type = T.StructType([T.StructField("none", T.BooleanType())])
     state_type = T.StructType([
         T.StructField("open_from", T.TimestampNTZType()),
         T.StructField("open_vals", vals_type),
         T.StructField("has_open", T.BooleanType()),
-        T.StructField("opened", T.ArrayType(row_type)),
+        T.StructField("opened", T.ArrayType(T.IntegerType())),
     ])
     init = F.struct(
         F.lit(None).cast(T.TimestampNTZType()).alias("open_from"),
         F.lit(None).cast(vals_type).alias("open_vals"),
         F.lit(False).alias("has_open"),
-        F.array().cast(T.ArrayType(row_type)).alias("opened"),
+        F.array().cast(T.ArrayType(T.IntegerType())).alias("opened"),
     ).cast(state_type)
+    all_rows = F.col("rows")
 
-    def step(acc, x):
-        vals = F.struct(*[x[c].alias(c) for c in tracked]) if tracked \
-            else F.struct(F.lit(True).alias("none"))
-        # Without tracked columns every newer row opens a version.
-        changed = _differs(vals, acc["open_vals"]) if tracked else F.lit(True)
+    def step(acc, i):
+        x = F.get(all_rows, i)
+        if tracked:
+            vals = F.struct(*[x[c].alias(c) for c in tracked])
+            changed = _differs(vals, acc["open_vals"])
+        else:
+            vals = F.struct(F.lit(True).alias("none"))
+            changed = F.lit(True)
         accept = x[time].isNotNull() & (
-            ~acc["has_open"]
-            | ((x[time] > acc["open_from"]) & changed)
+            ~acc["has_open"] | ((x[time] > acc["open_from"]) & changed)
         )
         return F.struct(
             F.when(accept, x[time]).otherwise(acc["open_from"]).alias("open_from"),
             F.when(accept, vals).otherwise(acc["open_vals"]).alias("open_vals"),
             (acc["has_open"] | accept).alias("has_open"),
-            F.when(accept, F.concat(acc["opened"], F.array(x))).otherwise(acc["opened"]).alias("opened"),
+            F.when(accept, F.array_append(acc["opened"], i)).otherwise(acc["opened"]).alias("opened"),
         )
 
-    opened = F.aggregate(ordered, init, step)["opened"]
+    positions = F.sequence(F.lit(0), F.size(all_rows) - 1).cast(T.ArrayType(T.IntegerType()))
+    opened = F.aggregate(positions, init, step)["opened"]
+    versions = per_key.select(*keys, "rows", opened.alias("opened"))
     with_next = F.transform(
-        opened,
-        lambda x, i: F.struct(
-            x.alias("r"),
-            F.get(opened, i + 1)[time].alias("next_from"),
+        F.col("opened"),
+        lambda p, j: F.struct(
+            F.get(all_rows, p).alias("r"),
+            F.get(all_rows, F.get(F.col("opened"), j + 1))[time].alias("next_from"),
         ),
     )
-    exploded = per_key.select(*keys, F.explode(with_next).alias("v"))
+    exploded = versions.select(*keys, F.explode(with_next).alias("v"))
     return exploded.select(
         *keys,
         *[F.col("v.r")[c].alias(c) for c in payload],

@@ -120,14 +120,32 @@ def merge_replay(spark: SparkSession, root: str, work: str | None = None,
                  through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Replay weeks 1..B through the incremental merge from an empty target.
 
-    The target is committed after every week; a restarted replay continues after the
-    last committed week. Returns the final target.
+    The target is committed after every week with the mark in its marker; a restarted
+    replay continues after the last committed week. Every week's enriched rows come
+    from one pass over the fact (kept in memory for the loop), and the mark after each
+    week follows from the week's greatest stamp, so a week costs one merge and write.
     """
     work = work or scratch_dir(spark, "merge_replay")
     t = RawTables.read(spark, root)
     table = VersionedTable(spark, f"{work}/merge_replay")
-    for batch in range(1, through + 1):
-        apply_week(table, t, batch)
+    cur = table.current()
+    done = cur["meta"].get("week", 0) if cur else 0
+    mark = _ts(cur["meta"].get("mark")) if cur else None
+    if done < through:
+        weeks = m.enrich(m.weekly_facts(t.fact, through), t.players, t.teams, t.coaches,
+                         keep=["batch_id"]).persist()
+        week_max = {r["batch_id"]: r["wmax"] for r in
+                    weeks.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
+        target = table.read()
+        for batch in range(done + 1, through + 1):
+            rows = weeks.where(F.col("batch_id") == batch).drop("batch_id")
+            target = incremental_step(target, mark, rows)
+            latest = week_max.get(batch)
+            if latest is not None and (mark is None or latest > mark):
+                mark = latest
+            table.write(target, meta={"week": batch, "mark": mark})
+            target = table.read()
+        weeks.unpersist()
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 
@@ -202,12 +220,15 @@ def fact_snapshot(spark: SparkSession, root: str, work: str | None = None,
                   through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Weekly type-2 job: apply weeks 1..B in order, committing after each week.
 
-    Restarting resumes after the last committed week. Returns all versions.
+    Restarting resumes after the last committed week. Every week's deduplicated fact
+    comes from one pass (kept in memory for the loop). Returns all versions.
     """
     work = work or scratch_dir(spark, "fact_snapshot")
     fact = read_table(spark, root, "raw_player_stats")
+    weeks = m.weekly_facts(fact, through).persist()
     for batch in range(1, through + 1):
-        apply_snapshot_week(spark, fact, batch, work)
+        apply_snapshot_week(spark, weeks, batch, work)
+    weeks.unpersist()
     return read_history(spark, work)
 
 
