@@ -180,7 +180,8 @@ def payload_validation(spark: SparkSession, root: str) -> DataFrame:
         raw = read_table(spark, root, table)
         report = payloads.payload_report(payloads.parse_envelopes(raw), source, name)
         out.append(report.join(payloads.duplicate_of(raw), "payload_id", "left"))
-    return reduce(DataFrame.unionByName, out)
+    return reduce(DataFrame.unionByName, out).select(
+        "source", "payload_id", "batch_id", "valid", "data_rows", "short_rows", "duplicate_of")
 
 
 # ------------------------------------------------------------------ landed CSV

@@ -21,13 +21,17 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A log has one writer: after the first listing, its own commits keep this current.
+        self._known: dict[str, str] | None = None
 
     def committed(self) -> dict[str, str]:
-        try:
-            rows = self.spark.read.schema(_MARKER).json(f"{self.root}/commits").collect()
-        except AnalysisException:
-            return {}
-        return {r["key"]: r["path"] for r in rows}
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(_MARKER).json(f"{self.root}/commits").collect()
+            except AnalysisException:
+                rows = []
+            self._known = {r["key"]: r["path"] for r in rows}
+        return dict(self._known)
 
     def write(self, key: str, df: DataFrame | None, partition_by: list[str] | None = None) -> str | None:
         """Write ``df`` for ``key`` unless already committed; returns the data path."""
@@ -43,6 +47,8 @@ class CommitLog:
             writer.parquet(path)
         self.spark.createDataFrame([(key, path)], _MARKER).coalesce(1).write.mode("errorifexists") \
             .json(f"{self.root}/commits/{key}")
+        self.committed()
+        self._known[key] = path
         return path
 
     def read(self, schema=None) -> DataFrame | None:

@@ -27,7 +27,7 @@ from statmart.sources.tables import RawTables
 from statmart.streaming.commits import CommitLog
 
 
-def read_weekly_loads(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_weekly_loads(spark: SparkSession, path: str, files_per_trigger: int = 8) -> DataFrame:
     """Stream of raw fact rows from Parquet files landing under ``path`` (oldest first).
 
     Files may sit in ``batch_id=<n>`` folders; the batch is then taken from the path.
@@ -53,7 +53,8 @@ def load_stats(loads: DataFrame) -> DataFrame:
     )
 
 
-def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
+                 files_per_trigger: int = 8) -> DataFrame:
     """Run the monitor over every load available now; returns the latest report."""
     log = CommitLog(spark, out)
 
@@ -61,7 +62,7 @@ def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) ->
         log.write(f"epoch={epoch_id:08d}", df)
 
     q = (
-        load_stats(read_weekly_loads(spark, source))
+        load_stats(read_weekly_loads(spark, source, files_per_trigger))
         .writeStream.outputMode("complete")
         .foreachBatch(commit)
         .option("checkpointLocation", checkpoint)
@@ -79,39 +80,65 @@ def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) ->
 # ------------------------------------------------------------------ whole weeks in order
 
 class WeeklySteps:
-    """Apply ``step(week_rows, batch)`` to every complete week of a stream, once, in order."""
+    """Apply every complete week of a stream once, in batch order.
+
+    ``step(rows, batch)`` runs per week, for jobs whose weeks depend on each other (a
+    merge, a history). ``weeks_step(rows, batches)`` instead receives every newly
+    complete week of a micro-batch together, for jobs whose weeks are independent.
+    """
 
     def __init__(self, spark: SparkSession, source: str, work: str, checkpoint: str,
-                 step: Callable[[DataFrame, int], None], files_per_trigger: int = 1):
+                 step: Callable[[DataFrame, int], None] | None = None,
+                 weeks_step: Callable[[DataFrame, list[int]], None] | None = None,
+                 files_per_trigger: int = 8):
         self.spark = spark
         self.source = source
         self.checkpoint = checkpoint
         self.step = step
+        self.weeks_step = weeks_step
         self.files_per_trigger = files_per_trigger
         self.staged = CommitLog(spark, f"{work}/staged")
         self.applied = CommitLog(spark, f"{work}/applied")
-
-    def _weeks(self) -> list[int]:
-        rows = self.staged.read(schemas.RAW_PLAYER_STATS)
-        if rows is None:
-            return []
-        return sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+        self._weeks: set[int] | None = None
+
+    def _applied_weeks(self) -> set[int]:
+        done = set()
+        for key in self.applied.committed():
+            first, last = key.removeprefix("weeks=").split("-")
+            done.update(range(int(first), int(last) + 1))
+        return done
+
+    def _known_weeks(self) -> set[int]:
+        """Weeks staged so far (listed once after a restart, then kept current)."""
+        if self._weeks is None:
+            rows = self.staged.read(schemas.RAW_PLAYER_STATS)
+            self._weeks = set() if rows is None else {
+                r[0] for r in rows.select("batch_id").distinct().collect()}
+        return self._weeks
 
     def apply_complete(self, drained: bool) -> None:
-        weeks = self._weeks()
-        if not weeks:
+        if not self._known_weeks():
+            return
+        last = max(self._weeks)
+        done = self._applied_weeks()
+        ready = sorted(b for b in self._weeks if b not in done and (drained or b < last))
+        if not ready:
             return
-        done = self.applied.committed()
-        last = weeks[-1]
         staged = self.staged.read(schemas.RAW_PLAYER_STATS)
-        for batch in weeks:
-            if f"batch={batch:04d}" in done or (batch == last and not drained):
-                continue
+        if self.weeks_step is not None:
+            self.weeks_step(staged.where(F.col("batch_id").isin(ready)), ready)
+            self.applied.write(f"weeks={ready[0]:04d}-{ready[-1]:04d}", None)
+            return
+        for batch in ready:
             self.step(staged.where(F.col("batch_id") == batch), batch)
-            self.applied.write(f"batch={batch:04d}", None)
+            self.applied.write(f"weeks={batch:04d}-{batch:04d}", None)
 
     def _process(self, df: DataFrame, epoch_id: int) -> None:
-        self.staged.write(f"epoch={epoch_id:08d}", df)
+        df = df.persist()
+        known = self._known_weeks()
+        self.staged.write(f"epoch={epoch_id:08d}", df, partition_by=["batch_id"])
+        known.update(r[0] for r in df.select("batch_id").distinct().collect())
+        df.unpersist()
         self.apply_complete(drained=False)
 
     def run(self) -> None:
@@ -127,21 +154,25 @@ class WeeklySteps:
         self.apply_complete(drained=True)
 
 
-def week_check_counts(rows: DataFrame, batch: int) -> DataFrame:
-    """Row checks of one week's raw fact rows (repeats included)."""
-    counts = rows.agg(
+def weeks_check_counts(rows: DataFrame) -> DataFrame:
+    """Row checks of the raw fact per week (repeats included)."""
+    counts = rows.groupBy("batch_id").agg(
         F.count_if(F.col("player_id").isNull()).alias("null_player"),
         F.count_if(F.col("team_id").isNull()).alias("null_team"),
         F.count_if(any_negative(["pts", "reb", "ast", "stl", "blk", "tov"])).alias("negative_rows"),
         F.count_if(F.col("min") == 0).alias("zero_minutes"),
     )
-    repeated = rows.where(F.col("player_id").isNotNull()).groupBy("player_id").count() \
-        .where(F.col("count") >= 2).agg(F.count(F.lit(1)).alias("repeated_player"))
-    return counts.select(
-        F.lit(batch).cast("long").alias("batch_id"),
+    repeated = (
+        rows.where(F.col("player_id").isNotNull())
+        .groupBy("batch_id", "player_id").count()
+        .where(F.col("count") >= 2)
+        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_player"))
+    )
+    return counts.join(repeated, "batch_id", "left").select(
+        F.col("batch_id").cast("long"),
         F.col("null_player").cast("long"),
         F.col("null_team").cast("long"),
-        repeated.scalar().cast("long").alias("repeated_player"),
+        F.coalesce(F.col("repeated_player"), F.lit(0)).cast("long").alias("repeated_player"),
         F.col("negative_rows").cast("long"),
         F.col("zero_minutes").cast("long"),
     )
@@ -151,10 +182,10 @@ def check_counts(spark: SparkSession, source: str, work: str, checkpoint: str) -
     """Running per-week report of the raw fact's row checks."""
     report = CommitLog(spark, f"{work}/report")
 
-    def step(rows: DataFrame, batch: int) -> None:
-        report.write(f"batch={batch:04d}", week_check_counts(rows, batch))
+    def weeks_step(rows: DataFrame, batches: list[int]) -> None:
+        report.write(f"weeks={batches[0]:04d}-{batches[-1]:04d}", weeks_check_counts(rows))
 
-    WeeklySteps(spark, source, work, checkpoint, step).run()
+    WeeklySteps(spark, source, work, checkpoint, weeks_step=weeks_step).run()
     return report.read()
 
 
@@ -169,7 +200,7 @@ def merge_stream(spark: SparkSession, source: str, dims: RawTables, work: str, c
                          coaches=dims.coaches, seed=dims.seed)
         history.apply_week(table, week, batch)
 
-    WeeklySteps(spark, source, work, checkpoint, step).run()
+    WeeklySteps(spark, source, work, checkpoint, step=step).run()
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 
@@ -179,5 +210,5 @@ def snapshot_stream(spark: SparkSession, source: str, work: str, checkpoint: str
     def step(rows: DataFrame, batch: int) -> None:
         history.apply_snapshot_week(spark, rows, batch, f"{work}/history")
 
-    WeeklySteps(spark, source, work, checkpoint, step).run()
+    WeeklySteps(spark, source, work, checkpoint, step=step).run()
     return history.read_history(spark, f"{work}/history")
