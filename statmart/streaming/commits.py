@@ -40,7 +40,9 @@ class CommitLog:
             return done[key]
         path = None
         if df is not None:
-            path = f"{self.root}/data/{key}-{uuid.uuid4().hex[:8]}"
+            # No '=' in data folder names: they are read together and must not look
+            # like partition folders.
+            path = f"{self.root}/data/{key.replace('=', '-')}-{uuid.uuid4().hex[:8]}"
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)

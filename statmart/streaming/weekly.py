@@ -136,7 +136,9 @@ class WeeklySteps:
     def _process(self, df: DataFrame, epoch_id: int) -> None:
         df = df.persist()
         known = self._known_weeks()
-        self.staged.write(f"epoch={epoch_id:08d}", df, partition_by=["batch_id"])
+        # batch_id stays a column: weeks arrive in order, so each epoch's files cover few
+        # weeks and their min/max statistics prune a week's read.
+        self.staged.write(f"epoch={epoch_id:08d}", df.sortWithinPartitions("batch_id"))
         known.update(r[0] for r in df.select("batch_id").distinct().collect())
         df.unpersist()
         self.apply_complete(drained=False)
