@@ -64,24 +64,6 @@ def incremental_step(target: DataFrame | None, mark, batch_rows: DataFrame) -> D
     return newer if target is None else upsert(target, newer, MERGE_KEYS)
 
 
-def apply_week(table: VersionedTable, t: RawTables, batch: int) -> dict:
-    """Apply week ``batch`` to the stored enriched table and commit a new version.
-
-    The mark is read from the current version's marker (written with the data), so a
-    run does not scan the whole target for it. A week already applied is skipped.
-    """
-    cur = table.current()
-    meta = cur["meta"] if cur else {}
-    if cur is not None and meta.get("week", 0) >= batch:
-        return cur
-    target = table.read()
-    mark = meta.get("mark")
-    batch_rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch)
-    merged = incremental_step(target, _ts(mark), batch_rows)
-    new_mark = _max_mark(mark, batch_rows if mark is None else batch_rows.where(F.col("loaded_at") > F.lit(_ts(mark))))
-    return table.write(merged, meta={"week": batch, "mark": new_mark})
-
-
 def _ts(value):
     import datetime as dt
 
@@ -90,14 +72,6 @@ def _ts(value):
     return dt.datetime.fromisoformat(value)
 
 
-def _max_mark(mark, accepted: DataFrame):
-    latest = accepted.agg(F.max("loaded_at")).collect()[0][0]
-    prev = _ts(mark)
-    if latest is None:
-        return prev
-    return latest if prev is None or latest > prev else prev
-
-
 def incremental_player_stats(spark: SparkSession, root: str, work: str | None = None,
                              batch: int = LAST_LOADED_WEEK, start_batch: int = LAST_LOADED_WEEK - 1) -> DataFrame:
     """Enriched table seeded with week B0, then one incremental run for week B.
@@ -112,40 +86,49 @@ def incremental_player_stats(spark: SparkSession, root: str, work: str | None =
         seed_rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, start_batch)
         mark = high_water_mark(seed_rows).collect()[0]["mark"]
         table.write(seed_rows, meta={"week": start_batch, "mark": mark})
-    apply_week(table, t, batch)
+    apply_weeks(table, t, [batch])
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 
+def apply_weeks(table: VersionedTable, t: RawTables, batches: list[int]) -> None:
+    """Apply ``batches`` in order to the stored enriched table, committing each week.
+
+    The weeks' enriched rows come from one pass over ``t.fact`` (kept in memory for the
+    loop), and the mark after each week follows from the week's greatest stamp, so a
+    week costs one merge and one write. Weeks already committed are skipped.
+    """
+    cur = table.current()
+    done = cur["meta"].get("week", 0) if cur else 0
+    todo = [b for b in sorted(batches) if b > done]
+    if not todo:
+        return
+    mark = _ts(cur["meta"].get("mark")) if cur else None
+    fact = t.fact.where(F.col("batch_id").isin(todo))
+    weeks = m.enrich(m.weekly_facts(fact), t.players, t.teams, t.coaches, keep=["batch_id"]).persist()
+    week_max = {r["batch_id"]: r["wmax"] for r in
+                weeks.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
+    target = table.read()
+    for batch in todo:
+        rows = weeks.where(F.col("batch_id") == batch).drop("batch_id")
+        target = incremental_step(target, mark, rows)
+        latest = week_max.get(batch)
+        if latest is not None and (mark is None or latest > mark):
+            mark = latest
+        table.write(target, meta={"week": batch, "mark": mark})
+        target = table.read()
+    weeks.unpersist()
+
+
 def merge_replay(spark: SparkSession, root: str, work: str | None = None,
                  through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Replay weeks 1..B through the incremental merge from an empty target.
 
     The target is committed after every week with the mark in its marker; a restarted
-    replay continues after the last committed week. Every week's enriched rows come
-    from one pass over the fact (kept in memory for the loop), and the mark after each
-    week follows from the week's greatest stamp, so a week costs one merge and write.
+    replay continues after the last committed week.
     """
     work = work or scratch_dir(spark, "merge_replay")
-    t = RawTables.read(spark, root)
     table = VersionedTable(spark, f"{work}/merge_replay")
-    cur = table.current()
-    done = cur["meta"].get("week", 0) if cur else 0
-    mark = _ts(cur["meta"].get("mark")) if cur else None
-    if done < through:
-        weeks = m.enrich(m.weekly_facts(t.fact, through), t.players, t.teams, t.coaches,
-                         keep=["batch_id"]).persist()
-        week_max = {r["batch_id"]: r["wmax"] for r in
-                    weeks.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
-        target = table.read()
-        for batch in range(done + 1, through + 1):
-            rows = weeks.where(F.col("batch_id") == batch).drop("batch_id")
-            target = incremental_step(target, mark, rows)
-            latest = week_max.get(batch)
-            if latest is not None and (mark is None or latest > mark):
-                mark = latest
-            table.write(target, meta={"week": batch, "mark": mark})
-            target = table.read()
-        weeks.unpersist()
+    apply_weeks(table, RawTables.read(spark, root), list(range(1, through + 1)))
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 
@@ -216,19 +199,24 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
     open_table.write(still_open, meta={"week": batch, "closed": closed_path})
 
 
+def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:
+    """Apply ``batches`` in order to the type-2 history under ``work``, one commit per
+    week; the weeks' deduplicated rows come from one pass (kept in memory)."""
+    weeks = m.weekly_facts(fact.where(F.col("batch_id").isin(sorted(batches)))).persist()
+    for batch in sorted(batches):
+        apply_snapshot_week(spark, weeks, batch, work)
+    weeks.unpersist()
+
+
 def fact_snapshot(spark: SparkSession, root: str, work: str | None = None,
                   through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Weekly type-2 job: apply weeks 1..B in order, committing after each week.
 
-    Restarting resumes after the last committed week. Every week's deduplicated fact
-    comes from one pass (kept in memory for the loop). Returns all versions.
+    Restarting resumes after the last committed week. Returns all versions.
     """
     work = work or scratch_dir(spark, "fact_snapshot")
     fact = read_table(spark, root, "raw_player_stats")
-    weeks = m.weekly_facts(fact, through).persist()
-    for batch in range(1, through + 1):
-        apply_snapshot_week(spark, weeks, batch, work)
-    weeks.unpersist()
+    apply_snapshot_weeks(spark, fact, list(range(1, through + 1)), work)
     return read_history(spark, work)
 
 

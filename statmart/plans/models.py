@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,40 +253,46 @@ def player_team(enriched: DataFrame, seed: DataFrame, keep: list[str] | None = N
 
 # ---------------------------------------------------------------- team summary
 
+#: NULL-player rows are spread over this many window partitions (they need no weights).
+NULL_SPREAD = 1024
+
+
 def _weighted_rows(enriched: DataFrame, seed: DataFrame, grain: str, keep: list[str]) -> DataFrame:
     """Rows of the summary's input with the weights that stand for the score join.
 
     With ``grain='player'`` each enriched row stands for k rows of the player-team
     model (k = the player's enriched rows that week) whose scores are all of the
-    player's scores; the weight k and the player's score sum and count reproduce
-    every mean and sum of the paired rows exactly without building the pairs.
+    player's scores; the weight k and the player's score sum and count reproduce every
+    mean and sum of the paired rows exactly without building the pairs.
     ``grain='row'`` uses each row's own score once.
+
+    The player weights come from one window over the player. A week holds at most one
+    row per player and team, so a player's window is bounded by his teams and their
+    head coaches; rows without a player are spread by a hash salt, since they keep
+    weight 1 and a NULL score. The window's partitioning is kept through the lookup
+    join, so the first aggregation level needs no further shuffle.
     """
-    named = with_team_name(enriched, seed)
     score = score_column()
     if grain == "row":
-        return named.select(
-            "*", F.lit(1).cast("long").alias("k"),
+        weighted = enriched.select(
+            "*", F.lit(0).alias("__salt"), F.lit(1).cast("long").alias("k"),
             score.cast(_SCORE_DEC).alias("score_sum"),
             F.when(score.isNotNull(), 1).otherwise(0).cast("long").alias("score_n"),
         )
-    if grain != "player":
-        raise ValueError("grain must be 'player' or 'row'")
-    per_player = (
-        enriched.where(F.col("player_id").isNotNull())
-        .groupBy(*keep, "player_id")
-        .agg(
-            F.count(F.lit(1)).alias("k"),
-            F.sum(score.cast(_SCORE_DEC)).alias("score_sum"),
-            F.count(score).alias("score_n"),
+    elif grain == "player":
+        missing = F.col("player_id").isNull()
+        salt = F.when(missing, F.pmod(F.xxhash64(*enriched.columns), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
+        with_salt = enriched.withColumn("__salt", salt)
+        w = Window.partitionBy(*keep, "player_id", "__salt")
+        weighted = with_salt.select(
+            "*",
+            F.when(missing, F.lit(1)).otherwise(F.count(F.lit(1)).over(w)).cast("long").alias("k"),
+            F.when(~missing, F.sum(score.cast(_SCORE_DEC)).over(w)).alias("score_sum"),
+            F.when(missing, F.lit(0)).otherwise(F.count(score).over(w)).cast("long").alias("score_n"),
         )
-    )
-    return named.join(per_player, [*keep, "player_id"], "left").select(
-        *named.columns,
-        F.coalesce(F.col("k"), F.lit(1)).alias("k"),
-        "score_sum",
-        F.coalesce(F.col("score_n"), F.lit(0)).alias("score_n"),
-    )
+    else:
+        raise ValueError("grain must be 'player' or 'row'")
+    return with_team_name(weighted, seed)
 
 
 def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -298,7 +304,7 @@ def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     k = F.col("k")
     w = F.col("win_percentage")
-    per_player = rows.groupBy(*keys, "player_id").agg(
+    per_player = rows.groupBy(*keys, "player_id", "__salt").agg(
         F.sum(F.when(w.isNotNull(), w * k)).alias("win_sum"),
         F.sum(F.when(w.isNotNull(), k)).alias("win_n"),
         F.sum("score_sum").alias("imp_sum"),

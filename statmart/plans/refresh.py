@@ -144,7 +144,7 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     # 4. Type-2 history of the fact, then the enriched history.
     history.apply_snapshot_week(spark, warehouse.fact, batch, f"{work}/history")
     enriched_table = VersionedTable(spark, f"{work}/models/player_stats_enriched")
-    history.apply_week(enriched_table, warehouse, batch)
+    history.apply_weeks(enriched_table, warehouse, [batch])
 
     # 5. Models from the enriched history, staging views, and the check report.
     publish_staging_views(warehouse, batch, as_of)

@@ -82,19 +82,18 @@ def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
 class WeeklySteps:
     """Apply every complete week of a stream once, in batch order.
 
-    ``step(rows, batch)`` runs per week, for jobs whose weeks depend on each other (a
-    merge, a history). ``weeks_step(rows, batches)`` instead receives every newly
-    complete week of a micro-batch together, for jobs whose weeks are independent.
+    ``weeks_step(rows, batches)`` receives the rows of every week that became complete
+    in a micro-batch, in batch order; a step that must apply weeks one after another (a
+    merge, a history) loops over them and commits each, and skips weeks it already
+    committed, so a restart in the middle of a step resumes exactly.
     """
 
     def __init__(self, spark: SparkSession, source: str, work: str, checkpoint: str,
-                 step: Callable[[DataFrame, int], None] | None = None,
-                 weeks_step: Callable[[DataFrame, list[int]], None] | None = None,
+                 weeks_step: Callable[[DataFrame, list[int]], None],
                  files_per_trigger: int = 8):
         self.spark = spark
         self.source = source
         self.checkpoint = checkpoint
-        self.step = step
         self.weeks_step = weeks_step
         self.files_per_trigger = files_per_trigger
         self.staged = CommitLog(spark, f"{work}/staged")
@@ -125,13 +124,8 @@ class WeeklySteps:
         if not ready:
             return
         staged = self.staged.read(schemas.RAW_PLAYER_STATS)
-        if self.weeks_step is not None:
-            self.weeks_step(staged.where(F.col("batch_id").isin(ready)), ready)
-            self.applied.write(f"weeks={ready[0]:04d}-{ready[-1]:04d}", None)
-            return
-        for batch in ready:
-            self.step(staged.where(F.col("batch_id") == batch), batch)
-            self.applied.write(f"weeks={batch:04d}-{batch:04d}", None)
+        self.weeks_step(staged.where(F.col("batch_id").isin(ready)), ready)
+        self.applied.write(f"weeks={ready[0]:04d}-{ready[-1]:04d}", None)
 
     def _process(self, df: DataFrame, epoch_id: int) -> None:
         df = df.persist()
@@ -197,20 +191,20 @@ def merge_stream(spark: SparkSession, source: str, dims: RawTables, work: str, c
 
     table = VersionedTable(spark, f"{work}/target")
 
-    def step(rows: DataFrame, batch: int) -> None:
-        week = RawTables(fact=rows, players=dims.players, teams=dims.teams,
-                         coaches=dims.coaches, seed=dims.seed)
-        history.apply_week(table, week, batch)
+    def weeks_step(rows: DataFrame, batches: list[int]) -> None:
+        loads = RawTables(fact=rows, players=dims.players, teams=dims.teams,
+                          coaches=dims.coaches, seed=dims.seed)
+        history.apply_weeks(table, loads, batches)
 
-    WeeklySteps(spark, source, work, checkpoint, step=step).run()
+    WeeklySteps(spark, source, work, checkpoint, weeks_step=weeks_step).run()
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 
 def snapshot_stream(spark: SparkSession, source: str, work: str, checkpoint: str) -> DataFrame:
     """Type-2 statistics history kept current from the stream, one step per week."""
 
-    def step(rows: DataFrame, batch: int) -> None:
-        history.apply_snapshot_week(spark, rows, batch, f"{work}/history")
+    def weeks_step(rows: DataFrame, batches: list[int]) -> None:
+        history.apply_snapshot_weeks(spark, rows, batches, f"{work}/history")
 
-    WeeklySteps(spark, source, work, checkpoint, step=step).run()
+    WeeklySteps(spark, source, work, checkpoint, weeks_step=weeks_step).run()
     return history.read_history(spark, f"{work}/history")
