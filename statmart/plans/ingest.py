@@ -42,18 +42,25 @@ def staff_rows(roster_payloads: DataFrame, keep: list[str] = ROSTER_KEEP) -> tup
     return payloads.named_result_sets(parsed, COACHES_SET, schemas.STAFF_FIELDS, keep)
 
 
-def resultset_first(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = feed_rows(read_table(spark, root, "stat_payloads"))
-    return rows.select("payload_id", "batch_id", "row_pos", *schemas.FEED_FIELDS.keys())
+def resultset_first(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed rows of every statistics payload's first result set.
 
+    Rejected payloads are listed with their reason under ``out/rejected_payloads``.
+    """
+    out = out or scratch_dir(spark, "resultset_first")
+    rows, rejected = feed_rows(read_table(spark, root, "stat_payloads"))
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected_payloads")
+    return rows.select("payload_id", "batch_id", "row_pos", *schemas.FEED_FIELDS.keys())
 
-def resultset_first_rejected(spark: SparkSession, root: str) -> DataFrame:
-    _, rejected = feed_rows(read_table(spark, root, "stat_payloads"))
-    return rejected
 
+def resultset_named(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed rows of every 'Coaches' result set of every roster payload.
 
-def resultset_named(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = staff_rows(read_table(spark, root, "roster_payloads"))
+    Rejected payloads are listed with their reason under ``out/rejected_payloads``.
+    """
+    out = out or scratch_dir(spark, "resultset_named")
+    rows, rejected = staff_rows(read_table(spark, root, "roster_payloads"))
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected_payloads")
     return rows.select("payload_id", "batch_id", "set_pos", "row_pos", *schemas.STAFF_FIELDS.keys())
 
 

@@ -123,3 +123,26 @@ class ArrivalIngest:
 
     def released_batches(self) -> list[int]:
         return sorted(int(k.split("=")[1]) for k in self.released.committed())
+
+    def batch_rows(self, batch: int) -> DataFrame:
+        """Good fact rows ingested for one batch."""
+        return self.result().where(F.col("batch_id") == batch)
+
+
+def publish_to_models(job: ArrivalIngest, warehouse: str) -> Callable[[int], None]:
+    """A release callback that hands a complete batch to the models.
+
+    The batch's good fact lines become the raw fact the models read: a new version of
+    ``warehouse/raw_player_stats``, in the raw table's column layout.
+    """
+    from statmart.sources.store import VersionedTable
+
+    table = VersionedTable(job.spark, f"{warehouse.rstrip('/')}/raw_player_stats")
+
+    def release(batch: int) -> None:
+        rows = job.batch_rows(batch)
+        raw = rows.select(*schemas.FACT_COLUMNS, "batch_id",
+                          F.col("file_path").alias("source_file"), "line_no")
+        table.write(raw, meta={"batch": batch})
+
+    return release
