@@ -1,11 +1,11 @@
-WITH s AS (
+WITH feed_sets AS (
     SELECT payload_id, batch_id,
            list_transform(CAST(json_extract(payload, '$.resultSets[0].headers') AS VARCHAR[]), lambda h: upper(h)) AS headers,
            CAST(json_extract(payload, '$.resultSets[0].rowSet') AS JSON[]) AS rows
     FROM stat_payloads
     WHERE json_valid(payload)
 ),
-ok AS (SELECT * FROM s WHERE len(list_filter(coalesce(rows, []), lambda x: json_array_length(x) < len(headers))) = 0),
+feed_ok AS (SELECT * FROM feed_sets WHERE len(list_filter(coalesce(rows, []), lambda x: json_array_length(x) < len(headers))) = 0),
 feed AS (
     SELECT payload_id, batch_id, CAST(i - 1 AS INTEGER) AS row_pos,
        CASE WHEN TRY_CAST(json_extract_string(rows[i], '$[' || (list_position(headers, 'PLAYER_ID') - 1) || ']') AS DECIMAL(38,6)) = floor(TRY_CAST(json_extract_string(rows[i], '$[' || (list_position(headers, 'PLAYER_ID') - 1) || ']') AS DECIMAL(38,6))) THEN CAST(TRY_CAST(json_extract_string(rows[i], '$[' || (list_position(headers, 'PLAYER_ID') - 1) || ']') AS DECIMAL(38,6)) AS BIGINT) END AS player_id,
@@ -26,7 +26,7 @@ feed AS (
        TRY_CAST(json_extract_string(rows[i], '$[' || (list_position(headers, 'TOV') - 1) || ']') AS DECIMAL(12,3)) AS tov,
        TRY_CAST(json_extract_string(rows[i], '$[' || (list_position(headers, 'PTS') - 1) || ']') AS DECIMAL(12,3)) AS pts,
        TRY_CAST(json_extract_string(rows[i], '$[' || (list_position(headers, 'PLUS_MINUS') - 1) || ']') AS DECIMAL(12,3)) AS plus_minus
-    FROM (SELECT *, unnest(generate_series(1, CAST(len(rows) AS BIGINT))) AS i FROM ok)
+    FROM (SELECT *, unnest(generate_series(1, CAST(len(rows) AS BIGINT))) AS i FROM feed_ok)
 )
 SELECT batch_id, player_id, player_name, nickname, age FROM feed
 QUALIFY row_number() OVER (PARTITION BY batch_id, player_id ORDER BY payload_id, row_pos) = 1

@@ -74,10 +74,15 @@ JOBS = {
     "load_stamp": ingest.load_stamp,
     "csv_load": ingest.csv_load,
     "load_raw_tables": ingest.load_raw_tables_job,
+    "scd2_snapshot": history.scd2_snapshot,
+    "snapshot_as_of": history.snapshot_as_of,
+    "fact_snapshot": history.fact_snapshot,
+    "check_suite": quality.check_suite,
+    "weekly_refresh": refresh.weekly_refresh,
 }
 
 SQL = reference_queries()
-SLOW = {"merge_replay"}
+SLOW = {"merge_replay", "fact_snapshot", "weekly_refresh"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in JOBS if n in SQL))
