@@ -207,7 +207,7 @@ def landed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every bad data line of every landed file with its reason ('width' or 'type')."""
     lines = read_table(spark, root, "landed_csv_lines")
     bad = [
-        validated(lines, kind).where(F.col("reason").isNotNull())
+        landed.with_reason(validated(lines, kind), bad=True)
         .select("file_path", "line_no", "line", "reason")
         for kind in schemas.LANDING_KINDS
     ]
@@ -220,7 +220,7 @@ def quarantine_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     lines = read_table(spark, root, "landed_csv_lines")
     for kind, schema in schemas.LANDING_KINDS.items():
         v = validated(lines, kind)
-        landed.typed(v.where(F.col("reason").isNull()), schema, ["file_path", "line_no"]) \
+        landed.typed(landed.with_reason(v, bad=False), schema, ["file_path", "line_no"]) \
             .write.mode("overwrite").parquet(f"{out}/good/{kind}")
     landed_line_quarantine(spark, root).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
@@ -234,7 +234,7 @@ def csv_load(spark: SparkSession, root: str, kind: str = "coaches", batch: int =
     """
     schema = schemas.LANDING_KINDS[kind]
     v = validated(read_table(spark, root, "landed_csv_lines"), kind, batch)
-    first_bad = v.where(F.col("reason").isNotNull()).agg(
+    first_bad = landed.with_reason(v, bad=True).agg(
         F.min(F.struct("file_path", "line_no", "reason")).alias("bad")).collect()[0]["bad"]
     if first_bad is not None:
         raise ValueError(
@@ -255,7 +255,7 @@ def parse_files(lines: DataFrame, kind: str, batch: int) -> tuple[DataFrame, Dat
     """
     files = kind_lines(lines, kind, batch).select("file_path").distinct()
     v = validated(lines, kind, batch)
-    bad_files = v.where(F.col("reason").isNotNull()).groupBy("file_path").agg(
+    bad_files = landed.with_reason(v, bad=True).groupBy("file_path").agg(
         F.min(F.struct("line_no", "reason")).alias("first_bad"))
     accepted = v.join(bad_files.select("file_path"), "file_path", "left_anti")
     rows = landed.typed(accepted, schemas.LANDING_KINDS[kind], ["file_path", "line_no"])
@@ -269,7 +269,7 @@ def load_stamp(spark: SparkSession, root: str, batch: int = 56,
                as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every parseable fact line of batch B (bad lines dropped), stamped with as_of."""
     v = validated(read_table(spark, root, "landed_csv_lines"), "player_stats", batch)
-    rows = landed.typed(v.where(F.col("reason").isNull()), schemas.FACT_FEED, ["file_path", "line_no"])
+    rows = landed.typed(landed.with_reason(v, bad=False), schemas.FACT_FEED, ["file_path", "line_no"])
     return stamp(rows, as_of)
 
 

@@ -73,6 +73,18 @@ def validate(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return shaped.withColumn("reason", reason).drop("__width_ok")
 
 
+def with_reason(validated: DataFrame, bad: bool) -> DataFrame:
+    """Validated lines that are bad (``bad=True``) or good, selected without a filter.
+
+    A filter on ``reason`` would be pushed below the projection that splits the line
+    and split it again; exploding a zero- or one-element list keeps one split per line.
+    """
+    keep = F.col("reason").isNotNull() if bad else F.col("reason").isNull()
+    cols = validated.columns
+    one = F.when(keep, F.array(F.struct(*[F.col(c) for c in cols])))
+    return validated.select(F.explode(one).alias("__line")).select("__line.*")
+
+
 def typed(validated: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Typed columns of good validated lines, beside the ``keep`` columns."""
     return validated.select(

@@ -60,6 +60,16 @@ def _typed_row(row: Column, positions: Column, fields: dict[str, T.DataType]) ->
     ]
 
 
+def _rejections(checked: DataFrame, keep: list[str]) -> DataFrame:
+    """Payloads with a rejection reason.
+
+    Selected by exploding a one-element list rather than by a filter: a filter would be
+    pushed below the projection that parses the payload and parse it again per row.
+    """
+    one = F.when(F.col("reason").isNotNull(), F.array(F.col("reason")))
+    return checked.select(*keep, F.explode(one).alias("reason"))
+
+
 def first_result_set(parsed: DataFrame, fields: dict[str, T.DataType], keep: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows of the first result set of every accepted payload, and the rejected payloads.
 
@@ -78,7 +88,7 @@ def first_result_set(parsed: DataFrame, fields: dict[str, T.DataType], keep: lis
         F.when(~F.col("valid"), F.lit("malformed json"))
         .when(F.coalesce(_short_rows(F.col("rs")), F.lit(0)) > 0, F.lit("short row")).alias("reason"),
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    rejected = _rejections(checked, keep)
     accepted_rows = F.when(F.col("reason").isNull(), F.col("rows"))
     rows = (
         checked.select(*keep, "pos", F.posexplode(accepted_rows).alias("row_pos", "row"))
@@ -104,7 +114,7 @@ def named_result_sets(parsed: DataFrame, name: str, fields: dict[str, T.DataType
         *keep, "sets",
         F.when(~F.col("valid"), F.lit("malformed json")).when(short > 0, F.lit("short row")).alias("reason"),
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    rejected = _rejections(checked, keep)
     accepted_sets = F.when(F.col("reason").isNull(), F.col("sets"))
     per_set = checked.select(*keep, F.explode(accepted_sets).alias("s")).select(
         *keep,

@@ -34,9 +34,9 @@ def ingest_micro_batch(lines: DataFrame) -> dict[str, DataFrame]:
     good, bad = [], []
     for kind, schema in schemas.LANDING_KINDS.items():
         v = landed.validate(landed.data_lines(lines.where(F.col("file_path").startswith(f"landing/{kind}/"))), schema)
-        bad.append(v.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason"))
+        bad.append(landed.with_reason(v, bad=True).select("file_path", "line_no", "line", "reason"))
         if kind == "player_stats":
-            rows = landed.typed(v.where(F.col("reason").isNull()), schema, ["file_path", "line_no"])
+            rows = landed.typed(landed.with_reason(v, bad=False), schema, ["file_path", "line_no"])
             good.append(rows.withColumn("batch_id", landed.landing_batch(F.col("file_path"))).select(*FACT_OUTPUT))
     files = lines.select(
         "file_path",
