@@ -8,10 +8,11 @@ week is skipped.
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statmart import schemas
 from statmart.operators.incremental import (
@@ -155,6 +156,10 @@ def merge_replay_closed_form(t: RawTables, through: int = LAST_LOADED_WEEK) -> D
 # ------------------------------------------------------------------ type-2 history
 
 SNAPSHOT_COLUMNS = [*schemas.FACT_COLUMNS, "valid_from", "valid_to"]
+_WEEK_SCHEMA = T.StructType(
+    schemas.FACT_FEED.fields
+    + [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
+       T.StructField("state", T.StringType())])
 
 
 def scd2_snapshot(spark: SparkSession, root: str, through: int = LAST_LOADED_WEEK) -> DataFrame:
@@ -176,12 +181,14 @@ def snapshot_as_of(spark: SparkSession, root: str, at=None, through: int = LAST_
 def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work: str) -> None:
     """Apply week ``batch`` of ``fact`` to the type-2 history stored under ``work``.
 
-    State is the open versions (a versioned table, one row per key, rewritten per week)
-    and the closed versions (each week's closings in a folder of their own, named by
-    the week's open-set marker). A week already applied is skipped.
+    Each week writes one versioned folder holding the versions it closed
+    (``state=closed``) and the open versions afterwards (``state=open``, one row per
+    key). The history is every committed week's closed versions plus the latest open
+    set; a week already applied is skipped, and a week that fails before its commit
+    leaves the previous week current.
     """
-    open_table = VersionedTable(spark, f"{work}/open")
-    cur = open_table.current()
+    table = VersionedTable(spark, f"{work}/weeks")
+    cur = table.current()
     if cur is not None and cur["meta"].get("week", 0) >= batch:
         return
     week = m.week_fact(fact, batch).select(*schemas.FACT_COLUMNS)
@@ -190,13 +197,11 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
             *week.columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
             F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     else:
-        current = open_table.read()
+        current = _week_state(spark, cur["path"], "open")
     closed, still_open = scd2_apply(current, week, FACT_KEYS, "loaded_at", schemas.FACT_MEASURES)
-    # The closings become part of the history only when the open set's version, which
-    # names their folder, commits; a crash in between leaves an unreferenced folder.
-    closed_path = f"{work}/closed/week={batch:04d}-{uuid.uuid4().hex[:8]}"
-    closed.write.mode("errorifexists").parquet(closed_path)
-    open_table.write(still_open, meta={"week": batch, "closed": closed_path})
+    both = closed.withColumn("state", F.lit("closed")).unionByName(
+        still_open.select(*SNAPSHOT_COLUMNS).withColumn("state", F.lit("open")))
+    table.write(both, meta={"week": batch}, partition_by=["state"])
 
 
 def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:
@@ -220,15 +225,21 @@ def fact_snapshot(spark: SparkSession, root: str, work: str | None = None,
     return read_history(spark, work)
 
 
+def _week_state(spark: SparkSession, path: str, state: str) -> DataFrame:
+    """The closed or open versions stored by one week (empty when it stored none)."""
+    stored = spark.read.schema(_WEEK_SCHEMA).parquet(path)
+    return stored.where(F.col("state") == state).select(*SNAPSHOT_COLUMNS)
+
+
 def read_history(spark: SparkSession, work: str) -> DataFrame:
-    """All versions of a stored type-2 history: committed closings plus the open set."""
-    open_table = VersionedTable(spark, f"{work}/open")
-    markers = open_table.versions()
+    """All versions of a stored type-2 history: committed closings plus the open set.
+
+    One read per committed week (bounded by the number of weeks): folders of several
+    weeks each hold their own state folders and are not one partitioned table.
+    """
+    markers = VersionedTable(spark, f"{work}/weeks").versions()
     if not markers:
         raise ValueError("no week has been applied")
-    opened = spark.read.parquet(markers[-1]["path"]).select(*SNAPSHOT_COLUMNS)
-    closed_paths = [mk["meta"]["closed"] for mk in markers if mk["meta"].get("closed")]
-    if not closed_paths:
-        return opened
-    closed = spark.read.parquet(*closed_paths).select(*SNAPSHOT_COLUMNS)
-    return closed.unionByName(opened)
+    parts = [_week_state(spark, mk["path"], "closed") for mk in markers]
+    parts.append(_week_state(spark, markers[-1]["path"], "open"))
+    return reduce(DataFrame.unionByName, parts)

@@ -92,8 +92,9 @@ class VersionedTable:
         writer.parquet(path)
         marker = {"version": version, "path": path, "meta": json.dumps(meta or {}, default=str)}
         (
-            self.spark.createDataFrame([marker], "version long, path string, meta string")
-            .coalesce(1)
+            self.spark.range(1)
+            .select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
+                    F.lit(marker["meta"]).alias("meta"))
             .write.mode("errorifexists")
             .json(f"{self.root}/versions/v={version:06d}")
         )
