@@ -146,6 +146,34 @@ def team_summary_history(spark: SparkSession, root: str,
     return m.team_summary(e, t.seed, as_of, keep=["batch_id"], ordered=False)
 
 
+def team_week_over_week(spark: SparkSession, root: str,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each weekly team summary line beside its change from the same group's previous
+    loaded week: players, win percentage, impact and points.
+
+    The window runs per (team name, coach name) over its weeks, so a group's rows are
+    bounded by the number of weeks. Changes are NULL in a group's first week or when
+    either side is NULL; NULL names are group values.
+    """
+    from pyspark.sql import Window
+
+    history = team_summary_history(spark, root, as_of)
+    keys = [F.col("team_name"), F.col("coach_name")]
+    w = Window.partitionBy(*keys).orderBy("batch_id")
+    measures = {
+        "total_players": "players_change",
+        "win_pct": "win_pct_change",
+        "avg_player_impact": "impact_change",
+        "avg_total_points": "points_change",
+    }
+    changes = [(F.col(c) - F.lag(c).over(w)).alias(out) for c, out in measures.items()]
+    return history.select(
+        "batch_id", "team_name", "coach_name", *measures.keys(),
+        F.lag("batch_id").over(w).alias("previous_batch_id"), *changes,
+    ).withColumn("win_pct_change", F.round("win_pct_change", 2)) \
+     .withColumn("impact_change", F.round("impact_change", 2))
+
+
 def _summary_unordered(spark: SparkSession, root: str, batch: int) -> DataFrame:
     t = _raw(spark, root)
     return m.team_summary(_enriched(t, batch), t.seed, DEFAULT_AS_OF, ordered=False)

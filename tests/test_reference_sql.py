@@ -17,6 +17,7 @@ JOBS = {
     "team_summary": reports.team_summary,
     "team_summary_row_grain": reports.team_summary_row_grain,
     "team_summary_history": reports.team_summary_history,
+    "team_week_over_week": reports.team_week_over_week,
     "team_player_count": reports.team_player_count,
     "team_averages": reports.team_averages,
     "team_totals": reports.team_totals,
