@@ -152,7 +152,7 @@ def stg_coaches(coaches: DataFrame, as_of: dt.datetime) -> DataFrame:
 def nickname_flag(players: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Flag per player row: ' No Nickname' for NULL or blank, else ' Has Nickname'.
 
-    Both labels begin with a space, as the published report spells them.
+    Both labels begin with a space; downstream reports match on these exact strings.
     """
     flag = F.when(is_blank("nickname"), F.lit(" No Nickname")).otherwise(F.lit(" Has Nickname"))
     return players.select(
@@ -211,9 +211,10 @@ def stats_per_min(enriched: DataFrame, keep: list[str] | None = None) -> DataFra
 
 def per_minute_rates(fact_rows: DataFrame) -> DataFrame:
     """Rates per (player_id, team_id) row of a raw weekly fact (raw measure names)."""
+    raw_name = {staged: raw for raw, staged in schemas.STAGED_NAMES.items()}
     return fact_rows.select(
         "player_id", "team_id",
-        *[per_unit(schemas_raw(m), "min").alias(r) for r, m in RATES.items()],
+        *[per_unit(raw_name[m], "min").alias(r) for r, m in RATES.items()],
     )
 
 
@@ -223,11 +224,6 @@ def raw_impact_score(fact_rows: DataFrame) -> DataFrame:
     return fact_rows.select("player_id", "team_id", score.alias("player_impact_score"))
 
 
-def schemas_raw(staged: str) -> str:
-    """Raw fact column of a staged measure name."""
-    return {v: k for k, v in schemas.STAGED_NAMES.items()}[staged]
-
-
 def with_team_name(enriched: DataFrame, seed: DataFrame) -> DataFrame:
     """Each row paired with every lookup row of exactly its abbreviation (else NULL)."""
     return enriched.join(seed.select("team_abbreviation", "team_name"), "team_abbreviation", "left")
@@ -236,7 +232,8 @@ def with_team_name(enriched: DataFrame, seed: DataFrame) -> DataFrame:
 def join_metric(enriched: DataFrame, scores: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each enriched row with every score row of the same player (team and coach ignored).
 
-    This is the published model's join: a player with k rows yields k * k rows.
+    The player-team model joins on the player alone, so a player with k rows yields
+    k * k rows.
     """
     k = keep or []
     s = scores.select(*k, "player_id", F.col("team_id").alias("score_team_id"), "player_impact_score")
@@ -342,7 +339,7 @@ def team_summary(enriched: DataFrame, seed: DataFrame, as_of: dt.datetime,
     """The team summary mart per (team_name, coach_name), NULL a group value.
 
     total_players: distinct players; win_pct: 100 * mean win percentage; impact: mean
-    score; avg_total_*: sums (named as published). Rounded to 2 places, halves away
+    score; avg_total_*: sums (the mart's column names, kept for its readers). Rounded to 2 places, halves away
     from zero, from exact values. Ordered by impact (NULL first), then names.
     """
     k = keep or []

@@ -41,12 +41,6 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-
-
 @pytest.fixture()
 def workdir(spark) -> str:
     """A fresh folder under the session's checkpoint folder for one test."""

@@ -15,7 +15,9 @@ T3 = dt.datetime(2025, 10, 26)
 
 def fact_row(player, team, w_pct, minutes, reb=0, ast=0, stl=0, blk=0, tov=0, pts=0,
              loaded_at=T1, batch=1, line_no=1, plus_minus=0):
-    d = lambda v: None if v is None else Decimal(str(v))
+    def d(v):
+        return None if v is None else Decimal(str(v))
+
     return (player, team, d(w_pct), None if minutes is None else float(minutes), d("0.5"), d("0.3"),
             d("0.8"), d(reb), d(ast), d(stl), d(blk), d(tov), d(pts), d(plus_minus), loaded_at,
             batch, "landing/player_stats/part.csv", line_no)
