@@ -120,6 +120,18 @@ def count_failures(table: str, df: DataFrame, checks: list[RowCheck]) -> DataFra
     ).select(F.lit(table).alias("table_name"), "column_name", "check_name", "failures")
 
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of many DataFrames as a balanced tree.
+
+    Each union is analysed when it is built; folding left re-analyses the growing plan
+    at every step, a balanced tree analyses each branch a logarithmic number of times.
+    """
+    if len(parts) == 1:
+        return parts[0]
+    mid = len(parts) // 2
+    return union_all(parts[:mid]).unionByName(union_all(parts[mid:]))
+
+
 def check_report(tables: list[TableChecks], extra: list[DataFrame] | None = None) -> DataFrame:
     """Report of every check: ``table_name, column_name, check_name, failures, status``.
 
@@ -142,10 +154,8 @@ def check_report(tables: list[TableChecks], extra: list[DataFrame] | None = None
                 .select(F.lit(t.table).alias("table_name"), F.lit(column).alias("column_name"),
                         F.lit("relationships").alias("check_name"), "failures")
             )
-    report = reduce(DataFrame.unionByName, parts)
-    report = report.withColumn(
+    report = union_all(parts).withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
     )
-    for e in extra or []:
-        report = report.unionByName(e)
-    return report.select("table_name", "column_name", "check_name", "failures", "status")
+    return union_all([report, *(extra or [])]).select(
+        "table_name", "column_name", "check_name", "failures", "status")
