@@ -6,8 +6,6 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import functions as F
-
 from statmart import schemas
 from statmart.plans import history
 from statmart.streaming import weekly
