@@ -94,9 +94,11 @@ def incremental_player_stats(spark: SparkSession, root: str, work: str | None =
 def apply_weeks(table: VersionedTable, t: RawTables, batches: list[int]) -> None:
     """Apply ``batches`` in order to the stored enriched table, committing each week.
 
-    The weeks' enriched rows come from one pass over ``t.fact`` (kept in memory for the
-    loop), and the mark after each week follows from the week's greatest stamp, so a
-    week costs one merge and one write. Weeks already committed are skipped.
+    Each week reads only its own batch (the filter reaches the scan, and prunes whole
+    folders when the fact is stored by batch), so a replay never holds more than one
+    week of input. The mark after each week follows from the week's greatest stamp,
+    taken for all weeks in one small aggregate up front. Weeks already committed are
+    skipped.
     """
     cur = table.current()
     done = cur["meta"].get("week", 0) if cur else 0
@@ -104,20 +106,18 @@ def apply_weeks(table: VersionedTable, t: RawTables, batches: list[int]) -> None
     if not todo:
         return
     mark = _ts(cur["meta"].get("mark")) if cur else None
-    fact = t.fact.where(F.col("batch_id").isin(todo))
-    weeks = m.enrich(m.weekly_facts(fact), t.players, t.teams, t.coaches, keep=["batch_id"]).persist()
+    weekly = m.weekly_facts(t.fact.where(F.col("batch_id").isin(todo)))
     week_max = {r["batch_id"]: r["wmax"] for r in
-                weeks.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
+                weekly.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
     target = table.read()
     for batch in todo:
-        rows = weeks.where(F.col("batch_id") == batch).drop("batch_id")
+        rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch)
         target = incremental_step(target, mark, rows)
         latest = week_max.get(batch)
         if latest is not None and (mark is None or latest > mark):
             mark = latest
         table.write(target, meta={"week": batch, "mark": mark})
         target = table.read()
-    weeks.unpersist()
 
 
 def merge_replay(spark: SparkSession, root: str, work: str | None = None,
@@ -206,11 +206,9 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
 
 def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:
     """Apply ``batches`` in order to the type-2 history under ``work``, one commit per
-    week; the weeks' deduplicated rows come from one pass (kept in memory)."""
-    weeks = m.weekly_facts(fact.where(F.col("batch_id").isin(sorted(batches)))).persist()
+    week; each week reads only its own batch."""
     for batch in sorted(batches):
-        apply_snapshot_week(spark, weeks, batch, work)
-    weeks.unpersist()
+        apply_snapshot_week(spark, fact, batch, work)
 
 
 def fact_snapshot(spark: SparkSession, root: str, work: str | None = None,
