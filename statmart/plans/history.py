@@ -178,6 +178,19 @@ def snapshot_as_of(spark: SparkSession, root: str, at=None, through: int = LAST_
     return valid_at(scd2_snapshot(spark, root, through), at)
 
 
+def player_version_counts(spark: SparkSession, root: str, through: int = LAST_LOADED_WEEK) -> DataFrame:
+    """Per (player, team): the number of type-2 versions over weeks 1..B, the first and
+    latest version start, and whether a version is still open; feeds that re-send
+    changed figures show up with many versions."""
+    versions = scd2_snapshot(spark, root, through)
+    return versions.groupBy("player_id", "team_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("valid_from").alias("first_from"),
+        F.max("valid_from").alias("last_from"),
+        F.max(F.col("valid_to").isNull()).alias("is_open"),
+    )
+
+
 def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work: str) -> None:
     """Apply week ``batch`` of ``fact`` to the type-2 history stored under ``work``.
 

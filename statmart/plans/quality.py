@@ -56,6 +56,22 @@ def check_freshness(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     return q.freshness(read_table(spark, root, "raw_player_stats"), "loaded_at", as_of)
 
 
+def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, team and landing file: rows, unstamped rows and rows stamped at or
+    after the start of the following week (landed late), to trace where late loads
+    come from. Only groups with a late or unstamped row are listed."""
+    from statmart.plans.calendar import FIRST_RUN
+
+    fact = read_table(spark, root, "raw_player_stats")
+    next_week = F.timestamp_add("DAY", F.col("batch_id") * 7, F.lit(FIRST_RUN).cast("timestamp_ntz"))
+    report = fact.groupBy("batch_id", "team_id", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("loaded_at").isNull()).alias("unstamped"),
+        F.count_if(F.col("loaded_at") >= next_week).alias("late"),
+    )
+    return report.where((F.col("late") > 0) | (F.col("unstamped") > 0))
+
+
 def suite(raw_fact: DataFrame, players: DataFrame, teams: DataFrame, coaches: DataFrame,
           seed: DataFrame, as_of: dt.datetime, batch: int | None = None) -> DataFrame:
     """Every declared check of one week's tables, as one report.

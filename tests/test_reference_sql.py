@@ -78,6 +78,8 @@ JOBS = {
     "scd2_snapshot": history.scd2_snapshot,
     "snapshot_as_of": history.snapshot_as_of,
     "fact_snapshot": history.fact_snapshot,
+    "player_version_counts": history.player_version_counts,
+    "late_load_report": quality.late_load_report,
     "check_suite": quality.check_suite,
     "weekly_refresh": refresh.weekly_refresh,
 }
