@@ -7,7 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir``, which is shared by all exe
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,17 +70,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the cluster's checkpoint folder.
+    """A path for one run of a job, under the cluster's checkpoint folder.
 
-    Raises when the session names no checkpoint folder: a machine-local temporary
-    folder is not visible to other executors, so the caller must configure one.
+    The folder is created by the first write. When no checkpoint folder is set, a local
+    session gets a temporary one; on a cluster that would be invisible to other
+    executors, so there the caller must configure a shared folder.
     """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job state"
-        )
-    path = f"{root.rstrip('/')}/statmart/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="statmart-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/statmart/{name}-{uuid.uuid4().hex[:12]}"
