@@ -23,7 +23,8 @@ PERMUTATIONS, BANDS, SAMPLES_PER_BAND = 64, 25, 5
 
 #: Up to so many different sets in a band's group are all compared with each other. Larger
 #: groups are compared with their most central sets, so the work grows with their size only.
-SMALL_GROUP = 8
+SMALL_GROUP = 16
+OTHER_HUBS = 4
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,9 +96,9 @@ def sketches(docs: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray]
 def candidate_pairs(bands: DataFrame) -> DataFrame:
     """Pairs (a, b) of different sets, a < b, that may be similar, from (set_id, bands).
 
-    In a large group each set is paired with the group's most central ones: those whose
-    bands are shared by most sets. In a family of edited copies these are the copies
-    closest to the original, which the rest link to if they link to any.
+    In a large group each set is paired with the most central one, whose bands are shared by
+    most sets, and with a few others. In a family of edited copies the central set is closest
+    to the original, which the rest link to if they link to any.
     """
     keys = bands.select("set_id", F.explode("bands").alias("key"))
     groups = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -107,10 +108,10 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     large = shared.where(F.col("n") > SMALL_GROUP)
     weight = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
-    hubs = large.join(weight, "set_id").groupBy("key").agg(
-        F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"),
-        F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-    far = large.join(hubs, "key").select("set_id", F.explode(F.array("hub", "least", "most")).alias("hub"))
+    central = F.max(F.struct("weight", "set_id"))["set_id"]
+    others = [F.max(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id"))["set_id"] for i in range(OTHER_HUBS)]
+    hubs = large.join(weight, "set_id").groupBy("key").agg(F.array(central, *others).alias("hubs"))
+    far = large.join(hubs, "key").select("set_id", F.explode(F.array_distinct("hubs")).alias("hub"))
     return near.union(far.where("set_id <> hub").select(
         F.least("set_id", "hub"), F.greatest("set_id", "hub"))).distinct()
 
