@@ -9,14 +9,17 @@ known) has its own bands, since a vocabulary serves some languages better than o
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from statmart.llm.common import WORD_PATTERN, map_rows, table
+from statmart.llm.common import WORD_PATTERN, table
 from statmart.llm.tokens import encoder, token_bytes, vocabulary
 
 SYMBOLS = "#*$%&|<>"
@@ -77,56 +80,64 @@ def partial_character(token: bytes) -> bool:
     return False
 
 
-def measurer(vocab: bytes, languages: frozenset[str]) -> Callable[[], Callable[..., tuple]]:
-    """A factory, for each task, of the function that measures one document."""
+def measurer(vocab: bytes, languages: frozenset[str]) -> Callable[[str | None, str | None], tuple]:
+    """The function that gives the ``MEASURES`` of a text and its language."""
     word, latin = re.compile(WORD_PATTERN), re.compile("[A-Za-z\u00c0-\u024f]")
-
-    def make() -> Callable[..., tuple]:
-        encode = encoder(vocab)
-        ranks = token_bytes(vocab)
-        partial = np.zeros(max(ranks.values()) + 1, dtype=bool)
-        partial[[i for token, i in ranks.items() if partial_character(token)]] = True
-
-        def measure(doc_id: int | None, text: str | None, lang: str | None) -> tuple:
-            words = word.findall(text or "")
-            if not words:
-                return (doc_id, *[0] * 6, 0.0, 0.0, 0.0, "other")
-            chars = len(text) - sum(map(text.count, SPACES))
-            tokens = np.array(encode(text), dtype=np.int64)
-            each = np.bincount(tokens)
-            each = each[each > 0]
-            size = len(tokens)
-            entropy = float(np.log2(size) - each @ np.log2(each) / size)
-            band = lang if lang in languages else "latin" if 2 * len(latin.findall(text)) > chars else "other"
-            return (doc_id, len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text),
-                    repeated_words(words), size, chars / size, float(partial[tokens].mean()), entropy, band)
-
-        return measure
-
-    return make
+    encode, ranks = encoder(vocab), token_bytes(vocab)
+    partial = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    partial[[i for token, i in ranks.items() if partial_character(token)]] = True
+
+    def measure(text: str | None, lang: str | None) -> tuple:
+        words = word.findall(text or "")
+        if not words:
+            return (*[0] * 6, 0.0, 0.0, 0.0, "other")
+        chars = len(text) - sum(map(text.count, SPACES))
+        tokens = np.array(encode(text), dtype=np.int64)
+        each = np.bincount(tokens)
+        each = each[each > 0]
+        size = len(tokens)
+        entropy = float(np.log2(size) - each @ np.log2(each) / size)
+        band = lang if lang in languages else "latin" if 2 * len(latin.findall(text)) > chars else "other"
+        return (len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words),
+                size, chars / size, float(partial[tokens].mean()), entropy, band)
+
+    return measure
 
 
 def fertility_rules(docs: DataFrame, vocab: bytes, bands: dict[str, Band] = BANDS,
                     min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
-    """Measures and verdict of every row of ``docs`` (doc_id, text, lang).
+    """``docs`` (text, lang and any other columns) with a struct column ``quality``.
 
-    ``base_failed`` marks texts that are too short or mostly repeat themselves; ``kept``
-    also needs every fertility measure within the band of the text's language. A NULL,
-    empty or blank text has no words and is not kept; a NULL language is judged by script.
-    Repeated rows get a row each. Other columns of ``docs`` are ignored.
+    It holds the ``MEASURES`` and two verdicts: ``base_failed`` marks texts that are too short
+    or mostly repeat themselves; ``kept`` also needs every fertility measure within the band
+    of the text's language. A NULL, empty or blank text has no words and is not kept; a NULL
+    language is judged by script. Repeated rows are judged each. A column named ``quality``
+    is replaced.
     """
-    scripts = {"latin", "other"}
-    measured = map_rows(docs.select("doc_id", "text", "lang"), f"doc_id long, {MEASURES}",
-                        measurer(vocab, frozenset(bands) - scripts))
-    n, share = F.col("n_words"), F.col("token_entropy") / F.log2(F.greatest(F.col("n_tokens"), F.lit(2)))
+    languages = frozenset(bands) - {"latin", "other"}
+    fields = T.StructType.fromDDL(MEASURES)
+    arrow = to_arrow_type(fields)
+
+    @F.arrow_udf(fields)
+    def measured(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        measure = measurer(vocab, languages)
+        for texts, langs in batches:
+            rows = [measure(t.as_py(), x.as_py()) for t, x in zip(texts, langs, strict=True)]
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)], fields=list(arrow))
+
+    q = {f: F.col(f"_measured.{f}") for f in fields.names}
+    share = q["token_entropy"] / F.log2(F.greatest(q["n_tokens"], F.lit(2)))
     inside = F.lit(False)
     for name, b in bands.items():
-        inside |= ((F.col("band") == name) & F.col("chars_per_token").between(*b.chars_per_token)
-                   & (F.col("byte_share") <= b.max_byte_share) & (share >= b.min_entropy))
-    failed = (n < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
+        inside |= ((q["band"] == name) & q["chars_per_token"].between(*b.chars_per_token)
+                   & (q["byte_share"] <= b.max_byte_share) & (share >= b.min_entropy))
+    failed = (q["n_words"] < min_words) | (100 * q["n_repeat_words"] > max_repeat_percent * q["n_words"])
+    judged = docs.withColumn("_measured", measured.asNondeterministic()("text", "lang"))
+    verdict = F.struct("_measured.*", failed.alias("base_failed"), (~failed & inside).alias("kept"))
+    return judged.withColumn("quality", verdict).drop("_measured")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules over the ``documents`` table."""
-    return fertility_rules(table(spark, root, "documents"), vocabulary())
+    return fertility_rules(table(spark, root, "documents"), vocabulary()).select("doc_id", "quality.*")

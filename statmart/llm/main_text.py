@@ -192,7 +192,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         both = zip(html.to_pylist(), path.to_pylist(), strict=True)
         return pa.array([text_within(page_blocks(h), p) for h, p in both], pa.string())
 
-    found = hosted.join(winners, "host", "left").select("row", extract(F.col("row.html"), F.col("path")).alias("text"))
+    found = hosted.join(winners, "host", "left").select("row", extract.asNondeterministic()(F.col("row.html"), F.col("path")).alias("text"))
     return found.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 

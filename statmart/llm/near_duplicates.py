@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.common import ascii_lower, stored, table, words
+from statmart.llm.common import ascii_lower, row_key, stored, table, words
 from statmart.llm.components import connected_components
 
 PERMUTATIONS, BANDS, SAMPLES_PER_BAND = 64, 25, 5
@@ -65,32 +65,33 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketcher(width: int, of: Callable[[np.ndarray], np.ndarray], name: str) -> Callable:
-    """For batches of (doc_id, hashes of the words): the set's id and size, and ``of(set)``."""
+    """For batches of (doc_id, key, hashes of the words): the set's id and size, and ``of(set)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                hashes = part.column(1)
+                hashes = part.column(2)
                 ends, flat = hashes.offsets.to_numpy(), hashes.values.to_numpy()
                 sets = [shingle_set(flat[a:b], width) for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 values = [of(s) if len(s) else np.empty(0, dtype=np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0),
+                    part.column(0), part.column(1),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(
                         pa.array(np.cumsum([0, *map(len, values)]), pa.int32()),
                         pa.array(np.concatenate(values), pa.int64())),
-                ], names=["doc_id", "set_id", "n_shingles", name])
+                ], names=["doc_id", "key", "set_id", "n_shingles", name])
 
     return run
 
 
 def sketches(docs: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
     hashes = F.transform(words(ascii_lower(F.col("text"))), lambda w: F.xxhash64(w))
-    return docs.select("doc_id", hashes.alias("words")).mapInArrow(
-        sketcher(width, of, name), f"doc_id long, set_id long, n_shingles long, {name} array<long>")
+    key = row_key(F.col("doc_id"), F.col("text"))
+    return docs.select("doc_id", key.alias("key"), hashes.alias("words")).mapInArrow(
+        sketcher(width, of, name), f"doc_id long, key long, set_id long, n_shingles long, {name} array<long>")
 
 
 def candidate_pairs(bands: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
+    """(key, doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
     Texts are linked when their shingle sets overlap by at least ``percent`` of their union;
     ``component_id`` is the smallest doc_id among all texts that links connect, and only
@@ -145,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     firsts = grouped.join(least, "component").select("set_id", "component_id")
     alone = sketched.where("set_id is null").withColumn("component_id", F.col("doc_id"))
     found = of_sets.join(firsts, "set_id").select(*alone.columns).union(alone)
-    return found.select("doc_id", "n_shingles", "component_id",
+    return found.select("key", "doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
@@ -167,4 +168,4 @@ def confirmed(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, width: int
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups over the ``documents`` table, on four-word shingles."""
     docs = table(spark, root, "documents")
-    return near_duplicate_groups(docs, width=4)
+    return near_duplicate_groups(docs, width=4).drop("key")

@@ -125,7 +125,7 @@ def without_repeated_spans(docs: DataFrame, min_chars: int = 80, long_sentence:
         return pa.array([None if r is None else remainder(t, r) for t, r in pairs], pa.string())
 
     left = keyed.join(cuts, "key", "left").select(
-        "row", "text", cut(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts")).alias("rest"))
+        "row", "text", cut.asNondeterministic()(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts")).alias("rest"))
     text = F.coalesce("rest", "text")
     return left.select(
         *[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns],
