@@ -30,7 +30,8 @@ def ascii_lower(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """array<string> of the words of a text; empty for NULL or blank texts."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), lambda w: w != "")
+    inner = F.btrim(text, F.lit(" \t\n\v\f\r"))
+    return F.when(inner != "", F.split(inner, SPACE_PATTERN)).otherwise(F.array().cast("array<string>"))
 
 
 def row_key(doc_id: Column, text: Column) -> Column:

@@ -98,7 +98,8 @@ def examples(hashes: pa.ListArray, known: Counts) -> tuple[np.ndarray, np.ndarra
 
 def summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sum of the values (one row each) by row number."""
-    return np.stack([np.bincount(rows, v, n) for v in values.T], axis=1).astype(np.float32)
+    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
+    return np.bincount(cells, values.ravel(), n * SIZE).reshape(n, SIZE).astype(np.float32)
 
 
 def train(model: Model, before: np.ndarray, target: np.ndarray, noise: np.ndarray, past: list[np.ndarray],
@@ -133,8 +134,9 @@ def log_probabilities(model: Model, before: np.ndarray, target: np.ndarray) -> n
     for at in range(0, len(target), 4096):
         word = target[at:at + 4096]
         scores = (model.inputs[before[at:at + 4096]] * model.places).sum(axis=1) @ model.outputs.T + model.bias
-        top = scores.max(axis=1)
-        found[at:at + 4096] = scores[np.arange(len(word)), word] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+        scores -= scores.max(axis=1, keepdims=True)
+        found[at:at + 4096] = scores[np.arange(len(word)), word]
+        found[at:at + 4096] -= np.log(np.exp(scores, out=scores).sum(axis=1))
     return found
 
 

@@ -21,14 +21,29 @@ from statmart.llm.common import row_key, stored, table
 SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])\s*|\n\s*"
 
 FACTOR = 0x9E3779B97F4A7C15
+#: Where a long sentence is cut.
+CLAUSE_END = r"(?<=[,;:])\s+|(?<=[，、；：])\s*"
+
 LAST_ID = 2**63 - 1
 
 
-def sentences(text: str, end: re.Pattern) -> tuple[np.ndarray, list[str]]:
-    """Offsets at which sentences start, and the text's length; the normalised sentences."""
-    cuts = [(0, 0), *(m.span() for m in end.finditer(text)), (len(text), len(text))]
-    found = [(b, " ".join(text[b:c].lower().split())) for (_, b), (c, _) in zip(cuts, cuts[1:], strict=False)]
-    found = [x for x in found if x[1]]
+def sentences(text: str, end: re.Pattern, clause_end: re.Pattern, long_sentence: int) -> tuple[np.ndarray, list[str]]:
+    """Offsets at which sentences start, and the text's length; the normalised sentences.
+
+    Long sentences count as several, cut after commas, so that a change in one part of them
+    does not hide that the rest is shared.
+    """
+    def parts(pattern: re.Pattern, start: int, stop: int) -> Iterator[tuple[int, int]]:
+        for m in pattern.finditer(text, start, stop):
+            yield start, m.start()
+            start = m.end()
+        yield start, stop
+
+    found = []
+    for start, stop in parts(end, 0, len(text)):
+        for b, c in parts(clause_end, start, stop) if stop - start > long_sentence else [(start, stop)]:
+            if said := " ".join(text[b:c].lower().split()):
+                found.append((b, said))
     return np.array([*(b for b, _ in found), len(text)], dtype=np.int64), [s for _, s in found]
 
 
@@ -65,13 +80,13 @@ def span_finder(min_chars: int, long_sentence: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
-        end = re.compile(SENTENCE_END)
+        end, clause_end = re.compile(SENTENCE_END), re.compile(CLAUSE_END)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = []
                 for row, text in enumerate(part.column(2).to_pylist()):
-                    starts, said = sentences(text, end)
+                    starts, said = sentences(text, end, clause_end, long_sentence)
                     first, past = runs(np.array([len(s) for s in said], dtype=np.int64), min_chars, long_sentence)
                     if len(first):
                         h = run_hashes(np.array([xxh3_64_intdigest(s) for s in said], dtype=np.uint64), first, past)
@@ -99,7 +114,7 @@ def remainder(text: str, ranges: list[dict]) -> str:
     return "".join([*kept, text[at:]]).strip()
 
 
-def without_repeated_spans(docs: DataFrame, min_chars: int = 80, long_sentence: int = 200) -> DataFrame:
+def without_repeated_spans(docs: DataFrame, min_chars: int = 60, long_sentence: int = 120) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and a column ``removed_chars``.
 
     All rows and all other columns are kept; a text that only repeats others becomes empty.

@@ -1,9 +1,10 @@
-"""Quality classifier without hand labels.
+"""Quality classifier from weak labels.
 
 Simple heuristics vote on each text, or abstain. Expectation-maximisation estimates how often
 each heuristic is right from how they agree over all texts, and turns votes into a probability.
 These probabilities train a linear model on hashed words, which also judges texts on which
-few heuristics speak. One such model finds junk, another one abuse.
+few heuristics speak. One such model finds junk, another one abuse. Word lists of abuse exist for few
+languages; where some texts are labelled by hand, one more heuristic learns from them.
 """
 
 from __future__ import annotations
@@ -20,13 +21,28 @@ from statmart.llm.common import ascii_lower, row_key, table, words
 #: Texts that train a model at most, and distinct words of each; longer texts are scored only.
 TRAINING_TEXTS, TRAINING_WORDS = 10_000, 4_000
 
-BUCKETS, PASSES, RATE, DECAY = 2**16, 12, 0.5, 1e-5
+#: Features are hashed words, and the votes themselves in buckets of their own.
+WORD_BUCKETS, VOTE_BUCKETS = 2**16, 64
+PASSES, RATE, DECAY = 12, 0.5, 1e-5
+
+#: Words in fewer training texts say nothing that holds for other texts.
+MIN_TEXTS = 10
+
+PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+
+#: One word five times in a row.
+REPEATED = r"(?:^|\s)(\S{1,30})(?:\s+\1){4}(?:\s|$)"
 
 #: Abusive words: for people, and of contempt.
 NAMES = "idiot idiots moron morons loser losers scum clown clowns trash imbecile imbeciles dumbass jackass retard".split()
 CONTEMPT = "stupid pathetic worthless disgusting despicable braindead vile repulsive subhuman".split()
 
 
+#: Hand-labelled texts that are read at most, and word stems that are learnt from them at most.
+#: A stem must stand out in so many abusive texts, and in so large a share of its texts.
+LABELLED_TEXTS, LEARNT_STEMS, STEM_LETTERS, STEM_TEXTS, STEM_SHARE = 50_000, 2_000, 5, 4, 0.7
+
+
 class Task(NamedTuple):
     """What to find, and heuristics that vote true (it is there), false, or NULL."""
 
@@ -39,22 +55,41 @@ def share(pattern: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{pattern}]+", "")) / F.greatest(F.length(text), F.lit(1))
 
 
-def tasks() -> tuple[Task, Task]:
-    text, said = F.col("text"), F.col("words")
+def insistent_stems(said: Column) -> Column:
+    """Distinct first letters that at least two words of a text share."""
+    stems = F.array_sort(F.transform(F.filter(said, lambda w: F.length(w) > STEM_LETTERS), lambda w: F.left(w, F.lit(STEM_LETTERS))))
+    return F.array_distinct(F.filter(F.arrays_zip(stems.alias("a"), F.slice(stems, 2, 1 << 30).alias("b")), lambda p: p["a"] == p["b"])["a"])
+
+
+def learnt_stems(said: DataFrame, labels: DataFrame) -> list[str]:
+    """Stems that mark abusive texts among those labelled by hand (doc_id, toxic)."""
+    part = min(1.0, LABELLED_TEXTS / max(1, labels.count()))
+    chosen = labels.where("toxic is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    stems = said.select("doc_id", F.explode("stems").alias("stem")).join(chosen.select("doc_id", "toxic"), "doc_id")
+    counts = stems.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count("*").alias("n"))
+    marked = counts.where((F.col("bad") >= STEM_TEXTS) & (F.col("bad") >= STEM_SHARE * F.col("n")))
+    return [r["stem"] for r in marked.orderBy(F.desc("bad"), "stem").limit(LEARNT_STEMS).collect()]
+
+
+def tasks(learnt: list[str]) -> tuple[Task, Task]:
+    text, said = F.col("text"), F.col("words")  # words without punctuation
     n, distinct = F.size(said), F.size(F.array_distinct(said))
     letters = share(r"\p{L}", text)
     capitals = share(r"\p{Lu}", text) / F.greatest(letters, F.lit(1e-6))
     symbols = share(r"#*$%&|<>{}\[\]=_~^", text)
-    found = [F.size(F.array_intersect(F.transform(said, lambda w: F.regexp_replace(w, "[^a-z]+", "")), F.array(*map(F.lit, x))))
-             for x in (NAMES, CONTEMPT)]
+    found = [F.size(F.array_intersect(said, F.array(*map(F.lit, x)))) for x in (NAMES, CONTEMPT)]
     junk = [
         F.when(n < 10, True).when(n >= 30, False),
         F.when(symbols > 0.03, True).when(symbols < 0.002, False),
         F.when(capitals > 0.4, True).when(capitals < 0.15, False),
         F.when((n >= 30) & (distinct < 0.25 * F.least(n, F.lit(400))), True).when(distinct >= 0.4 * F.least(n, F.lit(400)), False),
+        text.rlike(REPEATED),
         F.when(letters < 0.65, True).when(letters > 0.75, False),
     ]
     abuse = [found[0] > 0, found[1] > 0, found[0] + found[1] > 1]
+    if learnt:
+        marked = F.size(F.array_intersect("stems", F.array(*map(F.lit, learnt))))
+        abuse += [marked > 0, found[0] + found[1] + 2 * marked > 1]
     return Task("junk", junk), Task("abuse", abuse)
 
 
@@ -80,36 +115,43 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.nd
 
 def linear_model(features: list[np.ndarray], truth: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights of the buckets and a bias, by logistic regression on soft labels."""
-    weights, past, bias = np.zeros(BUCKETS), np.full(BUCKETS, 1e-3), 0.0
+    n = WORD_BUCKETS + VOTE_BUCKETS
+    weights, past, bias = np.zeros(n), np.full(n, 1e-3), 0.0
+    if features:
+        common = np.bincount(np.concatenate(features), minlength=n) >= MIN_TEXTS
+        features = [f[common[f]] for f in features]
     rng = np.random.default_rng(7)
     for step in range(PASSES):
         for i in rng.permutation(len(features)):
             at = features[i]
-            scale = 1 / np.sqrt(max(1, len(at)))
-            error = truth[i] - 1 / (1 + np.exp(-np.clip(weights[at].sum() * scale + bias, -30, 30)))
-            g = error * scale - DECAY * weights[at]
+            error = truth[i] - 1 / (1 + np.exp(-np.clip(weights[at].sum() + bias, -30, 30)))
+            g = error - DECAY * weights[at]
             past[at] += g * g
             weights[at] += RATE * g / np.sqrt(past[at])
             bias += 0.02 / (1 + step) * error
     return weights, bias
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """(doc_id, junk, abuse, kept) of every row of ``docs`` (doc_id, text): two probabilities,
-    and whether both are below one half.
+    and whether both are below one half. ``labels`` (doc_id, toxic 0 or 1) are optional.
 
     A NULL, empty or blank text has no words and is not kept. Repeated rows get a row each.
     """
-    said = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), words(ascii_lower(F.col("text"))).alias("words"))
-    hashed = F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(F.regexp_replace(w, r"^\p{Punct}+|\p{Punct}+$", "")), F.lit(BUCKETS)).cast("int")))
-    kinds = tasks()
-    voted = said.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), hashed.alias("buckets"), *[
-        F.array(*[F.coalesce(v.cast("int"), F.lit(-1)) for v in t.votes]).alias(t.name) for t in kinds])
+    text = F.coalesce("text", F.lit(""))
+    said = docs.select("doc_id", text.alias("text"), words(F.translate(ascii_lower(text), PUNCTUATION, "")).alias("words"))
+    said = said.withColumn("stems", insistent_stems(F.col("words")))
+    hashed = F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int")))
+    kinds = tasks(learnt_stems(said, labels) if labels is not None else [])
+    votes = [F.array(*[F.coalesce(v.cast("int"), F.lit(-1)) for v in t.votes]).alias(t.name) for t in kinds]
+    marks = F.transform(F.concat("junk", "abuse"), lambda v, i: v + 1 + 3 * i + WORD_BUCKETS)
+    voted = said.select("doc_id", (F.size("words") > 0).alias("any"), hashed.alias("words"),
+                        row_key(F.col("doc_id"), F.col("text")).alias("key"), *votes).withColumn("buckets", F.concat("words", marks))
     patterns = voted.groupBy(*[t.name for t in kinds]).agg(F.count("*").alias("n")).toArrow()  # at most 3 ** heuristics
     total = sum(patterns["n"].to_pylist())
     part = min(1.0, TRAINING_TEXTS / max(1, total))
-    sample = voted.where((F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53 < part) & (F.size("buckets") <= TRAINING_WORDS))
-    sample = sample.limit(TRAINING_TEXTS).toArrow()
+    sample = voted.where((F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53 < part) & (F.size("words") <= TRAINING_WORDS))
+    sample = sample.select("buckets", "junk", "abuse").limit(TRAINING_TEXTS).toArrow()
     features = [np.array(b, dtype=np.int64) for b in sample["buckets"].to_pylist()]
     models = []
     for t in kinds:
@@ -121,14 +163,13 @@ def judged(docs: DataFrame) -> DataFrame:
     def probabilities(buckets: pa.Array) -> pa.Array:
         ends, flat = buckets.offsets.to_numpy(), buckets.values.to_numpy()
         text = np.repeat(np.arange(len(buckets)), np.diff(ends))
-        scale = np.sqrt(np.maximum(1, np.diff(ends)))
-        odds = [np.bincount(text, w[flat[ends[0]:ends[-1]]], len(buckets)) / scale + bias for w, bias in models]
+        odds = [np.bincount(text, w[flat[ends[0]:ends[-1]]], len(buckets)) + bias for w, bias in models]
         return pa.StructArray.from_arrays([pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30)))) for x in odds], ["junk", "abuse"])
 
-    found = said.select("doc_id", (F.size("words") > 0).alias("any"), probabilities(hashed).alias("p"))
+    found = voted.select("doc_id", "any", probabilities("buckets").alias("p"))
     return found.select("doc_id", "p.junk", "p.abuse", (F.col("any") & (F.col("p.junk") < 0.5) & (F.col("p.abuse") < 0.5)).alias("kept"))
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts on the ``documents`` table."""
-    return judged(table(spark, root, "documents"))
+    return judged(table(spark, root, "documents"), table(spark, root, "labels"))
