@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: One CSV field at the start of the line or after a comma (group 1 is the field).
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+#: One CSV field after a comma (group 1 is the field). Quantifiers are possessive, so that a
+#: field of any length matches without recursion.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 #: Optionally signed digits: the only accepted spelling of an identifier.
 ID_PATTERN = r"^[+-]?[0-9]+$"
@@ -25,7 +26,7 @@ DECIMAL3_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,3})?|[.][0-9]{1,3})$"
 def csv_fields(line: Column | str) -> Column:
     """array<string> of the raw (still quoted) fields of a CSV line."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote_csv_field(field: Column) -> Column:

@@ -135,16 +135,34 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "nullValue": "",
     "encoding": "UTF-8",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
+def csv_line(df: DataFrame) -> Column:
+    """One CSV line with all columns of ``df``."""
+    def field(name: str, dtype: T.DataType) -> Column:
+        c = F.col(f"`{name}`")
+        if isinstance(dtype, T.TimestampNTZType):
+            c = F.date_format(c, CSV_OPTIONS["timestampNTZFormat"])
+        text = c.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike(r'[,"\r\n]|^\s|\s$'), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(",", *[field(f.name, f.dataType) for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header-first CSV: comma separated, quotes doubled, NULL an empty field.
 
-    Values holding a comma, quote or line break are quoted; white space is written as
-    is and kept on read. An empty string is written as an empty field (read as NULL).
+    Values holding a comma, quote or line break, and values with white space at either end,
+    are quoted. An empty string is written as an empty field (read as NULL). The first row of
+    each partition, and so of each file, brings the header along.
     """
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    header, line = F.lit(",".join(df.columns)), csv_line(df)
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.explode(F.when(first, F.array(header, line)).otherwise(F.array(line))).alias("value"))
+    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, enforce: bool = True) -> DataFrame:

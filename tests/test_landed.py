@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -114,3 +115,26 @@ def test_landed_files_are_numbered_by_line(spark, workdir):
     rows = landed.read_landed_files(spark, os.path.join(workdir, "landing")).collect()
     assert [(r.line_no, r.line) for r in sorted(rows, key=lambda r: r.line_no)] == [
         (1, "TEAM_ID,TEAM_ABBREVIATION"), (2, "10,AAA"), (3, "20,BBB")]
+
+
+def test_csv_fields_of_any_length_and_place(spark):
+    long = "x" * 200_000
+    # Made-up lines: an empty first field, a long quoted one, and doubled quotes.
+    lines = [",100,Kim,Rao", f'1,100,"{long}",Rao', '1,100,"a ""b"", c",', '1,100,"a"b,Rao']
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_path string, line_no long, line string")
+    rows = landed.validate(df, schemas.COACHES_FEED).orderBy("line_no").collect()
+    assert [r.reason for r in rows] == [None, None, None, "width"]
+    assert rows[0].fields == [None, "100", "Kim", "Rao"]
+    assert rows[1].fields[2] == long and rows[2].fields[2] == 'a "b", c'
+
+
+def test_csv_round_trip_to_the_letter(spark, workdir):
+    rows = [(1, " padded ", dt.datetime(2026, 1, 1, 1, 2, 3, 123456), 0.1), (None, "a\nb", None, float("nan")),
+            (2, 'q "u", v', dt.datetime(2026, 1, 1), None), (3, None, None, 1e300)]
+    schema = "id long, name string, at timestamp_ntz, x double"
+    df = spark.createDataFrame(rows, schema)
+    landed.write_csv(df, f"{workdir}/csv")
+    text = "\n".join(r.value for r in spark.read.text(f"{workdir}/csv").collect())
+    assert '" padded "' in text and text.count("id,name,at,x") >= 1
+    back = landed.read_csv(spark, f"{workdir}/csv", df.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
