@@ -21,19 +21,27 @@ RESULT_SET = T.StructType([
     T.StructField("headers", T.ArrayType(T.StringType())),
     T.StructField("rowSet", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
-ENVELOPE = T.StructType([
-    T.StructField("resultSets", T.ArrayType(RESULT_SET)),
+ENVELOPE = T.StructType([T.StructField("resultSets", T.ArrayType(RESULT_SET))])
+_LISTED = T.StructType([
+    T.StructField("payloads", T.ArrayType(ENVELOPE)),
     T.StructField("_corrupt", T.StringType()),
 ])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def parse_envelopes(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Adds ``env`` (the parsed envelope) and ``valid`` (well-formed JSON object)."""
-    env = F.from_json(F.col(payload_col), ENVELOPE, _PARSE_OPTIONS)
-    return payloads.withColumn("env", env).withColumn(
-        "valid", F.col("env").isNotNull() & F.col("env._corrupt").isNull()
-    )
+    """Adds ``env`` (the parsed envelope) and ``valid`` (well-formed JSON object).
+
+    The parser ignores whatever follows a value. Each payload is therefore parsed as the only
+    element of a list, which text after it breaks.
+    """
+    listed = F.concat(F.lit('{"payloads": ['), F.col(payload_col), F.lit("]}"))
+    parsed = payloads.withColumn("__parsed", F.from_json(listed, _LISTED, _PARSE_OPTIONS))
+    alone = F.col("__parsed._corrupt").isNull() & (F.size("__parsed.payloads") == 1)
+    env = F.get("__parsed.payloads", 0)
+    return parsed.select(
+        *payloads.columns, F.when(alone, env).alias("env"),
+        F.coalesce(alone & env.isNotNull(), F.lit(False)).alias("valid"))
 
 
 def _short_rows(result_set: Column) -> Column:

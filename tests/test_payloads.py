@@ -53,3 +53,12 @@ def test_cells_follow_their_own_headers_and_parse_numbers(spark):
     rows, _ = payloads.first_result_set(parsed, schemas.FEED_FIELDS, ["payload_id"])
     got = [(r.team_id, r.player_id, r.age, float(r.pts), r.player_name) for r in rows.orderBy("row_pos").collect()]
     assert got == [(7, 1300000000001, 25.0, 12.5, 'Zoë "Z"'), (8, None, 30.0, 3.0, None)]
+
+
+def test_only_whole_json_values_are_valid(spark):
+    good = '{"resultSets": []}'
+    # Made-up payloads: text after the value, single quotes, two values, nothing, a cut value.
+    texts = [good, f" {good}\n", f"{good} trailing", "{'resultSets': []}", f"{good}, {good}", "", None, good[:-1]]
+    df = spark.createDataFrame(list(enumerate(texts)), "payload_id long, payload string")
+    found = {r.payload_id: r.valid for r in payloads.parse_envelopes(df).collect()}
+    assert [found[i] for i in range(len(texts))] == [True, True] + [False] * 6
