@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statmart import schemas
+from statmart.functions.columns import moment
 from statmart.operators.incremental import (
     high_water_mark,
     newer_than,
@@ -61,7 +62,7 @@ def merge_upsert(spark: SparkSession, root: str, batch: int = LAST_LOADED_WEEK,
 
 def incremental_step(target: DataFrame | None, mark, batch_rows: DataFrame) -> DataFrame:
     """One incremental run: keep rows newer than ``mark`` (all when NULL), then merge."""
-    newer = batch_rows.where(F.col("loaded_at") > F.lit(mark)) if mark is not None else batch_rows
+    newer = batch_rows.where(F.col("loaded_at") > moment(mark)) if mark is not None else batch_rows
     return newer if target is None else upsert(target, newer, MERGE_KEYS)
 
 
@@ -120,6 +121,13 @@ def apply_weeks(table: VersionedTable, t: RawTables, batches: list[int]) -> None
         target = table.read()
 
 
+def with_week(table: VersionedTable, t: RawTables, batch: int) -> DataFrame:
+    """The stored enriched table as it would be after week ``batch``; nothing is stored."""
+    cur = table.current()
+    rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch)
+    return incremental_step(table.read(), _ts(cur["meta"].get("mark")) if cur else None, rows)
+
+
 def merge_replay(spark: SparkSession, root: str, work: str | None = None,
                  through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Replay weeks 1..B through the incremental merge from an empty target.
@@ -204,6 +212,14 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
     cur = table.current()
     if cur is not None and cur["meta"].get("week", 0) >= batch:
         return
+    closed, still_open = _after_week(spark, cur, fact, batch)
+    both = closed.withColumn("state", F.lit("closed")).unionByName(
+        still_open.select(*SNAPSHOT_COLUMNS).withColumn("state", F.lit("open")))
+    table.write(both, meta={"week": batch}, partition_by=["state"])
+
+
+def _after_week(spark: SparkSession, cur: dict | None, fact: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+    """Versions that week ``batch`` closes, and the open ones after it."""
     week = m.week_fact(fact, batch).select(*schemas.FACT_COLUMNS)
     if cur is None:
         current = week.limit(0).select(
@@ -211,10 +227,16 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
             F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     else:
         current = _week_state(spark, cur["path"], "open")
-    closed, still_open = scd2_apply(current, week, FACT_KEYS, "loaded_at", schemas.FACT_MEASURES)
-    both = closed.withColumn("state", F.lit("closed")).unionByName(
-        still_open.select(*SNAPSHOT_COLUMNS).withColumn("state", F.lit("open")))
-    table.write(both, meta={"week": batch}, partition_by=["state"])
+    return scd2_apply(current, week, FACT_KEYS, "loaded_at", schemas.FACT_MEASURES)
+
+
+def read_history_with_week(spark: SparkSession, fact: DataFrame, batch: int, work: str) -> DataFrame:
+    """The stored history as it would be after week ``batch``; nothing is stored."""
+    markers = VersionedTable(spark, f"{work}/weeks").versions()
+    closed, still_open = _after_week(spark, markers[-1] if markers else None, fact, batch)
+    parts = [_week_state(spark, mk["path"], "closed") for mk in markers]
+    parts += [closed.select(*SNAPSHOT_COLUMNS), still_open.select(*SNAPSHOT_COLUMNS)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:

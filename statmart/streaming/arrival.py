@@ -16,9 +16,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statmart import schemas
+from statmart.plans.calendar import run_time
+from statmart.plans.ingest import as_raw_table
+from statmart.plans.models import enriched_week
+from statmart.plans.refresh import rebuild_models
 from statmart.sources import landed
+from statmart.sources.store import VersionedTable
 from statmart.streaming.commits import CommitLog
 
 FACT_OUTPUT = ["file_path", "line_no", "batch_id", *schemas.FACT_COLUMNS]
@@ -29,35 +35,41 @@ def _relative(df: DataFrame) -> DataFrame:
 
 
 def ingest_micro_batch(lines: DataFrame) -> dict[str, DataFrame]:
-    """Good fact rows, quarantined lines and seen files of one micro-batch of lines."""
+    """Good rows of each kind, quarantined lines and seen files of one micro-batch of lines."""
     lines = _relative(lines)
-    good, bad = [], []
+    parts, bad = {}, []
     for kind, schema in schemas.LANDING_KINDS.items():
         v = landed.validate(landed.data_lines(lines.where(F.col("file_path").startswith(f"landing/{kind}/"))), schema)
         bad.append(landed.with_reason(v, bad=True).select("file_path", "line_no", "line", "reason"))
-        if kind == "player_stats":
-            rows = landed.typed(landed.with_reason(v, bad=False), schema, ["file_path", "line_no"])
-            good.append(rows.withColumn("batch_id", landed.landing_batch(F.col("file_path"))).select(*FACT_OUTPUT))
+        rows = landed.typed(landed.with_reason(v, bad=False), schema, ["file_path", "line_no"])
+        parts[kind] = rows.withColumn("batch_id", landed.landing_batch(F.col("file_path")))
     files = lines.select(
         "file_path",
         landed.landing_kind(F.col("file_path")).alias("kind"),
         landed.landing_batch(F.col("file_path")).alias("batch_id"),
     ).distinct()
-    return {"good": good[0], "quarantine": reduce(DataFrame.unionByName, bad), "files": files}
+    return parts | {"quarantine": reduce(DataFrame.unionByName, bad), "files": files}
 
 
 class ArrivalIngest:
-    """Stream landed files under ``landing`` into ``out``; see the module docstring."""
+    """Stream landed files under ``landing`` into ``out``; see the module docstring.
+
+    ``lines`` replaces the text files by another stream of file_path, line_no and line, in
+    which all lines of a file arrive together. ``on_complete`` may be called again for a batch
+    whose release was cut short, so it must leave a batch that it has handled as it is.
+    """
 
     def __init__(self, spark: SparkSession, landing: str, out: str, checkpoint: str,
-                 on_complete: Callable[[int], None] | None = None, files_per_trigger: int = 4):
+                 on_complete: Callable[[int], None] | None = None, files_per_trigger: int | None = None,
+                 lines: DataFrame | None = None):
         self.spark = spark
         self.landing = landing
         self.out = out.rstrip("/")
         self.checkpoint = checkpoint
         self.on_complete = on_complete
         self.files_per_trigger = files_per_trigger
-        self.good = CommitLog(spark, f"{self.out}/good")
+        self.lines = lines
+        self.good = {kind: CommitLog(spark, f"{self.out}/good/{kind}") for kind in schemas.LANDING_KINDS}
         self.quarantine = CommitLog(spark, f"{self.out}/quarantine")
         self.files = CommitLog(spark, f"{self.out}/files")
         self.released = CommitLog(spark, f"{self.out}/released")
@@ -65,7 +77,8 @@ class ArrivalIngest:
     def _process(self, lines: DataFrame, epoch_id: int) -> None:
         key = f"epoch={epoch_id:08d}"
         parts = ingest_micro_batch(lines.persist())
-        self.good.write(key, parts["good"])
+        for kind, log in self.good.items():
+            log.write(key, parts[kind])
         self.quarantine.write(key, parts["quarantine"])
         self.files.write(key, parts["files"])
         lines.unpersist()
@@ -100,7 +113,7 @@ class ArrivalIngest:
         Run again later, after more files land or after a stop, to resume from the
         checkpoint.
         """
-        stream = landed.read_landed_files(
+        stream = self.lines if self.lines is not None else landed.read_landed_files(
             self.spark, self.landing, stream=True, files_per_trigger=self.files_per_trigger)
         q = (
             stream.writeStream.foreachBatch(self._process)
@@ -110,13 +123,17 @@ class ArrivalIngest:
         )
         q.awaitTermination()
 
+    def rows(self, kind: str) -> DataFrame:
+        """Good rows of one kind ingested so far, one for each line of its landed files."""
+        schema = T.StructType([
+            T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
+            *schemas.LANDING_KINDS[kind].fields, T.StructField("batch_id", T.LongType())])
+        found = self.good[kind].read(schema)
+        return found if found is not None else self.spark.createDataFrame([], schema)
+
     def result(self) -> DataFrame:
         """Good fact rows ingested so far, one per line of every landed fact file."""
-        good = self.good.read()
-        if good is None:
-            empty = [(c, "string") for c in FACT_OUTPUT]
-            return self.spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in empty))
-        return good.select(*FACT_OUTPUT)
+        return self.rows("player_stats").select(*FACT_OUTPUT)
 
     def quarantined(self) -> DataFrame | None:
         return self.quarantine.read()
@@ -124,25 +141,23 @@ class ArrivalIngest:
     def released_batches(self) -> list[int]:
         return sorted(int(k.split("=")[1]) for k in self.released.committed())
 
-    def batch_rows(self, batch: int) -> DataFrame:
-        """Good fact rows ingested for one batch."""
-        return self.result().where(F.col("batch_id") == batch)
 
-
-def publish_to_models(job: ArrivalIngest, warehouse: str) -> Callable[[int], None]:
+def publish_to_models(job: ArrivalIngest, warehouse: str, seed: DataFrame) -> Callable[[int], None]:
     """A release callback that hands a complete batch to the models.
 
-    The batch's good fact lines become the raw fact the models read: a new version of
-    ``warehouse/raw_player_stats``, in the raw table's column layout.
+    The batch's good lines of all four kinds replace the raw tables under ``warehouse/raw``,
+    and every model is rebuilt from them. Steps already done for the batch are skipped, so a
+    release that was cut short can run again.
     """
-    from statmart.sources.store import VersionedTable
-
-    table = VersionedTable(job.spark, f"{warehouse.rstrip('/')}/raw_player_stats")
-
     def release(batch: int) -> None:
-        rows = job.batch_rows(batch)
-        raw = rows.select(*schemas.FACT_COLUMNS, "batch_id",
-                          F.col("file_path").alias("source_file"), "line_no")
-        table.write(raw, meta={"batch": batch})
+        raw = {}
+        for kind, name in schemas.KIND_TABLES.items():
+            table, meta = VersionedTable(job.spark, f"{warehouse}/raw/{name}"), {"batch": batch, "kind": kind}
+            if table.current() is None or table.current()["meta"] != meta:
+                rows = job.rows(kind).where(F.col("batch_id") == batch)
+                table.write(as_raw_table(rows, kind, batch), meta=meta)
+            raw[kind] = table.read()
+        enriched = enriched_week(raw["player_stats"], raw["players"], raw["teams"], raw["coaches"], batch)
+        rebuild_models(job.spark, enriched, seed, warehouse, {"batch": batch, "as_of": run_time(batch)})
 
     return release

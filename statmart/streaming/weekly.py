@@ -7,9 +7,10 @@ micro-batches anyhow. Two kinds of job read them:
   complete result is committed per epoch; it does not depend on where the stream is cut.
 * ``WeeklySteps``: jobs that must see whole weeks in order (the incremental merge, the
   type-2 history, the per-week check counts). Each micro-batch is staged through a
-  ``CommitLog``; a week is complete once a later week has arrived, or when the stream is
-  drained, and each complete week is applied once, in order. The stream checkpoint, the
-  staging markers and the per-week markers make a restart anywhere resume exactly.
+  ``CommitLog``; a week is complete once a later week has arrived, and each complete week
+  is applied once, in order. The newest week may still grow, so results include it without
+  storing it. The stream checkpoint, the staging markers and the per-week markers make a
+  restart anywhere resume exactly.
 """
 
 from __future__ import annotations
@@ -20,21 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart import schemas
+from statmart.functions.columns import moment
 from statmart.operators.checks import any_negative
 from statmart.plans import history, models as m
 from statmart.plans.calendar import FIRST_RUN
+from statmart.sources.store import VersionedTable
 from statmart.sources.tables import RawTables
 from statmart.streaming.commits import CommitLog
 
 
-def read_weekly_loads(spark: SparkSession, path: str, files_per_trigger: int = 8) -> DataFrame:
+#: Input of one micro-batch, so that their number follows the data and not the files.
+TRIGGER_BYTES = 1 << 30
+
+
+def read_weekly_loads(spark: SparkSession, path: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Stream of raw fact rows from Parquet files landing under ``path`` (oldest first).
 
     Files may sit in ``batch_id=<n>`` folders; the batch is then taken from the path.
     """
     return (
         spark.readStream.schema(schemas.RAW_PLAYER_STATS)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", trigger_bytes)
         .parquet(path)
     )
 
@@ -43,7 +50,7 @@ def read_weekly_loads(spark: SparkSession, path: str, files_per_trigger: int = 8
 
 def load_stats(loads: DataFrame) -> DataFrame:
     """Per week: rows, unstamped rows, first and last stamp, rows stamped in a later week."""
-    next_week = F.timestamp_add("DAY", F.col("batch_id") * 7, F.lit(FIRST_RUN).cast("timestamp_ntz"))
+    next_week = F.timestamp_add("DAY", F.col("batch_id") * 7, moment(FIRST_RUN))
     return loads.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("loaded_at").isNull()).alias("unstamped"),
@@ -54,7 +61,7 @@ def load_stats(loads: DataFrame) -> DataFrame:
 
 
 def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 files_per_trigger: int = 8) -> DataFrame:
+                 trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Run the monitor over every load available now; returns the latest report."""
     log = CommitLog(spark, out)
 
@@ -62,7 +69,7 @@ def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
         log.write(f"epoch={epoch_id:08d}", df)
 
     q = (
-        load_stats(read_weekly_loads(spark, source, files_per_trigger))
+        load_stats(read_weekly_loads(spark, source, trigger_bytes))
         .writeStream.outputMode("complete")
         .foreachBatch(commit)
         .option("checkpointLocation", checkpoint)
@@ -90,12 +97,12 @@ class WeeklySteps:
 
     def __init__(self, spark: SparkSession, source: str, work: str, checkpoint: str,
                  weeks_step: Callable[[DataFrame, list[int]], None],
-                 files_per_trigger: int = 8):
+                 trigger_bytes: int = TRIGGER_BYTES):
         self.spark = spark
         self.source = source
         self.checkpoint = checkpoint
         self.weeks_step = weeks_step
-        self.files_per_trigger = files_per_trigger
+        self.trigger_bytes = trigger_bytes
         self.staged = CommitLog(spark, f"{work}/staged")
         self.applied = CommitLog(spark, f"{work}/applied")
         self._weeks: set[int] | None = None
@@ -115,12 +122,12 @@ class WeeklySteps:
                 r[0] for r in rows.select("batch_id").distinct().collect()}
         return self._weeks
 
-    def apply_complete(self, drained: bool) -> None:
+    def apply_complete(self) -> None:
         if not self._known_weeks():
             return
         last = max(self._weeks)
         done = self._applied_weeks()
-        ready = sorted(b for b in self._weeks if b not in done and (drained or b < last))
+        ready = sorted(b for b in self._weeks if b not in done and b < last)
         if not ready:
             return
         staged = self.staged.read(schemas.RAW_PLAYER_STATS)
@@ -135,19 +142,24 @@ class WeeklySteps:
         self.staged.write(f"epoch={epoch_id:08d}", df.sortWithinPartitions("batch_id"))
         known.update(r[0] for r in df.select("batch_id").distinct().collect())
         df.unpersist()
-        self.apply_complete(drained=False)
+        self.apply_complete()
 
     def run(self) -> None:
-        """Consume every load available now, then apply the last, now complete, week."""
+        """Consume every load available now and apply every week that is complete."""
         q = (
-            read_weekly_loads(self.spark, self.source, self.files_per_trigger)
+            read_weekly_loads(self.spark, self.source, self.trigger_bytes)
             .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
         )
         q.awaitTermination()
-        self.apply_complete(drained=True)
+        self.apply_complete()
+
+    def newest(self) -> tuple[DataFrame, int]:
+        """The rows so far of the newest week, which no step has seen yet, and its number."""
+        week = max(self._known_weeks())
+        return self.staged.read(schemas.RAW_PLAYER_STATS).where(F.col("batch_id") == week), week
 
 
 def weeks_check_counts(rows: DataFrame) -> DataFrame:
@@ -174,37 +186,41 @@ def weeks_check_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def check_counts(spark: SparkSession, source: str, work: str, checkpoint: str) -> DataFrame:
+def check_counts(spark: SparkSession, source: str, work: str, checkpoint: str,
+                 trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Running per-week report of the raw fact's row checks."""
     report = CommitLog(spark, f"{work}/report")
 
     def weeks_step(rows: DataFrame, batches: list[int]) -> None:
-        report.write(f"weeks={batches[0]:04d}-{batches[-1]:04d}", weeks_check_counts(rows))
+        for batch in batches:
+            report.write(f"week={batch:04d}", weeks_check_counts(rows.where(F.col("batch_id") == batch)))
 
-    WeeklySteps(spark, source, work, checkpoint, weeks_step=weeks_step).run()
-    return report.read()
+    steps = WeeklySteps(spark, source, work, checkpoint, weeks_step, trigger_bytes)
+    steps.run()
+    newest, stored = weeks_check_counts(steps.newest()[0]), report.read()
+    return newest if stored is None else stored.unionByName(newest)
 
 
-def merge_stream(spark: SparkSession, source: str, dims: RawTables, work: str, checkpoint: str) -> DataFrame:
+def merge_stream(spark: SparkSession, source: str, dims: RawTables, work: str, checkpoint: str,
+                 trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Enriched history kept current from the stream, one incremental run per week."""
-    from statmart.sources.store import VersionedTable
-
     table = VersionedTable(spark, f"{work}/target")
 
-    def weeks_step(rows: DataFrame, batches: list[int]) -> None:
-        loads = RawTables(fact=rows, players=dims.players, teams=dims.teams,
-                          coaches=dims.coaches, seed=dims.seed)
-        history.apply_weeks(table, loads, batches)
+    def loads(rows: DataFrame) -> RawTables:
+        return RawTables(fact=rows, players=dims.players, teams=dims.teams, coaches=dims.coaches, seed=dims.seed)
 
-    WeeklySteps(spark, source, work, checkpoint, weeks_step=weeks_step).run()
-    return table.read().select(*m.ENRICHED_COLUMNS)
+    steps = WeeklySteps(spark, source, work, checkpoint,
+                        lambda rows, batches: history.apply_weeks(table, loads(rows), batches), trigger_bytes)
+    steps.run()
+    rows, week = steps.newest()
+    return history.with_week(table, loads(rows), week).select(*m.ENRICHED_COLUMNS)
 
 
-def snapshot_stream(spark: SparkSession, source: str, work: str, checkpoint: str) -> DataFrame:
+def snapshot_stream(spark: SparkSession, source: str, work: str, checkpoint: str,
+                    trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Type-2 statistics history kept current from the stream, one step per week."""
-
-    def weeks_step(rows: DataFrame, batches: list[int]) -> None:
-        history.apply_snapshot_weeks(spark, rows, batches, f"{work}/history")
-
-    WeeklySteps(spark, source, work, checkpoint, weeks_step=weeks_step).run()
-    return history.read_history(spark, f"{work}/history")
+    stored = f"{work}/history"
+    steps = WeeklySteps(spark, source, work, checkpoint,
+                        lambda rows, batches: history.apply_snapshot_weeks(spark, rows, batches, stored), trigger_bytes)
+    steps.run()
+    return history.read_history_with_week(spark, *steps.newest(), stored)

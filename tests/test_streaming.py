@@ -9,7 +9,8 @@ import time
 from statmart import schemas
 from statmart.plans import history
 from statmart.streaming import weekly
-from statmart.streaming.arrival import ArrivalIngest
+from statmart.sources.store import VersionedTable
+from statmart.streaming.arrival import ArrivalIngest, publish_to_models
 from tests.fixtures import T1, T2, T3, fact_row
 
 FACT_HEADER = "player_id,team_id,w_pct,min,fg_pct,fg3_pct,ft_pct,reb,ast,stl,blk,tov,pts,plus_minus,loaded_at"
@@ -94,3 +95,39 @@ def test_weekly_streams_match_batch_results(spark, workdir):
     bulk = scd2_versions(m.weekly_facts(fact).select(*schemas.FACT_COLUMNS, "batch_id"),
                          history.FACT_KEYS, "batch_id", "loaded_at", schemas.FACT_MEASURES)
     assert {tuple(r) for r in snap.collect()} == {tuple(r) for r in bulk.select(*history.SNAPSHOT_COLUMNS).collect()}
+
+
+def test_rows_of_a_week_that_arrive_after_a_stop_count(spark, workdir):
+    """A week cut in two by a stop gives the same results as the whole week at once."""
+    loads, whole = os.path.join(workdir, "loads"), os.path.join(workdir, "whole")
+    halves = [FACTS[:3], FACTS[3:4], FACTS[4:]]  # the second week is cut
+    spark.createDataFrame(FACTS, schemas.RAW_PLAYER_STATS).write.parquet(whole)
+    for jobs in ("c", "s"):
+        run = {"c": weekly.check_counts, "s": weekly.snapshot_stream}[jobs]
+        source = f"{loads}-{jobs}"
+        for rows in halves:
+            spark.createDataFrame(rows, schemas.RAW_PLAYER_STATS).write.mode("append").parquet(source)
+            cut = run(spark, source, f"{workdir}/{jobs}", f"{workdir}/{jobs}-cp")
+        once = run(spark, whole, f"{workdir}/{jobs}1", f"{workdir}/{jobs}1-cp")
+        assert sorted(map(str, cut.collect())) == sorted(map(str, once.collect()))
+
+
+def test_a_complete_batch_reaches_the_models_with_all_four_tables(spark, workdir):
+    incoming, warehouse = os.path.join(workdir, "in"), os.path.join(workdir, "wh")
+    # Made-up lines of one batch.
+    lines = {"player_stats": "1,10,0.7,20,0.5,0.3,0.8,5,4,1,0,2,12,3,", "players": "1,Ada Stone,,25",
+             "teams": "10,AAA", "coaches": "10,100,Kim,Rao"}
+    for i, (kind, line) in enumerate(sorted(lines.items())):
+        folder = os.path.join(incoming, "landing", kind, "batch=0001")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as f:
+            f.write(f"header\n{line}\n")
+    seed = spark.createDataFrame([("AAA", "Alphas")], schemas.TEAM_NAMES)
+    job = ArrivalIngest(spark, os.path.join(incoming, "landing"), os.path.join(workdir, "out"), os.path.join(workdir, "cp"))
+    job.on_complete = publish_to_models(job, warehouse, seed)
+    job.run()
+    summary = VersionedTable(spark, f"{warehouse}/models/team_summary")
+    assert [(r.team_name, r.coach_name) for r in summary.read().collect()] == [("Alphas", "Kim Rao")]
+    version = summary.current()["version"]
+    job.on_complete(1)  # as after a stop between the models and the record of the release
+    assert VersionedTable(spark, f"{warehouse}/models/team_summary").current()["version"] == version
