@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def moment(at: dt.datetime) -> Column:
+    """A point in time as TIMESTAMP_NTZ, whatever time zone this machine is in."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def usable_exposure(exposure: Column | str) -> Column:
     """Exposure (minutes) as a double, NULL for NaN so that the > 0 guard drops it."""
     e = _col(exposure).cast("double")

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.columns import moment
+
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL (NaN is a value, not NULL)."""
@@ -81,7 +83,7 @@ def freshness(
     'error'; no stamped row at all is an error.
     """
     latest = F.max(F.col(column)).alias("latest")
-    age = F.lit(as_of).cast("timestamp_ntz") - F.col("latest")
+    age = moment(as_of) - F.col("latest")
     status = (
         F.when(F.col("latest").isNull(), "error")
         .when(age <= F.lit(warn_after), "pass")

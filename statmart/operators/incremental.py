@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statmart.functions.columns import null_safe_equal
+from statmart.functions.columns import moment, null_safe_equal
 
 
 def high_water_mark(df: DataFrame, column: str = "loaded_at", name: str = "mark") -> DataFrame:
@@ -194,5 +194,5 @@ def scd2_apply(
 
 def valid_at(history: DataFrame, at, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Versions valid at ``at``: valid_from <= at and (valid_to NULL or valid_to > at)."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = moment(at)
     return history.where((F.col(valid_from) <= t) & (F.col(valid_to).isNull() | (F.col(valid_to) > t)))

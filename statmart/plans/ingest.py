@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart import schemas
+from statmart.functions.columns import moment
 from statmart.operators.dedup import keep_first
 from statmart.plans import models as m
 from statmart.plans.calendar import DEFAULT_AS_OF
@@ -120,12 +121,13 @@ def fact_player_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def stamp(fact_rows: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The run's single load time as loaded_at, replacing any landed value."""
-    return fact_rows.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
+    return fact_rows.withColumn("loaded_at", moment(as_of))
 
 
 def extract_player_feed(stat_payloads: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
     """Raw fact, players and teams per batch from statistics payloads, plus rejections."""
     rows, rejected = feed_rows(stat_payloads)
+    rows = rows.persist()  # parsed once for all three tables
     return {
         "fact": stamp(feed_fact(rows), as_of),
         "players": feed_dim_players(rows),
@@ -401,7 +403,7 @@ def table_scan(spark: SparkSession, root: str, name: str = "raw_teams") -> DataF
 
 
 def materialize_view(spark: SparkSession, root: str, batch: int = 52,
-                     source_view: str = "raw_player_stats", view: str = "stg_player_stats") -> DataFrame:
+                     source_view: str = "stg_player_stats_source", view: str = "stg_player_stats") -> DataFrame:
     """Publish the staged fact of batch B as a view over the source's current contents.
 
     The view is SQL over the source's name, so it is recomputed on each read and

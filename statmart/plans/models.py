@@ -19,6 +19,7 @@ from statmart.functions.columns import (
     full_name,
     impact_score,
     is_blank,
+    moment,
     per_unit,
     rounded_ratio,
     rounded_sum,
@@ -71,7 +72,7 @@ _SCORE_DEC = T.DecimalType(30, SCORE_SCALE)
 
 
 def _stamp(as_of: dt.datetime) -> Column:
-    return F.lit(as_of).cast(T.TimestampNTZType())
+    return moment(as_of)
 
 
 # ---------------------------------------------------------------- weekly fact and dims
@@ -168,14 +169,32 @@ def join_players(fact_rows: DataFrame, players: DataFrame) -> DataFrame:
     return fact_rows.join(first_players(players).select("player_id", "player_name"), "player_id", "left")
 
 
+#: One team may hold a large share of all rows. Its players are spread over so many parts,
+#: and the team dimensions, which are small beside the fact, are repeated for each part.
+TEAM_PARTS = 16
+
+
+def _parted(fact_rows: DataFrame) -> DataFrame:
+    return fact_rows.withColumn("team_part", F.pmod(F.xxhash64("player_id"), F.lit(TEAM_PARTS)).cast("int"))
+
+
+def _join_by_team(parted: DataFrame, dimension: DataFrame) -> DataFrame:
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TEAM_PARTS - 1))).alias("team_part")
+    return parted.join(dimension.select("*", parts), ["team_id", "team_part"], "left")
+
+
 def join_teams(fact_rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Fact rows with team_abbreviation from the team dimension (many rows to one)."""
-    return fact_rows.join(first_teams(teams).select("team_id", "team_abbreviation"), "team_id", "left")
+    return _join_by_team(_parted(fact_rows), _abbreviations(teams)).drop("team_part")
+
+
+def _abbreviations(teams: DataFrame) -> DataFrame:
+    return first_teams(teams).select("team_id", "team_abbreviation")
 
 
 def join_coaches(fact_rows: DataFrame, coaches: DataFrame) -> DataFrame:
     """Fact rows with coach_id and coach_name, one row per head coach of the team."""
-    return fact_rows.join(staged_coaches(coaches), "team_id", "left")
+    return _join_by_team(_parted(fact_rows), staged_coaches(coaches)).drop("team_part")
 
 
 def enrich(fact_rows: DataFrame, players: DataFrame, teams: DataFrame, coaches: DataFrame,
@@ -186,7 +205,8 @@ def enrich(fact_rows: DataFrame, players: DataFrame, teams: DataFrame, coaches:
     as batch_id in front.
     """
     staged = stage_fact(fact_rows, keep)
-    joined = join_coaches(join_teams(join_players(staged, players), teams), coaches)
+    by_team = _join_by_team(_parted(join_players(staged, players)), _abbreviations(teams))
+    joined = _join_by_team(by_team, staged_coaches(coaches))
     return joined.select(*(keep or []), *ENRICHED_COLUMNS)
 
 

@@ -28,6 +28,28 @@ class RejectedBatch(RuntimeError):
     """Every payload of a batch was rejected; nothing was replaced."""
 
 
+class LateBatch(RuntimeError):
+    """A later week is already part of the history, which is kept in order."""
+
+
+class IncompleteLanding(RuntimeError):
+    """The landed files do not hold the rows that were written to them."""
+
+
+def reload_landed(spark: SparkSession, path: str, kind: str, batch: int, written: int) -> DataFrame:
+    """The rows of one kind's landed folder, in the layout of its raw table.
+
+    Any value that does not parse, and any row lost or gained on the way, fails the run.
+    """
+    rows = landed.read_csv(spark, path, schemas.LANDING_KINDS[kind]).select(
+        "*", F.col("_metadata.file_path").alias("file_path"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"))
+    found = rows.count()
+    if found != written:
+        raise IncompleteLanding(f"{path} holds {found} rows of {written}")
+    return ingest.as_raw_table(rows, kind, batch)
+
+
 def _model_tables(spark: SparkSession, work: str) -> dict[str, VersionedTable]:
     names = ["player_stats_enriched", "stats_per_min", "player_team", "team_summary"]
     return {n: VersionedTable(spark, f"{work}/models/{n}") for n in names}
@@ -103,6 +125,9 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     done = [v for v in runs.versions() if v["meta"] == run_meta]
     if done:
         return spark.read.parquet(done[-1]["path"])
+    latest = max((v["meta"]["batch"] for v in runs.versions()), default=batch)
+    if latest > batch:
+        raise LateBatch(f"week {batch} cannot be applied after week {latest}")
 
     # 1. Flatten the batch; stop before any write when every payload is rejected.
     stats = stats_all.where(F.col("batch_id") == batch)
@@ -122,23 +147,26 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
         "teams": feed["teams"].select(*schemas.TEAMS_FEED.fieldNames()),
         "coaches": staff["coaches"].select(*schemas.COACHES_FEED.fieldNames()),
     }
-    landing = f"{work}/landing"
+    reloaded = {}
     for kind, df in frames.items():
-        landed.write_csv(df, f"{landing}/{kind}/batch={batch:04d}", mode="overwrite")
-
-    # 3. Reload the raw tables from the landed files (a file with a bad line is refused).
-    lines = landed.read_landed_files(spark, landing).withColumn(
-        "file_path", F.regexp_extract("file_path", r"(landing/.*)$", 1))
-    loaded = ingest.load_raw_tables(spark, lines, batch, f"{work}/raw")
-    raw = {name: VersionedTable(spark, f"{work}/raw/{name}").read_or_empty(schemas.TABLES[name])
-           for name in schemas.KIND_TABLES.values()}
+        path = f"{work}/{landed.batch_folder(kind, batch)}"
+        df = df.persist()
+        landed.write_csv(df, path, mode="overwrite")
+        reloaded[kind] = reload_landed(spark, path, kind, batch, df.count())
+        df.unpersist()
+
+    # 3. Replace the raw tables, once every kind has landed whole.
+    raw = {}
+    for kind, rows in reloaded.items():
+        table = VersionedTable(spark, f"{work}/raw/{schemas.KIND_TABLES[kind]}")
+        table.write(rows, meta={"batch": batch, "kind": kind})
+        raw[schemas.KIND_TABLES[kind]] = table.read()
     warehouse = RawTables(
         fact=raw["raw_player_stats"], players=raw["raw_players"], teams=raw["raw_teams"],
         coaches=raw["raw_coaches"], seed=read_table(spark, root, "team_names"),
     )
     seed_table = VersionedTable(spark, f"{work}/raw/team_names")
-    if seed_table.current() is None:
-        seed_table.write(warehouse.seed)
+    seed_table.write(warehouse.seed)
     warehouse.seed = seed_table.read()
 
     # 4. Type-2 history of the fact, then the enriched history.

@@ -201,13 +201,13 @@ def team_ranking(spark: SparkSession, root: str, batch: int = WEEK) -> DataFrame
 
 
 def team_player_count_approx(spark: SparkSession, root: str, batch: int = WEEK,
-                             rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct players per team and coach name (HyperLogLog++).
+                             log_entries: int = 14) -> DataFrame:
+    """Approximate distinct players per team and coach name, from theta sketches.
 
-    With a relative standard deviation of 1% the estimate stays well inside 5%;
-    HyperLogLog++ counts small sets exactly, and repeated rows never change a sketch.
+    A sketch keeps up to 2 ** log_entries hashes, so smaller counts are exact and larger ones
+    within about 1%. Repeated rows never change a sketch.
     """
     t = _raw(spark, root)
     rows = m.with_team_name(_enriched(t, batch), t.seed)
     return rows.groupBy(*m.SUMMARY_KEYS).agg(
-        F.approx_count_distinct("player_id", rsd).cast("long").alias("total_players"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("player_id", log_entries)).cast("long").alias("total_players"))

@@ -13,7 +13,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from statmart.plans import history, quality, reports
+from statmart import schemas
+from statmart.plans import history, models as m, quality, reports
 
 
 def plan_text(df) -> str:
@@ -43,3 +44,16 @@ def test_team_summary_plan(spark, sf):
     assert "Partial" in text and "Final" in text and partial >= 0
     assert "SortMergeJoin" not in text
     assert text.count("raw_player_stats.parquet]") == 1
+
+
+def test_a_large_team_is_spread_over_partitions(spark):
+    """Both sides of the team join are shuffled by team and part, not by team alone."""
+    fact = spark.range(1000).selectExpr("id AS player_id", "10L AS team_id")
+    teams = spark.createDataFrame([(10, "AAA", 2)], schemas.RAW_TEAMS)
+    joined = m.join_teams(fact, teams)
+    assert joined.count() == 1000 and joined.where("team_abbreviation = 'AAA'").count() == 1000
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("hashpartitioning(team_id") - plan.count("team_part") <= 1

@@ -73,3 +73,24 @@ def test_weekly_refresh_reruns_and_refuses_rejected_batches(spark, workdir):
         refresh.weekly_refresh(spark, root, work, batch=2, as_of=as_of)
     assert VersionedTable(spark, os.path.join(work, "raw", "raw_player_stats")).current()["version"] == version
     assert summary.read().count() == 2
+
+
+def test_weekly_refresh_keeps_odd_rows_and_follows_the_lookup(spark, workdir):
+    root, work = os.path.join(workdir, "in"), os.path.join(workdir, "wh")
+    t = dt.datetime(2026, 1, 1)
+    # Made-up players: one without an id, one whose name has a line break.
+    rows = [[None, "No Id", None, 10, "AAA", 25.0, 0.75, 20.0, 0.5, 0.3, 0.8, 5, 4, 2, 1, 0, 12, 3],
+            [2, "Ben\nOrtiz", "", 10, "AAA", 31.0, 0.5, 10.0, 0.5, 0.3, 0.8, 2, 1, 3, 0, 1, 4, -1]]
+    stats = [(i, i, t, "league_player_stats", stats_payload(rows)) for i in (1, 2)]
+    rosters = [(10 + i, i, 10, t, roster_payload(10, [[10, "2026-27", 100, "Kim", "Rao", "Head Coach"]])) for i in (1, 2)]
+    spark.createDataFrame(stats, schemas.STAT_PAYLOADS).write.parquet(f"{root}/stat_payloads.parquet")
+    spark.createDataFrame(rosters, schemas.ROSTER_PAYLOADS).write.parquet(f"{root}/roster_payloads.parquet")
+    for batch, name in ((1, "Alphas"), (2, "Aces")):
+        spark.createDataFrame([("AAA", name)], schemas.TEAM_NAMES).write.mode("overwrite").parquet(f"{root}/team_names.parquet")
+        refresh.weekly_refresh(spark, root, work, batch=batch)
+        players = VersionedTable(spark, f"{work}/raw/raw_players").read().collect()
+        assert {(p.player_id, p.player_name) for p in players} == {(None, "No Id"), (2, "Ben\nOrtiz")}
+        assert VersionedTable(spark, f"{work}/raw/raw_player_stats").read().count() == 2
+        assert [r.team_name for r in VersionedTable(spark, f"{work}/raw/team_names").read().collect()] == [name]
+    with pytest.raises(refresh.LateBatch):
+        refresh.weekly_refresh(spark, root, work, batch=1, as_of=t)
