@@ -80,15 +80,10 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
 
     texts = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("key"))
     hashed = texts.select("key", word_hashes(F.col("text")).alias("words"))
-    runs = F.flatten(F.array(*[F.transform(
-        shingles(F.col("words"), w), lambda s, i, w=w: F.struct(F.lit(w).alias("width"), i.alias("at"), s.alias("shingle")))
-        for w in widths])) if len(widths) > 1 else None
-    if runs is None:
-        w = widths[0] if widths else width
-        found = hashed.select("key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"), w)).alias("at", "shingle"))
-        found = found.withColumn("width", F.lit(w))
-    else:
-        found = hashed.select("key", F.size("words").alias("size"), F.inline(runs))
+    found = hashed.select("key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"), width)).alias("at", "shingle"))
+    found = found.withColumn("width", F.lit(width))
+    for w in (w for w in widths if w < width):  # for items of fewer words
+        found = found.union(hashed.select("key", F.size("words"), F.posexplode(shingles(F.col("words"), w)), F.lit(w)))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("n")))
     windows = stored(found.join(seeds, ["width", "shingle"]).select(
         "key", start.alias("start"), "n", "width").distinct(), "windows")

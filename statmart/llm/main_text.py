@@ -59,7 +59,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, str, int]] = []
-        self._open = [Element("", "", False)]
+        self._open = [Element("", "page", False)]
         self._text: list[str] = []
         self._linked = self._links = 0
 
@@ -76,7 +76,7 @@ class Blocks(HTMLParser):
         if tag in BLOCKS and tag != "p":
             kind = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names.get("class", "").lower()).split()))])
             path = f"{path}/{kind}"
-        skipped = above.skipped or tag in ASIDE or (tag not in ("html", "body", "article", "main") and self._aside(tag, names, path))
+        skipped = above.skipped or tag in ASIDE or (tag not in ("html", "body", "article", "main") and self._aside(tag, names, above.path))
         self._links += tag == "a"
         self._open.append(Element(tag, path, skipped))
 
@@ -103,10 +103,11 @@ class Blocks(HTMLParser):
         self._end_block()
 
     @staticmethod
-    def _aside(tag: str, names: dict[str, str], path: str) -> bool:
+    def _aside(tag: str, names: dict[str, str], outside: str) -> bool:
+        """A header counts as the site's own right below the body, and as a text's elsewhere."""
         said = {w.lower() for v in names.values() for w in NAME.findall(v)}
-        inside = "/article" in path or "/main" in path
-        return bool(said & ASIDE_NAMES) or not inside and (tag == "header" or "header" in said)
+        top = outside.rpartition("/")[2].partition(".")[0] in ("page", "html", "body")
+        return bool(said & ASIDE_NAMES) or top and (tag == "header" or "header" in said)
 
     def _close_unclosed(self, tag: str) -> None:
         """Close what cannot contain the new block: a paragraph, or the previous item."""
