@@ -88,9 +88,10 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
     windows = stored(found.join(seeds, ["width", "shingle"]).select(
         "key", start.alias("start"), "n", "width").distinct(), "windows")
 
-    placed = texts.join(windows, "key").select(
-        "key", "doc_id", "start", "n", "width",
-        F.slice(word_hashes(F.col("text")), F.col("start") + 1, F.col("n")).alias("window"))
+    places = windows.groupBy("key").agg(F.collect_list(F.struct("start", "n", "width")).alias("places"))
+    whole = texts.join(places, "key").select("key", "doc_id", word_hashes(F.col("text")).alias("words"), "places")
+    placed = whole.select("key", "doc_id", "words", F.inline("places")).select(
+        "key", "doc_id", "start", "n", "width", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))
     prints = stored(placed.distinct().withColumn("print", fingerprint(F.col("window"))), "fingerprints")
     near = prints.select("*", F.inline(blocks(F.col("print")))).join(
         items.select("item_id", "item_shingles", "n", fingerprint(F.col("item")).alias("item_print")).select(
