@@ -8,9 +8,11 @@ DataFrame. Weeks default to the last loaded week and query times to its run time
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statmart.operators.ordering import numbered
 from statmart.plans import models as m
@@ -174,6 +176,33 @@ def team_week_over_week(spark: SparkSession, root: str,
      .withColumn("impact_change", F.round("impact_change", 2))
 
 
+def team_trend_alerts(spark: SparkSession, root: str, win_pct_limit: float = 20,
+                      impact_limit: float = 0.2) -> DataFrame:
+    """Teams whose win percentage or impact moved by more than a limit since the last week.
+
+    Each weekly summary line is compared with the same team and coach names (NULL equal to
+    NULL) in the previous loaded week; lines without a counterpart there raise no alert.
+    Changes are exact to two decimals, and one that equals its limit is not an alert.
+    """
+    from pyspark.sql import Window
+
+    weeks = read_table(spark, root, "raw_player_stats").where("batch_id is not null").select("batch_id").distinct()
+    before = weeks.select("batch_id", F.lag("batch_id").over(Window.orderBy("batch_id")).alias("last_week"))
+    own = Window.partitionBy("team_name", "coach_name").orderBy("batch_id")
+    names = {"win_pct": ("previous_win_pct", "win_pct_change"), "avg_player_impact": ("previous_impact", "impact_change")}
+    lines = team_summary_history(spark, root).select(
+        "batch_id", "team_name", "coach_name", F.lag("batch_id").over(own).alias("seen"),
+        *names, *[F.lag(c).over(own).alias(previous) for c, (previous, _) in names.items()])
+    cents = T.DecimalType(20, 2)
+    compared = lines.join(before, "batch_id").where("seen = last_week").select("*", *[
+        (F.col(c).cast(cents) - F.col(previous).cast(cents)).alias(change) for c, (previous, change) in names.items()])
+    moved = [F.abs(change) > F.lit(Decimal(str(limit))) for change, limit in (
+        ("win_pct_change", win_pct_limit), ("impact_change", impact_limit))]
+    return compared.where(F.coalesce(moved[0], F.lit(False)) | F.coalesce(moved[1], F.lit(False))).select(
+        "batch_id", "team_name", "coach_name", "win_pct", "previous_win_pct", F.col("win_pct_change").cast("double"),
+        "avg_player_impact", "previous_impact", F.col("impact_change").cast("double"))
+
+
 def _summary_unordered(spark: SparkSession, root: str, batch: int) -> DataFrame:
     t = _raw(spark, root)
     return m.team_summary(_enriched(t, batch), t.seed, DEFAULT_AS_OF, ordered=False)
