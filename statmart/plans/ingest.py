@@ -125,7 +125,10 @@ def stamp(fact_rows: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def extract_player_feed(stat_payloads: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Raw fact, players and teams per batch from statistics payloads, plus rejections."""
+    """Raw fact, players and teams per batch from statistics payloads, plus rejections.
+
+    The ``parsed`` rows behind them are cached; unpersist them when the tables are stored.
+    """
     rows, rejected = feed_rows(stat_payloads)
     rows = rows.persist()  # parsed once for all three tables
     return {
@@ -133,6 +136,7 @@ def extract_player_feed(stat_payloads: DataFrame, as_of: dt.datetime) -> dict[st
         "players": feed_dim_players(rows),
         "teams": feed_dim_teams(rows),
         "rejected": rejected,
+        "parsed": rows,
     }
 
 
@@ -167,6 +171,7 @@ def extract_player_feed_job(spark: SparkSession, root: str, out: str | None = No
     write_per_batch(parts["players"], f"{out}/players")
     write_per_batch(parts["teams"], f"{out}/teams")
     write_per_batch(parts["fact"], f"{out}/player_stats")
+    parts["parsed"].unpersist()
     stored = spark.read.parquet(f"{out}/player_stats")
     return stored.select("batch_id", "player_id", "team_id", *schemas.FACT_MEASURES, "loaded_at")
 
@@ -220,11 +225,14 @@ def quarantine_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Split landed lines into parsed good rows per kind and quarantined bad lines."""
     out = out or scratch_dir(spark, "landed_line_quarantine")
     lines = read_table(spark, root, "landed_csv_lines")
+    bad = []
     for kind, schema in schemas.LANDING_KINDS.items():
-        v = validated(lines, kind)
-        landed.typed(landed.with_reason(v, bad=False), schema, ["file_path", "line_no"]) \
+        validated(lines, kind).write.mode("overwrite").parquet(f"{out}/validated/{kind}")
+        v = spark.read.parquet(f"{out}/validated/{kind}")
+        landed.typed(v.where("reason is null"), schema, ["file_path", "line_no"]) \
             .write.mode("overwrite").parquet(f"{out}/good/{kind}")
-    landed_line_quarantine(spark, root).write.mode("overwrite").parquet(f"{out}/quarantine")
+        bad.append(v.where("reason is not null").select("file_path", "line_no", "line", "reason"))
+    reduce(DataFrame.unionByName, bad).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

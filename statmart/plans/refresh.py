@@ -182,4 +182,5 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
                            warehouse.coaches, warehouse.seed, as_of, batch)
     runs.write(report, meta=run_meta)
     fact.unpersist()
+    feed["parsed"].unpersist()
     return runs.read()

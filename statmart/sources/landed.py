@@ -106,7 +106,7 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv", strea
     """Rows ``file_path, line_no, line`` of text files under ``path`` (recursively).
 
     Each file is read whole and split on line breaks, which is what numbers its
-    lines; landing files are written in bounded parts, so a whole file fits a task.
+    lines, so each landing file must fit a task's memory.
     A trailing line break does not add an empty last line.
     """
     reader = spark.readStream if stream else spark.read

@@ -85,14 +85,11 @@ JOBS = {
 }
 
 SQL = reference_queries()
-SLOW = {"merge_replay", "fact_snapshot", "weekly_refresh"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in JOBS if n in SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
-    if name in SLOW and folder == "odd":
-        pytest.skip("covered on sf0.01")
     sf = os.path.join(data_root, folder) if os.path.isdir(os.path.join(data_root, folder)) \
         else os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
     df = JOBS[name](spark, sf)
