@@ -47,11 +47,14 @@ def prefix_examples(rows: DataFrame) -> DataFrame:
     ends = F.filter(F.transform("turns", lambda t, i: F.struct(
         (i + 1).alias("n"), (t["role"] == "assistant").alias("reply"), F.length(escaped(t["text"])).alias("chars"))),
         lambda e: e["reply"] | (e["n"] == F.size("turns")))
-    examples = whole.select("conv_id", F.size("turns").alias("n_turns"), marked.alias("marked"), F.posexplode(ends).alias("example", "end"))
+    examples = whole.select("conv_id", F.size("turns").alias("n_turns"), marked.alias("marked"),
+                            F.posexplode(ends).alias("example", "end"))
     text = F.array_join(F.slice("marked", 1, F.col("end.n")), "")
     loss = F.when(F.col("end.reply"), F.col("end.chars")).otherwise(0)
-    return examples.select("conv_id", "example", text.alias("text"), loss.alias("loss_chars"), (F.col("end.n") == F.col("n_turns")).alias("last")).select(
-        "conv_id", "example", "text", (F.length("text") - len(END) - F.col("loss_chars")).alias("loss_start"), "loss_chars", "last")
+    made = examples.select("conv_id", "example", text.alias("text"), loss.alias("loss_chars"),
+                           (F.col("end.n") == F.col("n_turns")).alias("last"))
+    start = F.length("text") - len(END) - F.col("loss_chars")
+    return made.select("conv_id", "example", "text", start.alias("loss_start"), "loss_chars", "last")
 
 
 def example_digests(rows: DataFrame) -> DataFrame:
@@ -63,7 +66,8 @@ def example_digests(rows: DataFrame) -> DataFrame:
     """
     loss = unescaped(F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_chars")))
     read = prefix_examples(rows).select(
-        "conv_id", "example", F.length("text").alias("chars"), loss.alias("loss"), F.when(F.col("last"), F.col("text")).alias("whole"))
+        "conv_id", "example", F.length("text").alias("chars"), loss.alias("loss"),
+        F.when(F.col("last"), F.col("text")).alias("whole"))
     found = read.groupBy("conv_id").agg(
         F.max("whole").alias("whole"), F.array_sort(F.collect_list(F.struct("example", "loss"))).alias("losses"),
         F.sum("chars").alias("formatted_chars"), F.count("*").alias("n_examples"))
@@ -72,5 +76,7 @@ def example_digests(rows: DataFrame) -> DataFrame:
     said = F.transform(turns, lambda t: F.concat(unescaped(t[0]), F.lit("\n"), unescaped(t[1]), F.lit("\n")))
     trained = F.array_join(F.col("losses.loss"), "")
     return found.select(
-        "conv_id", F.size(parts).cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars", "n_examples")
+        "conv_id", F.size(parts).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars", "n_examples")

@@ -80,8 +80,8 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
 
     texts = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("key"))
     hashed = texts.select("key", word_hashes(F.col("text")).alias("words"))
-    found = hashed.select("key", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"), width)).alias("at", "shingle"))
-    found = found.withColumn("width", F.lit(width))
+    found = hashed.select("key", F.size("words").alias("size"), F.posexplode(
+        shingles(F.col("words"), width)).alias("at", "shingle")).withColumn("width", F.lit(width))
     for w in (w for w in widths if w < width):  # for items of fewer words
         found = found.union(hashed.select("key", F.size("words"), F.posexplode(shingles(F.col("words"), w)), F.lit(w)))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("n")))
@@ -101,8 +101,9 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
     scored = near.withColumn("similarity", weighted_similarity(
         F.col("item_shingles"), shingles(F.col("window"), F.col("width"))))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n"))
-    return scored.where(F.col("similarity") >= similarity).groupBy("key", "doc_id", "item_id").agg(best.alias("best")).select(
-        "key", "doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"), F.col("best.n").alias("n_words"))
+    found = scored.where(F.col("similarity") >= similarity).groupBy("key", "doc_id", "item_id").agg(best.alias("best"))
+    return found.select("key", "doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"),
+                        F.col("best.n").alias("n_words"))
 
 
 def decontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

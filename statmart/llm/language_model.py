@@ -142,7 +142,8 @@ def log_probabilities(model: Model, before: np.ndarray, target: np.ndarray) -> n
 
 def count_words(training: DataFrame) -> tuple[DataFrame, Counts]:
     """Stored counts (hash, c) of all words of the training texts, and what every task needs."""
-    counts = stored(training.select(F.explode("words").alias("hash")).groupBy("hash").agg(F.count("*").alias("c")), "counts")
+    each = training.select(F.explode("words").alias("hash"))
+    counts = stored(each.groupBy("hash").agg(F.count("*").alias("c")), "counts")
     texts = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     tokens = total + texts
@@ -168,9 +169,11 @@ def trained_model(training: DataFrame, known: Counts) -> Model:
                     train(own, before, target, known.noise, past, rng)
                     n += len(target)
             if n:
-                yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([own.flat().astype(np.float64)])], names=["n", "p"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([float(n)]), pa.array([own.flat().astype(np.float64)])], names=["n", "p"])
 
-        learnt = training.where(F.pmod("fold", F.lit(ROUNDS)) == part).select("words").mapInArrow(learn, "n double, p array<double>")
+        texts = training.where(F.pmod("fold", F.lit(ROUNDS)) == part).select("words")
+        learnt = texts.mapInArrow(learn, "n double, p array<double>")
         mean = learnt.select("n", F.posexplode("p").alias("i", "p")).groupBy("i").agg(
             (F.sum(F.col("n") * F.col("p")) / F.sum("n")).alias("p")).toArrow().sort_by("i")
         if mean.num_rows:
@@ -220,11 +223,13 @@ def scored(docs: DataFrame) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *rare]), pa.int32()), pa.array(flat[~found]))],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    partly = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "words").mapInArrow(
+    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "words")
+    partly = stored(numbered.mapInArrow(
         score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
                "score double, rare array<long>"), "scores")
     rare = partly.select("row", F.explode("rare").alias("hash")).join(counts, "hash", "left")
-    added = rare.groupBy("row").agg(F.count("c").alias("more"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("log_count"))
+    added = rare.groupBy("row").agg(
+        F.count("c").alias("more"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("log_count"))
     log_count = F.coalesce("log_count", F.lit(0.0))
     return partly.drop("rare").join(added, "row", "left").select(
         "doc_id", "held_out", "n_tokens",

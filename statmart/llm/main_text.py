@@ -33,6 +33,9 @@ ASIDE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
 
+#: Elements that hold the main text, whatever their names say.
+FRAME = frozenset("html body article main".split())
+
 #: Words in a class, id or role that mark such parts where the tag does not.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment "
@@ -44,6 +47,9 @@ ASIDE_NAMES = frozenset(
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
+#: A URL's host, without user and port.
+HOST = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -76,7 +82,7 @@ class Blocks(HTMLParser):
         if tag in BLOCKS and tag != "p":
             kind = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names.get("class", "").lower()).split()))])
             path = f"{path}/{kind}"
-        skipped = above.skipped or tag in ASIDE or (tag not in ("html", "body", "article", "main") and self._aside(tag, names, above.path))
+        skipped = above.skipped or tag in ASIDE or tag not in FRAME and self._aside(tag, names, above.path)
         self._links += tag == "a"
         self._open.append(Element(tag, path, skipped))
 
@@ -167,9 +173,8 @@ def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             best = [best_container(page_blocks(html)) for html in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.float64())],
-                names=["host", "path", "score"])
+            paths, scores = pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.float64())
+            yield pa.RecordBatch.from_arrays([part.column(0), paths, scores], names=["host", "path", "score"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -181,9 +186,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages get a row each, and each of them votes.
     """
     keep = [c for c in pages.columns if c not in ("text", "n_chars")]
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST, 1)
     hosted = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), host.alias("host"))
-    cast = hosted.where("host <> ''").select("host", "row.html").mapInArrow(votes, "host string, path string, score double")
+    voters = hosted.where("host <> ''").select("host", "row.html")
+    cast = voters.mapInArrow(votes, "host string, path string, score double")
     counted = cast.where("path is not null").groupBy("host", "path").agg(
         F.count("*").alias("n"), F.sum("score").alias("score"))
     winners = stored(counted.groupBy("host").agg(F.max(F.struct("n", "score", "path"))["path"].alias("path")), "paths")
@@ -193,7 +199,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         both = zip(html.to_pylist(), path.to_pylist(), strict=True)
         return pa.array([text_within(page_blocks(h), p) for h, p in both], pa.string())
 
-    found = hosted.join(winners, "host", "left").select("row", extract.asNondeterministic()(F.col("row.html"), F.col("path")).alias("text"))
+    text = extract.asNondeterministic()(F.col("row.html"), F.col("path"))
+    found = hosted.join(winners, "host", "left").select("row", text.alias("text"))
     return found.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -132,15 +132,16 @@ def without_repeated_spans(docs: DataFrame, min_chars: int = 60, long_sentence:
                     .where("owner < last").select("hash", "owner"), "owners")
     elsewhere = spans.join(owners, "hash").where("doc_id > owner")
     covered = elsewhere.select("key", "start", "stop").union(spans.where("again").select("key", "start", "stop"))
-    cuts = stored(covered.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")), "cuts")
+    ranges = F.collect_list(F.struct("start", "stop"))
+    cuts = stored(covered.distinct().groupBy("key").agg(ranges.alias("cuts")), "cuts")
 
     @F.arrow_udf("string")
     def cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
         pairs = zip(text.to_pylist(), ranges.to_pylist(), strict=True)
         return pa.array([None if r is None else remainder(t, r) for t, r in pairs], pa.string())
 
-    left = keyed.join(cuts, "key", "left").select(
-        "row", "text", cut.asNondeterministic()(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts")).alias("rest"))
+    rest = cut.asNondeterministic()(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts"))
+    left = keyed.join(cuts, "key", "left").select("row", "text", rest.alias("rest"))
     text = F.coalesce("rest", "text")
     return left.select(
         *[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns],

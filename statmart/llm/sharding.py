@@ -59,7 +59,8 @@ def sharded(docs: DataFrame, key: Column, size: Column, max_bytes: int) -> DataF
         depth += ahead
         found = rows.withColumn("cell", prefix(F.col("address"), depth)).join(cells, "cell").drop("cell")
         last = depth == ADDRESS_BITS
-        done.append(found.withColumn("bits", F.coalesce("bits", F.lit(depth))) if last else found.where("bits is not null"))
+        done.append(found.where("bits is not null") if not last else found.withColumn(
+            "bits", F.coalesce("bits", F.lit(depth))))
         if last or not cells.where("bits is null").take(1):
             break
         rows = stored(found.where("bits is null").drop("bits"), "oversized")

@@ -34,7 +34,8 @@ PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 REPEATED = r"(?:^|\s)(\S{1,30})(?:\s+\1){4}(?:\s|$)"
 
 #: Abusive words: for people, and of contempt.
-NAMES = "idiot idiots moron morons loser losers scum clown clowns trash imbecile imbeciles dumbass jackass retard".split()
+NAMES = ("idiot idiots moron morons loser losers scum clown clowns trash imbecile imbeciles dumbass jackass "
+         "retard").split()
 CONTEMPT = "stupid pathetic worthless disgusting despicable braindead vile repulsive subhuman".split()
 
 
@@ -57,14 +58,17 @@ def share(pattern: str, text: Column) -> Column:
 
 def insistent_stems(said: Column) -> Column:
     """Distinct first letters that at least two words of a text share."""
-    stems = F.array_sort(F.transform(F.filter(said, lambda w: F.length(w) > STEM_LETTERS), lambda w: F.left(w, F.lit(STEM_LETTERS))))
-    return F.array_distinct(F.filter(F.arrays_zip(stems.alias("a"), F.slice(stems, 2, 1 << 30).alias("b")), lambda p: p["a"] == p["b"])["a"])
+    longer = F.filter(said, lambda w: F.length(w) > STEM_LETTERS)
+    stems = F.array_sort(F.transform(longer, lambda w: F.left(w, F.lit(STEM_LETTERS))))
+    neighbours = F.arrays_zip(stems.alias("a"), F.slice(stems, 2, 1 << 30).alias("b"))
+    return F.array_distinct(F.filter(neighbours, lambda p: p["a"] == p["b"])["a"])
 
 
 def learnt_stems(said: DataFrame, labels: DataFrame) -> list[str]:
     """Stems that mark abusive texts among those labelled by hand (doc_id, toxic)."""
     part = min(1.0, LABELLED_TEXTS / max(1, labels.count()))
-    chosen = labels.where("toxic is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    chosen = labels.where("toxic is not null").where(place < int(part * 1_000_000))
     stems = said.select("doc_id", F.explode("stems").alias("stem")).join(chosen.select("doc_id", "toxic"), "doc_id")
     counts = stems.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count("*").alias("n"))
     marked = counts.where((F.col("bad") >= STEM_TEXTS) & (F.col("bad") >= STEM_SHARE * F.col("n")))
@@ -73,7 +77,8 @@ def learnt_stems(said: DataFrame, labels: DataFrame) -> list[str]:
 
 def tasks(learnt: list[str]) -> tuple[Task, Task]:
     text, said = F.col("text"), F.col("words")  # words without punctuation
-    n, distinct = F.size(said), F.size(F.array_distinct(said))
+    n = F.size(said)
+    varied = F.size(F.array_distinct(said)) / F.greatest(F.lit(1), F.least(n, F.lit(400)))
     letters = share(r"\p{L}", text)
     capitals = share(r"\p{Lu}", text) / F.greatest(letters, F.lit(1e-6))
     symbols = share(r"#*$%&|<>{}\[\]=_~^", text)
@@ -82,7 +87,7 @@ def tasks(learnt: list[str]) -> tuple[Task, Task]:
         F.when(n < 10, True).when(n >= 30, False),
         F.when(symbols > 0.03, True).when(symbols < 0.002, False),
         F.when(capitals > 0.4, True).when(capitals < 0.15, False),
-        F.when((n >= 30) & (distinct < 0.25 * F.least(n, F.lit(400))), True).when(distinct >= 0.4 * F.least(n, F.lit(400)), False),
+        F.when((n >= 30) & (varied < 0.25), True).when(varied >= 0.4, False),
         text.rlike(REPEATED),
         F.when(letters < 0.65, True).when(letters > 0.75, False),
     ]
@@ -139,24 +144,28 @@ def judged(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     A NULL, empty or blank text has no words and is not kept. Repeated rows get a row each.
     """
     text = F.coalesce("text", F.lit(""))
-    said = docs.select("doc_id", text.alias("text"), words(F.translate(ascii_lower(text), PUNCTUATION, "")).alias("words"))
+    bare = words(F.translate(ascii_lower(text), PUNCTUATION, ""))
+    said = docs.select("doc_id", text.alias("text"), bare.alias("words"))
     said = said.withColumn("stems", insistent_stems(F.col("words")))
     hashed = F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int")))
     kinds = tasks(learnt_stems(said, labels) if labels is not None else [])
     votes = [F.array(*[F.coalesce(v.cast("int"), F.lit(-1)) for v in t.votes]).alias(t.name) for t in kinds]
     marks = F.transform(F.concat("junk", "abuse"), lambda v, i: v + 1 + 3 * i + WORD_BUCKETS)
     voted = said.select("doc_id", (F.size("words") > 0).alias("any"), hashed.alias("words"),
-                        row_key(F.col("doc_id"), F.col("text")).alias("key"), *votes).withColumn("buckets", F.concat("words", marks))
+                        row_key(F.col("doc_id"), F.col("text")).alias("key"), *votes)
+    voted = voted.withColumn("buckets", F.concat("words", marks))
     patterns = voted.groupBy(*[t.name for t in kinds]).agg(F.count("*").alias("n")).toArrow()  # at most 3 ** heuristics
     total = sum(patterns["n"].to_pylist())
     part = min(1.0, TRAINING_TEXTS / max(1, total))
-    sample = voted.where((F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53 < part) & (F.size("words") <= TRAINING_WORDS))
+    place = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
+    sample = voted.where((place < part) & (F.size("words") <= TRAINING_WORDS))
     sample = sample.select("buckets", "junk", "abuse").limit(TRAINING_TEXTS).toArrow()
     features = [np.array(b, dtype=np.int64) for b in sample["buckets"].to_pylist()]
     models = []
     for t in kinds:
         votes = np.array(patterns[t.name].to_pylist()).reshape(-1, len(t.votes))
-        p = dict(zip(map(tuple, votes), posteriors(votes, np.array(patterns["n"].to_pylist(), dtype=float)), strict=True))
+        counts = np.array(patterns["n"].to_pylist(), dtype=float)
+        p = dict(zip(map(tuple, votes), posteriors(votes, counts), strict=True))
         models.append(linear_model(features, np.array([p[tuple(v)] for v in sample[t.name].to_pylist()])))
 
     @F.arrow_udf("struct<junk: double, abuse: double>")
@@ -164,10 +173,12 @@ def judged(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
         ends, flat = buckets.offsets.to_numpy(), buckets.values.to_numpy()
         text = np.repeat(np.arange(len(buckets)), np.diff(ends))
         odds = [np.bincount(text, w[flat[ends[0]:ends[-1]]], len(buckets)) + bias for w, bias in models]
-        return pa.StructArray.from_arrays([pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30)))) for x in odds], ["junk", "abuse"])
+        p = [pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30)))) for x in odds]
+        return pa.StructArray.from_arrays(p, ["junk", "abuse"])
 
     found = voted.select("doc_id", "any", probabilities("buckets").alias("p"))
-    return found.select("doc_id", "p.junk", "p.abuse", (F.col("any") & (F.col("p.junk") < 0.5) & (F.col("p.abuse") < 0.5)).alias("kept"))
+    kept = F.col("any") & (F.col("p.junk") < 0.5) & (F.col("p.abuse") < 0.5)
+    return found.select("doc_id", "p.junk", "p.abuse", kept.alias("kept"))
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
