@@ -86,6 +86,19 @@ def load_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 # ------------------------------------------------------------------ whole weeks in order
 
+def weeks_key(batches: list[int]) -> str:
+    return f"weeks={batches[0]:04d}-{batches[-1]:04d}"
+
+
+def committed_weeks(log: CommitLog) -> set[int]:
+    """The weeks that the keys of ``weeks_key`` in a log cover."""
+    done = set()
+    for key in log.committed():
+        first, last = key.removeprefix("weeks=").split("-")
+        done.update(range(int(first), int(last) + 1))
+    return done
+
+
 class WeeklySteps:
     """Apply every complete week of a stream once, in batch order.
 
@@ -107,13 +120,6 @@ class WeeklySteps:
         self.applied = CommitLog(spark, f"{work}/applied")
         self._weeks: set[int] | None = None
 
-    def _applied_weeks(self) -> set[int]:
-        done = set()
-        for key in self.applied.committed():
-            first, last = key.removeprefix("weeks=").split("-")
-            done.update(range(int(first), int(last) + 1))
-        return done
-
     def _known_weeks(self) -> set[int]:
         """Weeks staged so far (listed once after a restart, then kept current)."""
         if self._weeks is None:
@@ -126,13 +132,13 @@ class WeeklySteps:
         if not self._known_weeks():
             return
         last = max(self._weeks)
-        done = self._applied_weeks()
+        done = committed_weeks(self.applied)
         ready = sorted(b for b in self._weeks if b not in done and b < last)
         if not ready:
             return
         staged = self.staged.read(schemas.RAW_PLAYER_STATS)
         self.weeks_step(staged.where(F.col("batch_id").isin(ready)), ready)
-        self.applied.write(f"weeks={ready[0]:04d}-{ready[-1]:04d}", None)
+        self.applied.write(weeks_key(ready), None)
 
     def _process(self, df: DataFrame, epoch_id: int) -> None:
         df = df.persist()
@@ -192,8 +198,9 @@ def check_counts(spark: SparkSession, source: str, work: str, checkpoint: str,
     report = CommitLog(spark, f"{work}/report")
 
     def weeks_step(rows: DataFrame, batches: list[int]) -> None:
-        for batch in batches:
-            report.write(f"week={batch:04d}", weeks_check_counts(rows.where(F.col("batch_id") == batch)))
+        done = committed_weeks(report)  # by a step that stopped before its weeks counted as applied
+        if todo := [b for b in batches if b not in done]:
+            report.write(weeks_key(todo), weeks_check_counts(rows.where(F.col("batch_id").isin(todo))))
 
     steps = WeeklySteps(spark, source, work, checkpoint, weeks_step, trigger_bytes)
     steps.run()
