@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.common import ascii_lower, row_key, table, words
+from statmart.llm.common import row_key, table, words
 
 #: Texts that train a model at most, and distinct words of each; longer texts are scored only.
 TRAINING_TEXTS, TRAINING_WORDS = 10_000, 4_000
@@ -28,7 +28,7 @@ PASSES, RATE, DECAY = 12, 0.5, 1e-5
 #: Words in fewer training texts say nothing that holds for other texts.
 MIN_TEXTS = 10
 
-PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 
 #: One word five times in a row.
 REPEATED = r"(?:^|\s)(\S{1,30})(?:\s+\1){4}(?:\s|$)"
@@ -144,8 +144,9 @@ def judged(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     A NULL, empty or blank text has no words and is not kept. Repeated rows get a row each.
     """
     text = F.coalesce("text", F.lit(""))
-    bare = words(F.translate(ascii_lower(text), PUNCTUATION, ""))
-    said = docs.select("doc_id", text.alias("text"), bare.alias("words"))
+    # Exploding a list of one keeps the optimiser from splitting the text again for each use.
+    bare = words(F.regexp_replace(F.lower(text), PUNCTUATION, ""))
+    said = docs.select("doc_id", text.alias("text"), F.explode(F.array(bare)).alias("words"))
     said = said.withColumn("stems", insistent_stems(F.col("words")))
     hashed = F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int")))
     kinds = tasks(learnt_stems(said, labels) if labels is not None else [])
