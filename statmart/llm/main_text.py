@@ -86,6 +86,9 @@ class Blocks(HTMLParser):
         self._links += tag == "a"
         self._open.append(Element(tag, path, skipped))
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers are not needed, and counting them takes time
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside of VOID, a slash does not close an element
 
@@ -125,7 +128,8 @@ class Blocks(HTMLParser):
                 return
 
     def _drop(self, i: int) -> None:
-        self._links -= sum(e.tag == "a" for e in self._open[i:])
+        if self._links:
+            self._links -= sum(e.tag == "a" for e in self._open[i:])
         del self._open[i:]
 
     def _end_block(self) -> None:
