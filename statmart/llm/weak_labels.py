@@ -59,7 +59,7 @@ def share(pattern: str, text: Column) -> Column:
 def insistent_stems(said: Column) -> Column:
     """Distinct first letters that at least two words of a text share."""
     longer = F.filter(said, lambda w: F.length(w) > STEM_LETTERS)
-    stems = F.array_sort(F.transform(longer, lambda w: F.left(w, F.lit(STEM_LETTERS))))
+    stems = F.sort_array(F.transform(longer, lambda w: F.left(w, F.lit(STEM_LETTERS))))
     neighbours = F.arrays_zip(stems.alias("a"), F.slice(stems, 2, 1 << 30).alias("b"))
     return F.array_distinct(F.filter(neighbours, lambda p: p["a"] == p["b"])["a"])
 
