@@ -21,11 +21,15 @@ from statmart.llm.components import connected_components
 
 PERMUTATIONS, BANDS, SAMPLES_PER_BAND = 64, 25, 5
 
-#: Up to so many different sets in a band's group are all compared with each other. Larger
-#: groups are compared with their most central sets, so the work grows with their size only.
+#: Up to so many different sets in a band's group are all compared with each other at once.
+#: Larger groups are first compared with their most central sets, which links most of them.
+#: Then those still apart are compared with all the others.
 SMALL_GROUP = 16
 OTHER_HUBS = 4
 
+#: Shingles that a task holds of either side while it compares the sets of a large group.
+TILE = 4_000_000
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,12 +98,13 @@ def sketches(docs: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray]
         sketcher(width, of, name), f"doc_id long, key long, set_id long, n_shingles long, {name} array<long>")
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different sets, a < b, that may be similar, from (set_id, bands).
+def candidate_pairs(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of different sets, a < b, that may be similar, from (set_id, bands), and
+    the large groups (hub, set_id) whose other pairs are still to be compared.
 
     In a large group each set is paired with the most central one, whose bands are shared by
     most sets, and with a few others. In a family of edited copies the central set is closest
-    to the original, which the rest link to if they link to any.
+    to the original, which most of the rest link to. Groups with the same central set are one.
     """
     keys = bands.select("set_id", F.explode("bands").alias("key"))
     groups = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -112,9 +117,66 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     central = F.max(F.struct("weight", "set_id"))["set_id"]
     others = [F.max(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id"))["set_id"] for i in range(OTHER_HUBS)]
     hubs = large.join(weight, "set_id").groupBy("key").agg(F.array(central, *others).alias("hubs"))
-    far = large.join(hubs, "key").select("set_id", F.explode(F.array_distinct("hubs")).alias("hub"))
-    return near.union(far.where("set_id <> hub").select(
-        F.least("set_id", "hub"), F.greatest("set_id", "hub"))).distinct()
+    placed = stored(large.join(hubs, "key").select("set_id", "hubs").distinct(), "large-groups")
+    far = placed.select("set_id", F.explode(F.array_distinct("hubs")).alias("hub"))
+    pairs = near.union(far.where("set_id <> hub").select(F.least("set_id", "hub"), F.greatest("set_id", "hub")))
+    return pairs.distinct(), placed.select(F.col("hubs")[0].alias("hub"), "set_id").distinct()
+
+
+def link_finder(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For two tables of (set_id, component, shingles): links between sets of different
+    components, at least one from each right set to each left component it is similar to."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        a, b = [], []
+        ids, parts = right["set_id"].to_numpy(), right["component"].to_numpy()
+        others = [s.values.to_numpy() for s in right["shingles"]]
+        for at in range(0, left.num_rows, 256):
+            some = left.slice(at, 256)
+            sets = [s.values.to_numpy() for s in some["shingles"]]
+            sizes, component, names = np.array([len(s) for s in sets]), some["component"].to_numpy(), some["set_id"].to_numpy()
+            known, row = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros((len(known), len(sets)), dtype=np.uint8)
+            held[row, np.repeat(np.arange(len(sets)), sizes)] = 1
+            for name, part, other in zip(ids, parts, others, strict=True):
+                place = np.minimum(np.searchsorted(known, other), len(known) - 1)
+                shared = held[place[known[place] == other]].sum(axis=0, dtype=np.int64)
+                near = np.flatnonzero((100 * shared >= percent * (sizes + len(other) - shared)) & (component != part))
+                if len(near):
+                    first = near[np.unique(component[near], return_index=True)[1]]
+                    a.extend(names[first])
+                    b.extend([name] * len(first))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def missing_links(groups: DataFrame, named: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components ``named`` (set_id, component) within large groups.
+
+    Two sets of different components are not both in the group's largest one, so only the
+    sets outside of it are compared with all. Both sides are cut into tiles, so that a group
+    of any size is spread over tasks.
+    """
+    members = groups.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    each = members.groupBy("hub", "component").agg(F.count("*").alias("n"))
+    main = each.groupBy("hub").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    members = members.join(main.where("parts > 1"), "hub").join(sets, "set_id")
+    members = stored(members.withColumn("apart", F.col("component") != F.col("main")).drop("main", "parts"), "members")
+    size = F.size("shingles").cast("long")
+    tiles = members.groupBy("hub").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), size)) / TILE).cast("int").alias("n_left"),
+        F.ceil(F.sum(size) / TILE).cast("int").alias("n_right"))
+    tiled = members.join(tiles, "hub")
+    columns = ("hub", "left", "right", "set_id", "component", "shingles")
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("set_id"), F.col(f"n_{own}")).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))).select(
+            *[F.col(c).alias(c) for c in columns]).groupBy("hub", "left", "right")
+
+    return side(tiled.where("apart"), "left", "right").cogroup(side(tiled, "right", "left")).applyInArrow(
+        link_finder(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -134,12 +196,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     distinct = stored(distinct, "distinct-sets")
     size = distinct.select("set_id", "n")
-    pairs = candidate_pairs(distinct)
+    pairs, groups = candidate_pairs(distinct)
     for side in ("a", "b"):
         pairs = pairs.join(size.withColumnsRenamed({"set_id": side, "n": f"n_{side}"}), side)
     pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
-    links = confirmed(docs, distinct, pairs, width, percent)
-    named = connected_components(links).withColumnRenamed("node", "set_id")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(groups.select("set_id")).distinct()
+    sets = full_sets(docs, distinct, needed, width)
+    named = connected_components(confirmed(pairs, sets, percent)).withColumnRenamed("node", "set_id")
+    more = stored(missing_links(groups, named, sets, percent), "missing-links")
+    if not more.isEmpty():
+        links = named.select(F.col("set_id").alias("a"), F.col("component").alias("b")).union(more)
+        named = connected_components(links).withColumnRenamed("node", "set_id")
     grouped = distinct.select("set_id", "doc_id").join(named, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -150,14 +217,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def confirmed(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough. Sets are built anew, from one document
-    of each candidate, so that no table of all documents' shingles is ever stored."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def full_sets(docs: DataFrame, distinct: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) of the ``needed`` sets. They are built anew, from one document of
+    each, so that no table of all documents' shingles is ever stored."""
     chosen = distinct.join(needed, "set_id").select("doc_id").distinct()
     texts = docs.where("doc_id is not null").join(chosen, "doc_id").union(docs.where("doc_id is null"))
     sets = sketches(texts, width, lambda s: s.view(np.int64), "shingles").join(needed, "set_id")
-    sets = stored(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "sets")
+    return stored(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     both = pairs
     for side in ("a", "b"):
         both = both.join(sets.withColumnsRenamed({"set_id": side, "shingles": f"set_{side}"}), side)

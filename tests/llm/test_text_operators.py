@@ -100,6 +100,23 @@ def test_very_long_runs_are_encoded():
 
 # ------------------------------------------------------------------ near-duplicates
 
+def linked(texts):
+    """The smallest id that links lead to from each text, by comparing all pairs."""
+    def shingles(text):
+        w = text.lower().split()
+        return frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
+
+    sets, leader = {i: shingles(t) for i, t in texts}, {i: i for i, _ in texts}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    before = None
+    while leader != before:
+        before = dict(leader)
+        for a, b in links:
+            leader[a] = leader[b] = min(leader[a], leader[b])
+    return leader
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng, texts = random.Random(5), []
     for family in range(12):
@@ -111,21 +128,27 @@ def test_near_duplicates_match_brute_force(spark):
             texts.append((family * 10 + copy, " ".join(own)))
     texts += [(500, texts[0][1].upper()), (501, "two words"), (502, "two  words"), (503, "two")]
 
-    def shingles(text):
-        w = text.lower().split()
-        return frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
-
-    sets, leader = {i: shingles(t) for i, t in texts}, {i: i for i, _ in texts}
-    for _ in range(6):
-        for a, b in itertools.combinations(sets, 2):
-            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                leader[a] = leader[b] = min(leader[a], leader[b])
     found = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
-    assert {r.doc_id: r.component_id for r in found if r.doc_id is not None and r.doc_id < 900} == leader
+    assert {r.doc_id: r.component_id for r in found if r.doc_id is not None and r.doc_id < 900} == linked(texts)
     assert {r.doc_id: (r.n_shingles, r.kept) for r in found if (r.doc_id or 0) > 900} == dict.fromkeys((901, 902, 903), (0, True))
     assert near_duplicates.near_duplicate_groups(table(spark, []).limit(0)).count() == 0
 
 
+def test_large_families_lose_no_link(spark):
+    # Copies of one text with more and more changes: the last ones are close only to each other.
+    rng, texts, original = random.Random(8), [], prose(70, 400).split()
+    for copy in range(300):
+        own = list(original)
+        for at in rng.sample(range(400), rng.randint(2, 16)):
+            own[at] = f"new{rng.randrange(10**6)}"
+        texts.append((copy, " ".join(own)))
+        if copy % 10 == 0:
+            own[rng.randrange(400)] = "again"
+            texts.append((300 + copy, " ".join(own)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == linked(texts)
+
+
 # ------------------------------------------------------------------ repeated spans
 
 def test_shared_passages_stay_in_the_first_document_only(spark):
