@@ -2,7 +2,8 @@
 
 Each page scores its containers and votes for the best one. Votes are counted by host on
 generalised paths of tags and classes, and the winning path is then read from every page of
-the host, so that a page with little text or a long advert follows its siblings.
+the host, so that a page with little text or a long advert follows its siblings. Titles, lead
+paragraphs and sections beside that container are read from the article around it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ ASIDE = frozenset(
 #: Elements that hold the main text, whatever their names say.
 FRAME = frozenset("html body article main".split())
 
+#: Words in a class that mark the container of a whole article where the tag does not.
+POST_NAMES = frozenset("article entry hentry post story".split())
+
 #: Words in a class, id or role that mark such parts where the tag does not.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment "
@@ -163,11 +167,24 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str | None, floa
     return best, scores.get(best, 0.0)
 
 
+def whole_article(path: str) -> str:
+    """The outermost article, main or post container that holds the path, or the path itself."""
+    steps = path.split("/")
+    for i, step in enumerate(steps):
+        tag, _, names = step.partition(".")
+        if tag in ("article", "main") or tag not in FRAME and not POST_NAMES.isdisjoint(NAME.findall(names)):
+            return "/".join(steps[:i + 1])
+    return path
+
+
 def text_within(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks inside the container, or inside the page's own best one if it has none."""
+    """The blocks inside the container, or inside the page's own best one if it has none, with
+    those of the article around it that are not mostly links."""
     for wanted in (path, best_container(blocks)[0]):
-        if wanted and (found := [t for p, t, _ in blocks if p == wanted or p.startswith(f"{wanted}/")]):
-            return "\n".join(found)
+        if wanted and any(f"{p}/".startswith(f"{wanted}/") for p, _, _ in blocks):
+            around = f"{whole_article(wanted)}/"
+            return "\n".join(t for p, t, linked in blocks if f"{p}/".startswith(f"{wanted}/")
+                             or f"{p}/".startswith(around) and 2 * linked <= len(t))
     return ""
 
 

@@ -302,3 +302,17 @@ def test_main_text_of_made_up_pages(spark):
     found = {r.page_id: r.text for r in main_text.main_text(df).collect()}
     assert found == {**dict.fromkeys(range(5), want), 10: "", 11: want, 12: "Plain", 13: ""}
     assert main_text.main_text(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div class='blog-post'"])
+def test_titles_and_sections_beside_the_longest_container_stay(tag):
+    # A made-up page: the body is nested, and two sections stand beside it.
+    lines = ["Title", "A lead.", "The longest part of the text. " * 9, "First section.", "Second section."]
+    title, lead, body, first, second = (line.strip() for line in lines)
+    page = (f"<body><p>Outside</p><{tag}><h1>{title}</h1><p>{lead}</p><div class='body'><p>{body}</p></div>"
+            f"<section><p>{first}</p></section><div><a href='/'>More pages</a></div><div class='share'>Share</div>"
+            f"<section><p>{second}</p></section></{tag.split()[0]}></body>")
+    blocks = main_text.page_blocks(page)
+    path, _ = main_text.best_container(blocks)
+    assert path.endswith("div.body")
+    assert main_text.text_within(blocks, path).split("\n") == [title, lead, body, first, second]
