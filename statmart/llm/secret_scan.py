@@ -148,12 +148,19 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def digests(scanned: DataFrame) -> DataFrame:
+    """(doc_id, a count for each kind, base_sha256, spans): the spans of each row with
+    ``secrets``, and a digest of those with known spellings."""
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"] == kind)
+
+    known = F.filter("secrets", lambda s: s["kind"] != NOVEL)
+    return scanned.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in [*KNOWN, NOVEL]],
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def document_secrets(spark: SparkSession, root: str, n_words: int = 8192) -> DataFrame:
-    """Secrets in the ``documents`` table: how many of each known kind, a digest of these, and
-    all spans."""
+    """Secrets in the ``documents`` table."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    scanned = with_secrets(docs, frequent_words(docs, n_words))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in [*KNOWN, NOVEL]]
-    known = F.filter("secrets", lambda s: s["kind"] != NOVEL)
-    return scanned.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return digests(with_secrets(docs, frequent_words(docs, n_words)))

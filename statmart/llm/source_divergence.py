@@ -21,7 +21,7 @@ from statmart.llm.common import stored, table
 from statmart.llm.terms import term_counts
 
 #: List entries of the term index that one task holds.
-BLOCK_ENTRIES = 1 << 20
+BLOCK_ENTRIES = 1 << 17
 
 RESULT = "lang string, source string, part string, item string, value long"
 

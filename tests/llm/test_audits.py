@@ -136,11 +136,13 @@ def test_known_spellings_are_found_as_defined(spark):
     texts = {i: "".join(rng.choices(parts, k=rng.randint(1, 25))) for i in range(1500)}
     texts |= {5000: "", 5001: 'token: api_key: "abcdefghijklmnop"', 5002: "secret " * 20_000}
     df = spark.createDataFrame([*texts.items(), (9000, None)], "doc_id long, text string").selectExpr("*", "1 as secrets")
-    found = secret_scan.with_secrets(df, [])
+    found = secret_scan.with_secrets(df, secret_scan.frequent_words(df, 100))
     assert sorted(found.columns) == ["doc_id", "secrets", "text"]
-    for r in found.collect():
-        known = ",".join(f"{s.kind}:{s.start}:{s.stop}" for s in r.secrets if s.kind != "novel")
-        assert known == plain_spans(texts.get(r.doc_id, ""))
+    for r in secret_scan.digests(found).collect():
+        known = plain_spans(texts.get(r.doc_id, ""))
+        assert r.base_sha256 == hashlib.sha256(known.encode()).hexdigest()
+        assert ",".join(s for s in r.spans.split(",") if "novel" not in s) == known
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(known.count(k) for k in ("assign", "access", "hex"))
     assert secret_scan.with_secrets(df.limit(0), []).count() == 0
 
 
