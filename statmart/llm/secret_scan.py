@@ -65,9 +65,14 @@ CODE_WORDS = (
 SPANS = "array<struct<kind: string, start: int, stop: int, new_bytes: int>>"
 
 
-def frequent_words(docs: DataFrame, n_words: int) -> list[str]:
-    """The ``n_words`` words of four letters and more that stand in the most texts."""
-    words = term_counts(docs, []).where("length(term) between 4 and 20")
+def frequent_words(docs: DataFrame, n_words: int, rarest: int = 2_000) -> list[str]:
+    """The ``n_words`` words of four letters and more that stand in the most texts.
+
+    Words in fewer than one of ``rarest`` texts are left out before sorting, so that few reach
+    the driver however large the table is.
+    """
+    n = docs.count()
+    words = term_counts(docs, []).where("length(term) between 4 and 20").where(F.col("texts") * rarest >= n)
     return [r["term"] for r in words.orderBy(F.desc("texts"), "term").limit(n_words).collect()]
 
 
