@@ -23,6 +23,10 @@ ID_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL3_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,3})?|[.][0-9]{1,3})$"
 
 
+#: A real number, or NaN. Casts alone would also take spellings such as '12d' and '0x1p3'.
+REAL_PATTERN = r"^\s*(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])\s*$"
+
+
 def csv_fields(line: Column | str) -> Column:
     """array<string> of the raw (still quoted) fields of a CSV line."""
     c = F.col(line) if isinstance(line, str) else line
@@ -56,6 +60,8 @@ def parse_typed(text: Column, dtype: T.DataType) -> Column:
         return F.when(whole, as_dec.try_cast(T.LongType()))
     if isinstance(dtype, T.StringType):
         return text
+    if isinstance(dtype, T.DoubleType):
+        return F.when(text.rlike(REAL_PATTERN), text.try_cast(dtype))
     return text.try_cast(dtype)
 
 
@@ -84,7 +90,7 @@ def valid_landed_value(text: Column, code: Column | str) -> Column:
         dtype = T.DecimalType(precision, 3)
         checks = checks.when(
             c == type_code(dtype), text.rlike(DECIMAL3_PATTERN) & text.try_cast(dtype).isNotNull())
-    checks = checks.when(c == "double", text.try_cast(T.DoubleType()).isNotNull())
+    checks = checks.when(c == "double", text.rlike(REAL_PATTERN) & text.try_cast(T.DoubleType()).isNotNull())
     checks = checks.when(c == "timestamp_ntz", text.try_cast(T.TimestampNTZType()).isNotNull())
     return checks.otherwise(F.lit(False))
 

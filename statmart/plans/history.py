@@ -164,9 +164,14 @@ def merge_replay_closed_form(t: RawTables, through: int = LAST_LOADED_WEEK) -> D
 # ------------------------------------------------------------------ type-2 history
 
 SNAPSHOT_COLUMNS = [*schemas.FACT_COLUMNS, "valid_from", "valid_to"]
+
+#: A week's rows as they enter the history. Stored versions keep the week that opened them, so
+#: that a later correction of any week finds the state before it.
+WEEK_COLUMNS = [*schemas.FACT_COLUMNS, "batch_id"]
+STORED_COLUMNS = [*WEEK_COLUMNS, "valid_from", "valid_to"]
 _WEEK_SCHEMA = T.StructType(
     schemas.FACT_FEED.fields
-    + [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
+    + [T.StructField("batch_id", T.LongType()), T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
        T.StructField("state", T.StringType())])
 
 
@@ -214,13 +219,13 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
         return
     closed, still_open = _after_week(spark, cur, fact, batch)
     both = closed.withColumn("state", F.lit("closed")).unionByName(
-        still_open.select(*SNAPSHOT_COLUMNS).withColumn("state", F.lit("open")))
+        still_open.select(*STORED_COLUMNS).withColumn("state", F.lit("open")))
     table.write(both, meta={"week": batch}, partition_by=["state"])
 
 
 def _after_week(spark: SparkSession, cur: dict | None, fact: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
     """Versions that week ``batch`` closes, and the open ones after it."""
-    week = m.week_fact(fact, batch).select(*schemas.FACT_COLUMNS)
+    week = m.week_fact(fact, batch).select(*WEEK_COLUMNS)
     if cur is None:
         current = week.limit(0).select(
             *week.columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
@@ -234,9 +239,8 @@ def read_history_with_week(spark: SparkSession, fact: DataFrame, batch: int, wor
     """The stored history as it would be after week ``batch``; nothing is stored."""
     markers = VersionedTable(spark, f"{work}/weeks").versions()
     closed, still_open = _after_week(spark, markers[-1] if markers else None, fact, batch)
-    parts = [_week_state(spark, mk["path"], "closed") for mk in markers]
-    parts += [closed.select(*SNAPSHOT_COLUMNS), still_open.select(*SNAPSHOT_COLUMNS)]
-    return reduce(DataFrame.unionByName, parts)
+    parts = [_week_state(spark, mk["path"], "closed") for mk in _since_rewrite(markers)]
+    return reduce(DataFrame.unionByName, [*parts, closed, still_open]).select(*SNAPSHOT_COLUMNS)
 
 
 def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:
@@ -261,11 +265,22 @@ def fact_snapshot(spark: SparkSession, root: str, work: str | None = None,
 def _week_state(spark: SparkSession, path: str, state: str) -> DataFrame:
     """The closed or open versions stored by one week (empty when it stored none)."""
     stored = spark.read.schema(_WEEK_SCHEMA).parquet(path)
-    return stored.where(F.col("state") == state).select(*SNAPSHOT_COLUMNS)
+    return stored.where(F.col("state") == state).select(*STORED_COLUMNS)
+
+
+def _since_rewrite(markers: list[dict]) -> list[dict]:
+    """The markers from the last one that holds the whole history onward."""
+    whole = [i for i, mk in enumerate(markers) if mk["meta"].get("whole")]
+    return markers[whole[-1]:] if whole else markers
 
 
 def read_history(spark: SparkSession, work: str) -> DataFrame:
-    """All versions of a stored type-2 history: committed closings plus the open set.
+    """All versions of a stored type-2 history: committed closings plus the open set."""
+    return stored_versions(spark, work).select(*SNAPSHOT_COLUMNS)
+
+
+def stored_versions(spark: SparkSession, work: str) -> DataFrame:
+    """All versions, each with the week that opened it.
 
     One read per committed week (bounded by the number of weeks): folders of several
     weeks each hold their own state folders and are not one partitioned table.
@@ -273,6 +288,19 @@ def read_history(spark: SparkSession, work: str) -> DataFrame:
     markers = VersionedTable(spark, f"{work}/weeks").versions()
     if not markers:
         raise ValueError("no week has been applied")
-    parts = [_week_state(spark, mk["path"], "closed") for mk in markers]
+    parts = [_week_state(spark, mk["path"], "closed") for mk in _since_rewrite(markers)]
     parts.append(_week_state(spark, markers[-1]["path"], "open"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def versions_of(weekly: DataFrame) -> DataFrame:
+    """Versions, with the week that opened each, of weekly rows (one per key and week)."""
+    ordered = weekly.select(*WEEK_COLUMNS, F.col("batch_id").alias("week"))
+    return scd2_versions(ordered, FACT_KEYS, "week", "loaded_at", schemas.FACT_MEASURES).select(*STORED_COLUMNS)
+
+
+def store_whole_history(spark: SparkSession, versions: DataFrame, work: str, week: int) -> None:
+    """Replace the history stored under ``work`` by ``versions``, which reach up to ``week``."""
+    state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+    VersionedTable(spark, f"{work}/weeks").write(
+        versions.withColumn("state", state), meta={"week": week, "whole": True}, partition_by=["state"])

@@ -5,7 +5,8 @@ needs: reject malformed payloads, flatten the star schema, land it as CSV under
 batch's own folders, reload the raw tables from those files, extend the type-2 history,
 merge the enriched history, rebuild the models and store the check report. Every stored
 table is a versioned table, so readers never see a half-written week, and a run whose
-payloads are all rejected stops before anything is replaced.
+payloads are all rejected stops before anything is replaced. A week that was applied before, or
+that comes after later ones, is loaded again on its own (see ``plans.reload``).
 """
 
 from __future__ import annotations
@@ -18,20 +19,18 @@ from pyspark.sql import functions as F
 from statmart import schemas
 from statmart.plans import history, ingest, models as m, quality
 from statmart.plans.calendar import DEFAULT_AS_OF, LAST_LOADED_WEEK, run_time
+from statmart.plans.reload import load_week_again
 from statmart.session import scratch_dir
 from statmart.sources import landed
 from statmart.sources.store import VersionedTable
 from statmart.sources.tables import RawTables, read_table
+from statmart.sources.weeks import WeeklyTable
 
 
 class RejectedBatch(RuntimeError):
     """Every payload of a batch was rejected; nothing was replaced."""
 
 
-class LateBatch(RuntimeError):
-    """A later week is already part of the history, which is kept in order."""
-
-
 class IncompleteLanding(RuntimeError):
     """The landed files do not hold the rows that were written to them."""
 
@@ -67,20 +66,16 @@ def rebuild_models(spark: SparkSession, enriched: DataFrame, seed: DataFrame, wo
                    meta: dict) -> DataFrame:
     """Write per-minute, player-team and team-summary tables from an enriched table.
 
-    A build with the same parameters as the current one is skipped, so a rerun leaves
-    every table unchanged. Returns the stored team summary, in report order.
+    Each is replaced whole. Returns the stored team summary, in report order.
     """
     tables = _model_tables(spark, work)
-    cur = tables["team_summary"].current()
-    if cur is None or cur["meta"] != _jsonable(meta):
-        enriched_table = tables["player_stats_enriched"]
-        if meta.get("write_enriched", True):
-            enriched_table.write(enriched, meta=meta)
-            enriched = enriched_table.read()
-        tables["stats_per_min"].write(m.stats_per_min(enriched), meta=meta)
-        tables["player_team"].write(m.player_team(enriched, seed), meta=meta)
-        tables["team_summary"].write(
-            m.team_summary(enriched, seed, _ts(meta["as_of"]), ordered=False), meta=meta)
+    if meta.get("write_enriched", True):
+        tables["player_stats_enriched"].write(enriched, meta=meta)
+        enriched = tables["player_stats_enriched"].read()
+    tables["stats_per_min"].write(m.stats_per_min(enriched), meta=meta)
+    tables["player_team"].write(m.player_team(enriched, seed), meta=meta)
+    tables["team_summary"].write(
+        m.team_summary(enriched, seed, _ts(meta["as_of"]), ordered=False), meta=meta)
     return tables["team_summary"].read().orderBy(*m.summary_order())
 
 
@@ -114,7 +109,10 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     """Run one week end to end and return its check report (see the module docstring).
 
     ``root`` holds the payload tables and the team-name lookup; ``work`` is the
-    warehouse folder the run maintains.
+    warehouse folder the run maintains. A run with the week and time of an earlier one returns
+    that one's report. With another time the week is loaded again: its fact rows, the history
+    built on them and its own summary under ``work/summaries`` are replaced. Tables of the
+    newest week stay current; the enriched history only ever takes newer rows.
     """
     stats_all = read_table(spark, root, "stat_payloads")
     batch = batch if batch is not None else latest_batch(stats_all)
@@ -125,9 +123,7 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     done = [v for v in runs.versions() if v["meta"] == run_meta]
     if done:
         return spark.read.parquet(done[-1]["path"])
-    latest = max((v["meta"]["batch"] for v in runs.versions()), default=batch)
-    if latest > batch:
-        raise LateBatch(f"week {batch} cannot be applied after week {latest}")
+    latest = max((v["meta"]["batch"] for v in runs.versions()), default=batch - 1)
 
     # 1. Flatten the batch; stop before any write when every payload is rejected.
     stats = stats_all.where(F.col("batch_id") == batch)
@@ -155,6 +151,12 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
         reloaded[kind] = reload_landed(spark, path, kind, batch, df.count())
         df.unpersist()
 
+    if batch <= latest:
+        week = RawTables(fact=reloaded["player_stats"], players=reloaded["players"], teams=reloaded["teams"],
+                         coaches=reloaded["coaches"], seed=read_table(spark, root, "team_names"))
+        load_week_again(spark, WeeklyTable(spark, f"{work}/raw/raw_player_stats"), week, batch, work, as_of)
+        return _finished(runs, feed, fact, week, as_of, batch, run_meta)
+
     # 3. Replace the raw tables, once every kind has landed whole.
     raw = {}
     for kind, rows in reloaded.items():
@@ -178,8 +180,13 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
     publish_staging_views(warehouse, batch, as_of)
     rebuild_models(spark, enriched_table.read(), warehouse.seed, work,
                    {"batch": batch, "as_of": as_of, "write_enriched": False})
-    report = quality.suite(warehouse.fact, warehouse.players, warehouse.teams,
-                           warehouse.coaches, warehouse.seed, as_of, batch)
+    return _finished(runs, feed, fact, warehouse, as_of, batch, run_meta)
+
+
+def _finished(runs: VersionedTable, feed: dict[str, DataFrame], fact: DataFrame, t: RawTables, as_of: dt.datetime,
+              batch: int, run_meta: dict) -> DataFrame:
+    """Store a run's check report, which marks the run as done, and return it."""
+    report = quality.suite(t.fact, t.players, t.teams, t.coaches, t.seed, as_of, batch)
     runs.write(report, meta=run_meta)
     fact.unpersist()
     feed["parsed"].unpersist()

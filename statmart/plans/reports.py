@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,3 +240,25 @@ def team_player_count_approx(spark: SparkSession, root: str, batch: int = WEEK,
     rows = m.with_team_name(_enriched(t, batch), t.seed)
     return rows.groupBy(*m.SUMMARY_KEYS).agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("player_id", log_entries)).cast("long").alias("total_players"))
+
+
+#: What players are ranked by.
+LEADER_MEASURES = ["points", "rebounds", "assists", "steals", "blocks", "player_impact_score"]
+
+
+def player_leaders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The ``top`` players of every loaded week in each measure, ties included.
+
+    A player on two teams is ranked with each; NULL values are not ranked. Every task cuts its
+    rows to the leaders of each week and measure before the shuffle, so only these are joined
+    with names.
+    """
+    t = _raw(spark, root)
+    week = m.stage_fact(m.weekly_facts(t.fact.where("player_id is not null")), ["batch_id"])
+    values = [F.struct(F.lit(c).alias("measure"), v.cast("double").alias("value")) for c, v in zip(
+        LEADER_MEASURES, [*map(F.col, LEADER_MEASURES[:-1]), m.score_column()], strict=True)]
+    ranked = week.select("batch_id", "player_id", "team_id", F.inline(F.array(*values))).where("value is not null")
+    place = F.rank().over(Window.partitionBy("batch_id", "measure").orderBy(F.desc("value")))
+    leaders = ranked.withColumn("position", place).where(F.col("position") <= top)
+    named = m.join_teams(m.join_players(leaders, t.players), t.teams)
+    return named.select("batch_id", "measure", "position", "player_id", "player_name", "team_id", "team_abbreviation", "value")

@@ -22,25 +22,30 @@ RESULT_SET = T.StructType([
     T.StructField("rowSet", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
 ENVELOPE = T.StructType([T.StructField("resultSets", T.ArrayType(RESULT_SET))])
+_END = "__end"
 _LISTED = T.StructType([
-    T.StructField("payloads", T.ArrayType(ENVELOPE)),
+    T.StructField("payloads", T.ArrayType(T.StructType([*ENVELOPE.fields, T.StructField(_END, T.StringType())]))),
     T.StructField("_corrupt", T.StringType()),
 ])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 
 
 def parse_envelopes(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Adds ``env`` (the parsed envelope) and ``valid`` (well-formed JSON object).
 
-    The parser ignores whatever follows a value. Each payload is therefore parsed as the only
-    element of a list, which text after it breaks.
+    The parser ignores whatever follows a value. Each payload is therefore parsed in a list of
+    two, before an element that holds the payload's hash. Text after the payload breaks the list
+    or cuts that element off.
     """
-    listed = F.concat(F.lit('{"payloads": ['), F.col(payload_col), F.lit("]}"))
+    mark = F.xxhash64(payload_col).cast("string")
+    listed = F.concat(F.lit('{"payloads": ['), F.col(payload_col), F.lit(f', {{"{_END}": "'), mark, F.lit('"}]}'))
     parsed = payloads.withColumn("__parsed", F.from_json(listed, _LISTED, _PARSE_OPTIONS))
-    alone = F.col("__parsed._corrupt").isNull() & (F.size("__parsed.payloads") == 1)
-    env = F.get("__parsed.payloads", 0)
+    found = F.col("__parsed.payloads")
+    alone = F.col("__parsed._corrupt").isNull() & (F.size(found) == 2) & (F.get(found, 1)[_END] == mark)
+    env = F.get(found, 0)
     return parsed.select(
-        *payloads.columns, F.when(alone, env).alias("env"),
+        *payloads.columns, F.when(alone, F.when(env.isNotNull(), F.struct(env["resultSets"].alias("resultSets")))).alias("env"),
         F.coalesce(alone & env.isNotNull(), F.lit(False)).alias("valid"))
 
 
@@ -136,6 +141,26 @@ def named_result_sets(parsed: DataFrame, name: str, fields: dict[str, T.DataType
     return rows, rejected
 
 
+def payload_rows(parsed: DataFrame, fields: dict[str, T.DataType], keep: list[str], name: str | None = None) -> DataFrame:
+    """``keep``, ``reason`` and ``fields``: the rows of every payload, and at least one for each.
+
+    Read from the first result set, or from all sets named exactly ``name``. A payload that is
+    rejected, by the rules above, has one row with its reason; an accepted one without rows has
+    one with NULL fields. So a single stored result tells rows, rejections and empty payloads.
+    """
+    sets = F.coalesce(F.col("env.resultSets"), F.array())
+    sets = F.slice(sets, 1, 1) if name is None else F.filter(sets, lambda s: s["name"] == F.lit(name))
+    short = F.aggregate("sets", F.lit(0), lambda n, s: n + F.coalesce(_short_rows(s), F.lit(0)))
+    placed = F.transform("sets", lambda s: F.struct(s["rowSet"].alias("rows"), _positions(s["headers"], fields).alias("pos")))
+    typed = F.flatten(F.transform("placed", lambda s: F.transform(
+        F.coalesce(s["rows"], F.array()), lambda row: F.struct(*_typed_row(row, s["pos"], fields)))))
+    checked = parsed.select(*keep, "valid", sets.alias("sets")).select(
+        *keep, placed.alias("placed"),
+        F.when(~F.col("valid"), F.lit("malformed json")).when(short > 0, F.lit("short row")).alias("reason"))
+    rows = F.when(F.col("reason").isNull(), typed)
+    return checked.select(*keep, "reason", F.explode_outer(rows).alias("row")).select(*keep, "reason", "row.*")
+
+
 def payload_report(parsed: DataFrame, source: str, name: str | None = None) -> DataFrame:
     """Per payload: ``source, payload_id, batch_id, valid, data_rows, short_rows``.
 

@@ -53,8 +53,9 @@ class CommitLog:
         self._known[key] = path
         return path
 
-    def read(self, schema=None) -> DataFrame | None:
-        paths = [p for p in self.committed().values() if p]
+    def read(self, schema=None, keys: list[str] | None = None) -> DataFrame | None:
+        """The rows of all committed outputs, or of those named by ``keys``."""
+        paths = [p for k, p in self.committed().items() if p and (keys is None or k in keys)]
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -46,12 +46,15 @@ def test_type_rules(spark):
         ("landing/players/batch=0001/p.csv", 2, "1,Ann,,25.0"),
         ("landing/players/batch=0001/p.csv", 3, "2,Bo,,abc"),
         ("landing/players/batch=0001/p.csv", 4, "+3,Cy,  ,NaN"),
+        ("landing/players/batch=0001/p.csv", 5, "4,Di,,12d"),
+        ("landing/players/batch=0001/p.csv", 6, "5,Ed,,0x1p3"),
+        ("landing/players/batch=0001/p.csv", 7, "6,Flo,,-1.5e1"),
         ("landing/player_stats/batch=0001/f.csv", 2, "1,2,0.5,DNP,0.1,0.2,0.3,1,2,3,4,5,6,-7,"),
         ("landing/player_stats/batch=0001/f.csv", 3, "1,2,0.5,12.5,0.1,0.2,0.3,1.0005,2,3,4,5,6,-7,"),
         ("landing/player_stats/batch=0001/f.csv", 4, "1,2,0.5,12.5,0.1,0.2,0.3,1.125,2,3,4,5,6,-7,2025-10-12 10:00:00"),
     ], schemas.LANDED_LINES)
     players = landed.validate(lines.where(F.col("file_path").contains("/players/")), schemas.PLAYERS_FEED)
-    assert [r.reason for r in players.orderBy("line_no").collect()] == [None, "type", None]
+    assert [r.reason for r in players.orderBy("line_no").collect()] == [None, "type", None, "type", "type", None]
     fact = landed.validate(lines.where(F.col("file_path").contains("/player_stats/")), schemas.FACT_FEED)
     assert [r.reason for r in fact.orderBy("line_no").collect()] == ["type", "type", None]
 

@@ -58,7 +58,9 @@ def test_cells_follow_their_own_headers_and_parse_numbers(spark):
 def test_only_whole_json_values_are_valid(spark):
     good = '{"resultSets": []}'
     # Made-up payloads: text after the value, single quotes, two values, nothing, a cut value.
-    texts = [good, f" {good}\n", f"{good} trailing", "{'resultSets': []}", f"{good}, {good}", "", None, good[:-1]]
+    # Then texts that close what the parser wraps around them, and a value that JSON lacks.
+    texts = [good, f" {good}\n", f"{good} trailing", "{'resultSets': []}", f"{good}, {good}", "", None, good[:-1],
+             f"{good}]}} trailing", f'{good}, {{"__end": "1"}}]}} trailing', '{"resultSets": [{"rowSet": [[NaN]]}]}', "null", "[]"]
     df = spark.createDataFrame(list(enumerate(texts)), "payload_id long, payload string")
     found = {r.payload_id: r.valid for r in payloads.parse_envelopes(df).collect()}
-    assert [found[i] for i in range(len(texts))] == [True, True] + [False] * 6
+    assert [found[i] for i in range(len(texts))] == [True, True] + [False] * 11

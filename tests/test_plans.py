@@ -46,6 +46,12 @@ def test_team_summary_plan(spark, sf):
     assert text.count("raw_player_stats.parquet]") == 1
 
 
+def test_leaders_are_cut_before_the_shuffle(spark, sf):
+    text = plan_text(reports.player_leaders(spark, sf))
+    limits = [part for part in text.split("\n\n") if "WindowGroupLimit" in part and "rank(value" in part]
+    assert any("Partial" in part for part in limits)
+
+
 def test_a_large_team_is_spread_over_partitions(spark):
     """Both sides of the team join are shuffled by team and part, not by team alone."""
     fact = spark.range(1000).selectExpr("id AS player_id", "10L AS team_id")

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from statmart import schemas
-from statmart.plans import refresh
+from statmart.plans import history, refresh
 from statmart.sources.store import VersionedTable
 
 HEADERS = ["PLAYER_ID", "PLAYER_NAME", "NICKNAME", "TEAM_ID", "TEAM_ABBREVIATION", "AGE", "W_PCT", "MIN",
@@ -92,5 +92,39 @@ def test_weekly_refresh_keeps_odd_rows_and_follows_the_lookup(spark, workdir):
         assert {(p.player_id, p.player_name) for p in players} == {(None, "No Id"), (2, "Ben\nOrtiz")}
         assert VersionedTable(spark, f"{work}/raw/raw_player_stats").read().count() == 2
         assert [r.team_name for r in VersionedTable(spark, f"{work}/raw/team_names").read().collect()] == [name]
-    with pytest.raises(refresh.LateBatch):
-        refresh.weekly_refresh(spark, root, work, batch=1, as_of=t)
+
+
+def test_an_earlier_week_is_loaded_again(spark, workdir):
+    """The warehouse ends up as if the corrected week had come first."""
+    t = dt.datetime(2026, 1, 1)
+    rosters = [(10 + i, i, 10, t, roster_payload(10, [[10, "2026-27", 100, "Kim", "Rao", "Head Coach"]])) for i in (1, 2)]
+
+    def inputs(root, points):
+        # A made-up player whose points of week 1 are corrected, and one whose row never changes.
+        def rows(pts):
+            return [[1, "Ada", None, 10, "AAA", 25.0, 0.75, 20.0, 0.5, 0.3, 0.8, 5, 4, 2, 1, 0, pts, 3],
+                    [2, "Ben", None, 10, "AAA", 31.0, 0.5, 10.0, 0.5, 0.3, 0.8, 2, 1, 3, 0, 1, 4, -1]]
+
+        stats = [(i, i, t, "league_player_stats", stats_payload(rows(p))) for i, p in zip((1, 2), points, strict=True)]
+        for name, data, schema in (("stat_payloads", stats, schemas.STAT_PAYLOADS), ("roster_payloads", rosters, schemas.ROSTER_PAYLOADS),
+                                   ("team_names", [("AAA", "Alphas")], schemas.TEAM_NAMES)):
+            spark.createDataFrame(data, schema).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+    def versions(work):
+        return sorted((r.player_id, float(r.pts), r.valid_from, r.valid_to or dt.datetime.max)
+                      for r in history.read_history(spark, f"{work}/history").collect())
+
+    inputs(f"{workdir}/late", (12, 15))
+    for batch in (1, 2):
+        refresh.weekly_refresh(spark, f"{workdir}/late", f"{workdir}/a", batch=batch)
+    assert len(versions(f"{workdir}/a")) == 3
+    inputs(f"{workdir}/late", (15, 15))
+    again = dt.datetime(2025, 10, 19, 6)
+    assert refresh.weekly_refresh(spark, f"{workdir}/late", f"{workdir}/a", batch=1, as_of=again).count() == 29
+    for batch, as_of in ((1, again), (2, None)):
+        refresh.weekly_refresh(spark, f"{workdir}/late", f"{workdir}/b", batch=batch, as_of=as_of)
+    assert [v[:2] for v in versions(f"{workdir}/a")] == [(1, 15.0), (2, 4.0)] and versions(f"{workdir}/a") == versions(f"{workdir}/b")
+    summary = VersionedTable(spark, f"{workdir}/a/summaries/batch=0001").read().first()
+    assert (summary.team_name, float(summary.avg_total_points)) == ("Alphas", 19.0)
+    newest = VersionedTable(spark, f"{workdir}/a/raw/raw_player_stats").read()
+    assert {r.batch_id for r in newest.collect()} == {2}

@@ -9,8 +9,9 @@ import time
 from statmart import schemas
 from statmart.plans import history
 from statmart.streaming import weekly
+from statmart.sources import landed
 from statmart.sources.store import VersionedTable
-from statmart.streaming.arrival import ArrivalIngest, publish_to_models
+from statmart.streaming.arrival import ArrivalIngest, landed_summaries, publish_to_models
 from tests.fixtures import T1, T2, T3, fact_row
 
 FACT_HEADER = "player_id,team_id,w_pct,min,fg_pct,fg3_pct,ft_pct,reb,ast,stl,blk,tov,pts,plus_minus,loaded_at"
@@ -131,3 +132,34 @@ def test_a_complete_batch_reaches_the_models_with_all_four_tables(spark, workdir
     version = summary.current()["version"]
     job.on_complete(1)  # as after a stop between the models and the record of the release
     assert VersionedTable(spark, f"{warehouse}/models/team_summary").current()["version"] == version
+
+
+def test_late_files_replace_the_summary_of_their_batch(spark, workdir):
+    """Neither the order of arrival, nor stops, nor a file landed twice show in the result."""
+    # Made-up files. The second fact file corrects nothing: the first file by name counts.
+    files = [("player_stats", 1, "a.csv", [FACT_HEADER, fact_line(1, "5.000"), "N/A," + fact_line(2, "1")[2:]]),
+             ("player_stats", 1, "b.csv", [FACT_HEADER, fact_line(1, "99.000"), fact_line(3, "7.000")]),
+             ("players", 1, "p.csv", ["ID,NAME,NICK,AGE", "1,Ann,,25"]),
+             ("teams", 1, "t.csv", ["ID,ABBR", "10,AAA"]), ("teams", 1, "u.csv", ["ID,ABBR", "10,BBB"]),
+             ("coaches", 1, "c.csv", ["TEAM,COACH,FIRST,LAST", "10,100,Kim,Rao"]),
+             ("player_stats", 2, "a.csv", [FACT_HEADER, fact_line(4, "2.000")]), ("teams", 2, "t.csv", ["ID,ABBR", "10,AAA"])]
+    seed = spark.createDataFrame([("AAA", "Alphas"), ("BBB", "Betas")], schemas.TEAM_NAMES)
+
+    def arrive(name, *stops):
+        seen = []
+        for at, landing in enumerate(stops):
+            for kind, batch, file, lines in landing:
+                land(f"{workdir}/{name}", kind, batch, file, lines, int(time.time()) - 900 + at)
+            stream = landed.read_landed_files(spark, f"{workdir}/{name}/landing", stream=True, files_per_trigger=3)
+            found = landed_summaries(spark, stream, seed, f"{workdir}/{name}/work")
+            seen.append([(r.batch_id, r.team_name, r.coach_name, r.total_players, float(r.avg_total_points)) for r in found.collect()])
+        return seen
+
+    want = [(1, "Alphas", "Kim Rao", 2, 12.0)]
+    assert arrive("once", files) == [want]
+    # The batch is released without its first files, which then join it. One lands twice.
+    copy = ("player_stats", 1, "a-copy.csv", files[0][3])
+    assert arrive("late", files[6:], [*files[1:3], *files[4:6]], [files[0], files[3], copy], []) == [
+        [], [(1, "Betas", "Kim Rao", 2, 106.0)], want, want]
+    tables = VersionedTable(spark, f"{workdir}/late/work/warehouse/batch=0001/raw_player_stats")
+    assert sorted((r.player_id, float(r.pts)) for r in tables.read().collect()) == [(1, 5.0), (3, 7.0)]
