@@ -1,7 +1,7 @@
 """History jobs: the incremental enriched table and the type-2 fact history.
 
-Both keep their state as versioned tables (see ``sources.store``): each applied week
-commits a new version whose marker records the week and the high-water mark, so a job
+Both keep their state as versioned tables (see ``sources.store`` and ``sources.merged``): each
+applied week commits a new version whose marker records the week and the high-water mark, so a job
 stopped after any week resumes from the last committed one and a replay of an applied
 week is skipped.
 """
@@ -27,6 +27,7 @@ from statmart.operators.incremental import (
 from statmart.plans import models as m
 from statmart.plans.calendar import LAST_LOADED_WEEK
 from statmart.session import scratch_dir
+from statmart.sources.merged import MergedTable
 from statmart.sources.store import VersionedTable
 from statmart.sources.tables import RawTables, read_table
 
@@ -78,66 +79,60 @@ def incremental_player_stats(spark: SparkSession, root: str, work: str | None =
                              batch: int = LAST_LOADED_WEEK, start_batch: int = LAST_LOADED_WEEK - 1) -> DataFrame:
     """Enriched table seeded with week B0, then one incremental run for week B.
 
-    The merged table is written to a new version folder and readers switch to it when
-    the version commits. Returns the table after the run.
+    The run stores only the rows it takes; readers merge them with the rows before. Returns
+    the table after the run.
     """
     work = work or scratch_dir(spark, "incremental_player_stats")
     t = RawTables.read(spark, root)
-    table = VersionedTable(spark, f"{work}/player_stats_enriched")
-    if table.current() is None:
+    table = MergedTable(spark, f"{work}/player_stats_enriched", MERGE_KEYS)
+    if not table.parts():
         seed_rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, start_batch)
         mark = high_water_mark(seed_rows).collect()[0]["mark"]
-        table.write(seed_rows, meta={"week": start_batch, "mark": mark})
+        table.add(seed_rows, {"week": start_batch, "mark": mark})
     apply_weeks(table, t, [batch])
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 
-def apply_weeks(table: VersionedTable, t: RawTables, batches: list[int]) -> None:
+def apply_weeks(table: MergedTable, t: RawTables, batches: list[int]) -> None:
     """Apply ``batches`` in order to the stored enriched table, committing each week.
 
     Each week reads only its own batch (the filter reaches the scan, and prunes whole
-    folders when the fact is stored by batch), so a replay never holds more than one
-    week of input. The mark after each week follows from the week's greatest stamp,
-    taken for all weeks in one small aggregate up front. Weeks already committed are
-    skipped.
+    folders when the fact is stored by batch) and writes only the rows it takes. The mark
+    after each week follows from the week's greatest stamp, taken for all weeks in one
+    small aggregate up front. Weeks already committed are skipped.
     """
-    cur = table.current()
-    done = cur["meta"].get("week", 0) if cur else 0
+    done, mark = table.meta().get("week", 0), _ts(table.meta().get("mark"))
     todo = [b for b in sorted(batches) if b > done]
     if not todo:
         return
-    mark = _ts(cur["meta"].get("mark")) if cur else None
     weekly = m.weekly_facts(t.fact.where(F.col("batch_id").isin(todo)))
     week_max = {r["batch_id"]: r["wmax"] for r in
                 weekly.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
-    target = table.read()
     for batch in todo:
-        rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch)
-        target = incremental_step(target, mark, rows)
+        newer = incremental_step(None, mark, m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch))
         latest = week_max.get(batch)
         if latest is not None and (mark is None or latest > mark):
             mark = latest
-        table.write(target, meta={"week": batch, "mark": mark})
-        target = table.read()
+        table.add(newer, {"week": batch, "mark": mark})
 
 
-def with_week(table: VersionedTable, t: RawTables, batch: int) -> DataFrame:
+def with_week(table: MergedTable, t: RawTables, batch: int) -> DataFrame:
     """The stored enriched table as it would be after week ``batch``; nothing is stored."""
-    cur = table.current()
     rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch)
-    return incremental_step(table.read(), _ts(cur["meta"].get("mark")) if cur else None, rows)
+    return incremental_step(table.read(), _ts(table.meta().get("mark")), rows)
 
 
 def merge_replay(spark: SparkSession, root: str, work: str | None = None,
                  through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Replay weeks 1..B through the incremental merge from an empty target.
 
-    The target is committed after every week with the mark in its marker; a restarted
-    replay continues after the last committed week.
+    Every week commits the rows it takes, with the mark in its marker; a restarted replay
+    continues after the last committed week. The merged target is stored whole at the end.
     """
     work = work or scratch_dir(spark, "merge_replay")
-    table = VersionedTable(spark, f"{work}/merge_replay")
+    table = MergedTable(spark, f"{work}/merge_replay", MERGE_KEYS)
     apply_weeks(table, RawTables.read(spark, root), list(range(1, through + 1)))
+    table.compact()
     return table.read().select(*m.ENRICHED_COLUMNS)
 
 

@@ -22,11 +22,16 @@ from statmart.plans.calendar import DEFAULT_AS_OF, LAST_LOADED_WEEK, run_time
 from statmart.plans.reload import load_week_again
 from statmart.session import scratch_dir
 from statmart.sources import landed
+from statmart.sources.merged import MergedTable
 from statmart.sources.store import VersionedTable
 from statmart.sources.tables import RawTables, read_table
 from statmart.sources.weeks import WeeklyTable
 
 
+#: The enriched history is stored whole again once so many weeks wait to be merged.
+WEEKS_UNMERGED = 12
+
+
 class RejectedBatch(RuntimeError):
     """Every payload of a batch was rejected; nothing was replaced."""
 
@@ -173,8 +178,10 @@ def weekly_refresh(spark: SparkSession, root: str, work: str | None = None, batc
 
     # 4. Type-2 history of the fact, then the enriched history.
     history.apply_snapshot_week(spark, warehouse.fact, batch, f"{work}/history")
-    enriched_table = VersionedTable(spark, f"{work}/models/player_stats_enriched")
+    enriched_table = MergedTable(spark, f"{work}/models/player_stats_enriched", history.MERGE_KEYS)
     history.apply_weeks(enriched_table, warehouse, [batch])
+    if len(enriched_table.parts()) > WEEKS_UNMERGED:
+        enriched_table.compact()
 
     # 5. Models from the enriched history, staging views, and the check report.
     publish_staging_views(warehouse, batch, as_of)

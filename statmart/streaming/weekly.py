@@ -25,7 +25,7 @@ from statmart.functions.columns import moment
 from statmart.operators.checks import any_negative
 from statmart.plans import history, models as m
 from statmart.plans.calendar import FIRST_RUN
-from statmart.sources.store import VersionedTable
+from statmart.sources.merged import MergedTable
 from statmart.sources.tables import RawTables
 from statmart.streaming.commits import CommitLog
 
@@ -211,7 +211,7 @@ def check_counts(spark: SparkSession, source: str, work: str, checkpoint: str,
 def merge_stream(spark: SparkSession, source: str, dims: RawTables, work: str, checkpoint: str,
                  trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Enriched history kept current from the stream, one incremental run per week."""
-    table = VersionedTable(spark, f"{work}/target")
+    table = MergedTable(spark, f"{work}/target", history.MERGE_KEYS)
 
     def loads(rows: DataFrame) -> RawTables:
         return RawTables(fact=rows, players=dims.players, teams=dims.teams, coaches=dims.coaches, seed=dims.seed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statmart import schemas
 from statmart.plans import history
+from statmart.sources.merged import MergedTable
 from statmart.sources.store import VersionedTable
 from statmart.sources.tables import RawTables
 from tests.fixtures import T1, T2, T3, base_case, fact_row
@@ -80,3 +81,24 @@ def test_refresh_failure_keeps_old_contents(spark, workdir):
     assert sorted(r.x for r in VersionedTable(spark, os.path.join(workdir, "t")).read().collect()) == [1, 2]
     table.write(spark.createDataFrame([(3,)], "x int"))
     assert [r.x for r in VersionedTable(spark, os.path.join(workdir, "t")).read().collect()] == [3]
+
+
+def test_a_merged_table_stores_only_what_each_run_adds(spark, workdir):
+    """Readers see the last row of each key, before and after the parts are stored as one."""
+    def rows(*values):
+        return spark.createDataFrame(values, "k long, v string")
+
+    table = MergedTable(spark, f"{workdir}/merged", ["k"])
+    assert table.read() is None and table.meta() == {}
+    table.add(rows((1, "a"), (None, "b"), (2, "c")), {"week": 1})
+    table.add(rows((None, "d"), (3, None)), {"week": 2})
+    table.add(rows(), {"week": 3})
+    want = {(1, "a"), (None, "d"), (2, "c"), (3, None)}
+    assert as_set(table.read()) == want
+    assert [spark.read.parquet(p["path"]).count() for p in table.parts()] == [3, 2, 0]
+    table.compact()
+    again = MergedTable(spark, f"{workdir}/merged", ["k"])
+    assert as_set(table.read()) == as_set(again.read()) == want
+    assert len(again.parts()) == 1 and again.meta()["week"] == 3
+    again.add(rows((2, "e")), {"week": 4})
+    assert as_set(again.read()) == {(1, "a"), (None, "d"), (2, "e"), (3, None)}
