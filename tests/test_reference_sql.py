@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from statmart.plans import history, ingest, quality, refresh, reload, reports, rosters
+from statmart.plans import headcount, history, ingest, quality, refresh, reload, reports, rosters
 from statmart.plans.sql import reference_queries
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
 
@@ -83,6 +83,7 @@ JOBS = {
     "check_suite": quality.check_suite,
     "weekly_refresh": refresh.weekly_refresh,
     "reload_week": reload.reload_week,
+    "season_player_count": headcount.season_player_count,
     "player_leaders": reports.player_leaders,
     "feed_completeness": rosters.feed_completeness,
 }
