@@ -2,23 +2,28 @@
 
 For each item, windows of its size slide over the documents. A window that shares no
 shingle with the item cannot be similar to it, so only windows on which at least one shared
-shingle falls into place are fingerprinted. Fingerprints within a Hamming radius have at
-least one equal block, and equal blocks are found by a join. Whoever passes is compared
-exactly on shingles weighted by how often they occur.
+shingle falls into place are fingerprinted. Fingerprints within the radius differ in few bits of
+at least one block. The index lists every such change of an item's blocks, so that a join on
+equal blocks finds all of them and few others. Whoever passes is compared exactly on shingles
+weighted by how often they occur.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.llm.common import ascii_lower, row_key, stored, table, words
 
-#: Fingerprints of 64 bits in 16 blocks: two that differ in up to 15 bits share a block.
-BLOCKS, RADIUS = 16, 15
+#: Fingerprints of 64 bits are cut into 4 blocks. Two that differ in up to 15 bits differ in up
+#: to 3 bits of at least one block.
+BLOCKS, RADIUS = 4, 15
+BLOCK_BITS, CHANGED_BITS = 64 // BLOCKS, RADIUS // BLOCKS
 
-#: Shingles of the benchmark that are sent to every executor at most (about 50 MB); a
-#: larger benchmark is joined by shuffling.
+#: Shingles of the benchmark that are sent to every executor at a time (about 50 MB). The
+#: documents are read once for each such part of the benchmark.
 BROADCAST_SHINGLES = 1_000_000
 
 
@@ -48,10 +53,16 @@ def fingerprint(hashes: Column) -> Column:
 
 def blocks(print_: Column) -> Column:
     """array<struct<block, bits>> of a fingerprint."""
-    size = 64 // BLOCKS
     return F.array(*[F.struct(
-        F.lit(i).alias("block"), F.shiftrightunsigned(print_, i * size).bitwiseAND(2**size - 1).alias("bits"))
-        for i in range(BLOCKS)])
+        F.lit(i).alias("block"),
+        F.shiftrightunsigned(print_, i * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1).alias("bits")) for i in range(BLOCKS)])
+
+
+def changed_blocks(print_: Column) -> Column:
+    """The blocks of a fingerprint, and each of them with up to ``CHANGED_BITS`` bits changed."""
+    changes = F.lit([x for x in range(2**BLOCK_BITS) if x.bit_count() <= CHANGED_BITS]).cast("array<long>")
+    return F.flatten(F.transform(blocks(print_), lambda b: F.transform(
+        changes, lambda x: F.struct(b["block"].alias("block"), b["bits"].bitwiseXOR(x).alias("bits")))))
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -63,6 +74,25 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def item_windows(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """(key, doc_id, start, n, width, window) of the places where a shared shingle would put an
+    item of n words; ``window`` holds the hashes of the words there.
+
+    Hashes and shingles are computed before the rows multiply. A shingle's row then only refers
+    to the text's words, and copies the window if it meets an item.
+    """
+    seeds = F.broadcast(items.select("width", "n", F.posexplode("item_shingles").alias("place", "shingle")).distinct())
+    hashed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), word_hashes(F.col("text")).alias("words"))
+    widths = {width, *(r[0] for r in items.select("width").distinct().collect())}  # at most ``width`` values
+    found = reduce(DataFrame.union, [
+        hashed.withColumn("shingles", shingles(F.col("words"), w)).select(
+            "doc_id", "key", "words", F.lit(w).alias("width"), F.posexplode("shingles").alias("at", "shingle"))
+        .join(seeds, ["width", "shingle"]).select(
+            "key", "doc_id", F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - F.col("n"))).alias("start"),
+            "n", "width", "words") for w in sorted(widths)])
+    return found.select("key", "doc_id", "start", "n", "width", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """(key, doc_id, item_id, similarity, first_word, n_words) of every benchmark item found
     in a document, at its best place; ``docs`` has doc_id and text, ``items`` item_id and text.
@@ -72,30 +102,15 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
     """
     items = items.select("item_id", word_hashes(F.col("text")).alias("item")).where("size(item) > 0").distinct()
     items = items.withColumn("n", F.size("item")).withColumn("width", F.least("n", F.lit(width)))
-    items = stored(items.withColumn("item_shingles", shingles(F.col("item"), F.col("width"))), "items")
-    seeds = items.select("width", "n", F.posexplode("item_shingles").alias("place", "shingle")).distinct()
-    if seeds.count() <= BROADCAST_SHINGLES:
-        seeds = F.broadcast(seeds)
-    widths = [r[0] for r in items.select("width").distinct().collect()]  # at most ``width`` values
-
-    texts = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("key"))
-    hashed = texts.select("key", word_hashes(F.col("text")).alias("words"))
-    found = hashed.select("key", F.size("words").alias("size"), F.posexplode(
-        shingles(F.col("words"), width)).alias("at", "shingle")).withColumn("width", F.lit(width))
-    for w in (w for w in widths if w < width):  # for items of fewer words
-        found = found.union(hashed.select("key", F.size("words"), F.posexplode(shingles(F.col("words"), w)), F.lit(w)))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("n")))
-    windows = stored(found.join(seeds, ["width", "shingle"]).select(
-        "key", start.alias("start"), "n", "width").distinct(), "windows")
-
-    places = windows.groupBy("key").agg(F.collect_list(F.struct("start", "n", "width")).alias("places"))
-    whole = texts.join(places, "key").select("key", "doc_id", word_hashes(F.col("text")).alias("words"), "places")
-    placed = whole.select("key", "doc_id", "words", F.inline("places")).select(
-        "key", "doc_id", "start", "n", "width", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))
-    prints = stored(placed.distinct().withColumn("print", fingerprint(F.col("window"))), "fingerprints")
+    items = stored(items.withColumn("item_shingles", shingles(F.col("item"), F.col("width")))
+                   .withColumn("item_print", fingerprint(F.col("item"))), "items")
+    parts = 1 + (items.agg(F.sum(F.size("item_shingles"))).first()[0] or 0) // BROADCAST_SHINGLES
+    part = F.pmod(F.xxhash64("item"), F.lit(parts))
+    prints = reduce(DataFrame.union, [item_windows(docs, items.where(part == i), width) for i in range(parts)])
+    prints = stored(prints.distinct().withColumn("print", fingerprint(F.col("window"))), "fingerprints")
     near = prints.select("*", F.inline(blocks(F.col("print")))).join(
-        items.select("item_id", "item_shingles", "n", fingerprint(F.col("item")).alias("item_print")).select(
-            "*", F.inline(blocks(F.col("item_print")))), ["n", "block", "bits"])
+        items.select("item_id", "item_shingles", "n", "item_print", F.inline(changed_blocks(F.col("item_print")))),
+        ["n", "block", "bits"])
     near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     near = near.drop("block", "bits", "print", "item_print").distinct()
     scored = near.withColumn("similarity", weighted_similarity(

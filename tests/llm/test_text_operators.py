@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -185,6 +185,54 @@ def test_benchmark_items_are_found_where_they_stand(spark):
     assert decontamination.contaminated(docs.limit(0), items).count() == 0
 
 
+def leaks(texts, items):
+    """Each item's best places in each text, by comparing it with every window of its size."""
+    def runs(words, width):
+        return Counter(tuple(words[i:i + width]) for i in range(len(words) - width + 1))
+
+    found = {}
+    for (doc, text), (item, said) in itertools.product(texts, items):
+        words, want = text.lower().split(), said.lower().split()
+        width, n = min(5, len(want)), len(want)
+        target = runs(want, width)
+        for start in range(max(1, len(words) - n + 1)):
+            here = runs(words[start:start + n], width)
+            shared = (here & target).total()
+            similarity = shared / max(1, here.total() + target.total() - shared)
+            best, places = found.get((doc, item), (0.8, set()))
+            if similarity >= best:
+                found[doc, item] = (similarity, {start} | (places if similarity == best else set()))
+    return found
+
+
+def test_leaks_match_brute_force(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [(i, prose(800 + i, rng.choice([3, 8, 25, 40, 60]))) for i in range(40)]
+    texts = [(i, prose(900 + i, 150)) for i in range(40)]
+    for i in range(80):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            words[rng.choice([0, -1, rng.randrange(len(words))])] = f"new{rng.randrange(100)}"
+        around = prose(1000 + i, 60).split()
+        texts.append((100 + i, " ".join([*around[:i % 50], *words, *around[i % 50:]])))
+    docs, listed = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    want = leaks(texts, items)
+    for at_once in (10**6, 300):  # the second reads the documents several times
+        monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", at_once)
+        found = {(r.doc_id, r.item_id): r for r in decontamination.contaminated(docs, listed).collect()}
+        assert {k: r.similarity for k, r in found.items()} == {k: best for k, (best, _) in want.items()} and len(want) > 40
+        assert all(r.first_word in want[k][1] for k, r in found.items())
+
+
+def test_few_unrelated_fingerprints_are_compared():
+    rng = random.Random(13)
+    masks = [x for x in range(2**decontamination.BLOCK_BITS) if x.bit_count() <= decontamination.CHANGED_BITS]
+    assert decontamination.BLOCKS * len(masks) / 2**decontamination.BLOCK_BITS < 0.05
+    for _ in range(2000):  # any 15 changed bits leave a block with at most 3 of them
+        changed = sum(1 << b for b in rng.sample(range(64), decontamination.RADIUS))
+        assert min((changed >> 16 * i & 0xFFFF).bit_count() for i in range(4)) <= decontamination.CHANGED_BITS
+
+
 # ------------------------------------------------------------------ packing
 
 def test_best_fit_places_every_piece_once():
