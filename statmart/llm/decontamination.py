@@ -79,13 +79,15 @@ def item_windows(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     item of n words; ``window`` holds the hashes of the words there.
 
     Hashes and shingles are computed before the rows multiply. A shingle's row then only refers
-    to the text's words, and copies the window if it meets an item.
+    to the text's words, and copies the window if it meets an item. Both are exploded from a
+    list of one: as plain columns they would be computed again wherever they are used.
     """
     seeds = F.broadcast(items.select("width", "n", F.posexplode("item_shingles").alias("place", "shingle")).distinct())
-    hashed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), word_hashes(F.col("text")).alias("words"))
+    hashed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"),
+                         F.explode(F.array(word_hashes(F.col("text")))).alias("words"))
     widths = {width, *(r[0] for r in items.select("width").distinct().collect())}  # at most ``width`` values
     found = reduce(DataFrame.union, [
-        hashed.withColumn("shingles", shingles(F.col("words"), w)).select(
+        hashed.select("*", F.explode(F.array(shingles(F.col("words"), w))).alias("shingles")).select(
             "doc_id", "key", "words", F.lit(w).alias("width"), F.posexplode("shingles").alias("at", "shingle"))
         .join(seeds, ["width", "shingle"]).select(
             "key", "doc_id", F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - F.col("n"))).alias("start"),
