@@ -3,8 +3,8 @@
 For each item, windows of its size slide over the documents. A window that shares no
 shingle with the item cannot be similar to it, so only windows on which at least one shared
 shingle falls into place are fingerprinted. Fingerprints within the radius differ in few bits of
-at least one block. The index lists every such change of an item's blocks, so that a join on
-equal blocks finds all of them and few others. Whoever passes is compared exactly on shingles
+at least one block. Both sides list their blocks with some bits changed, so that a join on equal
+blocks finds all of them and few others. Whoever passes is compared exactly on shingles
 weighted by how often they occur.
 """
 
@@ -22,6 +22,9 @@ from statmart.llm.common import ascii_lower, row_key, stored, table, words
 BLOCKS, RADIUS = 4, 15
 BLOCK_BITS, CHANGED_BITS = 64 // BLOCKS, RADIUS // BLOCKS
 
+#: How many of these bits the windows' side changes; the items' side changes the others.
+WINDOW_CHANGES = 1
+
 #: Shingles of the benchmark that are sent to every executor at a time (about 50 MB). The
 #: documents are read once for each such part of the benchmark.
 BROADCAST_SHINGLES = 1_000_000
@@ -58,9 +61,9 @@ def blocks(print_: Column) -> Column:
         F.shiftrightunsigned(print_, i * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1).alias("bits")) for i in range(BLOCKS)])
 
 
-def changed_blocks(print_: Column) -> Column:
-    """The blocks of a fingerprint, and each of them with up to ``CHANGED_BITS`` bits changed."""
-    changes = F.lit([x for x in range(2**BLOCK_BITS) if x.bit_count() <= CHANGED_BITS]).cast("array<long>")
+def changed_blocks(print_: Column, bits: int) -> Column:
+    """The blocks of a fingerprint, and each of them with up to ``bits`` bits changed."""
+    changes = F.lit([x for x in range(2**BLOCK_BITS) if x.bit_count() <= bits]).cast("array<long>")
     return F.flatten(F.transform(blocks(print_), lambda b: F.transform(
         changes, lambda x: F.struct(b["block"].alias("block"), b["bits"].bitwiseXOR(x).alias("bits")))))
 
@@ -105,16 +108,19 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
     items = items.select("item_id", word_hashes(F.col("text")).alias("item")).where("size(item) > 0").distinct()
     items = items.withColumn("n", F.size("item")).withColumn("width", F.least("n", F.lit(width)))
     items = stored(items.withColumn("item_shingles", shingles(F.col("item"), F.col("width")))
-                   .withColumn("item_print", fingerprint(F.col("item"))), "items")
+                   .withColumn("item_print", fingerprint(F.col("item")))
+                   .withColumn("item_key", F.xxhash64("item_id", "item")), "items")
     parts = 1 + (items.agg(F.sum(F.size("item_shingles"))).first()[0] or 0) // BROADCAST_SHINGLES
     part = F.pmod(F.xxhash64("item"), F.lit(parts))
     prints = reduce(DataFrame.union, [item_windows(docs, items.where(part == i), width) for i in range(parts)])
     prints = stored(prints.distinct().withColumn("print", fingerprint(F.col("window"))), "fingerprints")
-    near = prints.select("*", F.inline(blocks(F.col("print")))).join(
-        items.select("item_id", "item_shingles", "n", "item_print", F.inline(changed_blocks(F.col("item_print")))),
-        ["n", "block", "bits"])
-    near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    near = near.drop("block", "bits", "print", "item_print").distinct()
+    index = items.select("item_key", "n", "item_print", F.inline(changed_blocks(F.col("item_print"), CHANGED_BITS - WINDOW_CHANGES)))
+    near = prints.select("key", "doc_id", "start", "n", "width", "print", F.inline(
+        changed_blocks(F.col("print"), WINDOW_CHANGES))).join(index, ["n", "block", "bits"])
+    near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(
+        "key", "doc_id", "start", "n", "width", "item_key").distinct()
+    near = near.join(prints.drop("print"), ["key", "doc_id", "start", "n", "width"]).join(
+        items.select("item_key", "item_id", "item_shingles"), "item_key")
     scored = near.withColumn("similarity", weighted_similarity(
         F.col("item_shingles"), shingles(F.col("window"), F.col("width"))))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n"))

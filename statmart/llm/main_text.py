@@ -45,7 +45,15 @@ ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar "
     "navigation newsletter notice notices popup promo promoted promotion related replies search share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "sidebar sponsor sponsored subscribe toolbar widget".split())
+
+#: Names that speak of such a part without being one ("with-sidebar"), and those for links to
+#: social networks. "social" alone says little: a section on social history is text.
+ABOUT_ASIDE = re.compile(r"(?i)^(?:with|without|has|no|is|hide|show)[-_]")
+SOCIAL = re.compile(r"(?i)^social(?:[-_]?(?:bar|buttons?|follow|icons?|links?|media|networks?|shar(?:e|ing)))?$")
+
+#: Paths grow no longer than this; containers nested deeper count as the last one within it.
+PATH_CHARS = 4000
 
 #: Elements that a start tag of the same group closes when they are left open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -83,13 +91,16 @@ class Blocks(HTMLParser):
             return
         above, names = self._open[-1], {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         path = above.path
-        if tag in BLOCKS and tag != "p":
+        if tag in BLOCKS and tag != "p" and len(path) < PATH_CHARS:
             kind = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names.get("class", "").lower()).split()))])
             path = f"{path}/{kind}"
-        skipped = above.skipped or tag in ASIDE or tag not in FRAME and self._aside(tag, names, above.path)
+        skipped = above.skipped or tag not in FRAME and self._aside(tag, names, above.path)
         self._links += tag == "a"
         self._open.append(Element(tag, path, skipped))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.rawdata.find(">", i) + 1 or -1  # a comment to browsers, whatever it says
+
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed, and counting them takes time
 
@@ -117,10 +128,17 @@ class Blocks(HTMLParser):
 
     @staticmethod
     def _aside(tag: str, names: dict[str, str], outside: str) -> bool:
-        """A header counts as the site's own right below the body, and as a text's elsewhere."""
-        said = {w.lower() for v in names.values() for w in NAME.findall(v)}
+        """Whether an element is no part of the main text.
+
+        Right below the body, a header is the site's own, and a form may hold the whole page;
+        elsewhere a header belongs to its text.
+        """
         top = outside.rpartition("/")[2].partition(".")[0] in ("page", "html", "body")
-        return bool(said & ASIDE_NAMES) or top and (tag == "header" or "header" in said)
+        if tag in ASIDE and not (top and tag == "form"):
+            return True
+        names = [n for v in names.values() for n in v.split() if not ABOUT_ASIDE.match(n)]
+        said = {w.lower() for n in names for w in NAME.findall(n)}
+        return bool(said & ASIDE_NAMES) or any(map(SOCIAL.match, names)) or top and (tag == "header" or "header" in said)
 
     def _close_unclosed(self, tag: str) -> None:
         """Close what cannot contain the new block: a paragraph, or the previous item."""
@@ -167,24 +185,34 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str | None, floa
     return best, scores.get(best, 0.0)
 
 
-def whole_article(path: str) -> str:
-    """The outermost article, main or post container that holds the path, or the path itself."""
+def whole_article(path: str, blocks: list[tuple[str, str, int]]) -> str:
+    """The container of the whole article that the path lies in.
+
+    That is the outermost article or post, else the main element, else the container just around
+    the path if the page's title stands in it, else the path itself.
+    """
     steps = path.split("/")
-    for i, step in enumerate(steps):
-        tag, _, names = step.partition(".")
-        if tag in ("article", "main") or tag not in FRAME and not POST_NAMES.isdisjoint(NAME.findall(names)):
-            return "/".join(steps[:i + 1])
-    return path
+    tags = [step.partition(".") for step in steps]
+    posts = [i for i, (tag, _, names) in enumerate(tags)
+             if tag == "article" or tag not in FRAME and not POST_NAMES.isdisjoint(NAME.findall(names))]
+    for i in posts[:1] or [i for i, (tag, _, _) in enumerate(tags) if tag == "main"][:1]:
+        return "/".join(steps[:i + 1])
+    around = path.rpartition("/")[0]
+    return around if any(p.rpartition("/")[0] == around and is_title(p) for p, _, _ in blocks) else path
+
+
+def is_title(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] == "h1"
 
 
 def text_within(blocks: list[tuple[str, str, int]], path: str | None) -> str:
     """The blocks inside the container, or inside the page's own best one if it has none, with
-    those of the article around it that are not mostly links."""
+    its title and those of the article around it that are not mostly links."""
     for wanted in (path, best_container(blocks)[0]):
         if wanted and any(f"{p}/".startswith(f"{wanted}/") for p, _, _ in blocks):
-            around = f"{whole_article(wanted)}/"
+            around = f"{whole_article(wanted, blocks)}/"
             return "\n".join(t for p, t, linked in blocks if f"{p}/".startswith(f"{wanted}/")
-                             or f"{p}/".startswith(around) and 2 * linked <= len(t))
+                             or f"{p}/".startswith(around) and (2 * linked <= len(t) or is_title(p)))
     return ""
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -364,3 +365,30 @@ def test_titles_and_sections_beside_the_longest_container_stay(tag):
     path, _ = main_text.best_container(blocks)
     assert path.endswith("div.body")
     assert main_text.text_within(blocks, path).split("\n") == [title, lead, body, first, second]
+
+
+BODY = "<p>" + "The long text of a made-up page. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    (f"<body><article><![foo[bar]]><![ x <h1>T</h1>{BODY}</article></body>", ["T"]),
+    (f"<body><form action='/'><div class='nav'>Menu</div><div><h1>T</h1>{BODY}</div></form></body>", ["T"]),
+    (f"<body><div class='page with-sidebar'><div class='sidebar'>Side</div><div>{BODY}</div></div></body>", []),
+    (f"<body><article>{BODY}<section class='social-history'><p>Past.</p></section>"
+     "<div class='social-links'>Follow</div></article></body>", ["Past."]),
+    (f"<body><article><h1><a href='/'>A linked title</a></h1><div>{BODY}</div></article></body>", ["A linked title"]),
+    (f"<body><div><div><h1>T</h1><p>A lead.</p><div>{BODY}</div></div><div class='extra'>Other</div></div></body>", ["T", "A lead."]),
+    (f"<body><main><article><h1>T</h1>{BODY}</article><div><p>Teaser one</p><p>Teaser two</p></div></main></body>", ["T"]),
+])
+def test_ordinary_pages_lose_no_text(page, want):
+    blocks = main_text.page_blocks(page)
+    found = main_text.text_within(blocks, main_text.best_container(blocks)[0]).split("\n")
+    assert sorted(found) == sorted([*want, " ".join(BODY[3:-4].split())])
+
+
+def test_deeply_nested_pages_stay_small():
+    tracemalloc.start()
+    blocks = main_text.page_blocks("<div>x" * 50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(blocks) == 50_000 and peak < 50_000_000
