@@ -12,7 +12,7 @@ from statmart.streaming import weekly
 from statmart.sources import landed
 from statmart.sources.store import VersionedTable
 from statmart.streaming.arrival import ArrivalIngest, landed_summaries, publish_to_models
-from tests.fixtures import T1, T2, T3, fact_row
+from tests.fixtures import T1, T2, T3, base_case, fact_row
 
 FACT_HEADER = "player_id,team_id,w_pct,min,fg_pct,fg3_pct,ft_pct,reb,ast,stl,blk,tov,pts,plus_minus,loaded_at"
 
@@ -163,3 +163,11 @@ def test_late_files_replace_the_summary_of_their_batch(spark, workdir):
         [], [(1, "Betas", "Kim Rao", 2, 106.0)], want, want]
     tables = VersionedTable(spark, f"{workdir}/late/work/warehouse/batch=0001/raw_player_stats")
     assert sorted((r.player_id, float(r.pts)) for r in tables.read().collect()) == [(1, 5.0), (3, 7.0)]
+
+
+def test_merge_stream_equals_the_replay(spark, workdir):
+    write_weeks(spark, f"{workdir}/loads", FACTS)
+    t = base_case(spark)
+    merged = weekly.merge_stream(spark, f"{workdir}/loads", t, f"{workdir}/m", f"{workdir}/m-cp")
+    t.fact = spark.createDataFrame(FACTS, schemas.RAW_PLAYER_STATS)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, history.merge_replay_closed_form(t, 3).collect()))
