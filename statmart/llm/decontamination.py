@@ -115,11 +115,11 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, similarity:
     prints = reduce(DataFrame.union, [item_windows(docs, items.where(part == i), width) for i in range(parts)])
     prints = stored(prints.distinct().withColumn("print", fingerprint(F.col("window"))), "fingerprints")
     index = items.select("item_key", "n", "item_print", F.inline(changed_blocks(F.col("item_print"), CHANGED_BITS - WINDOW_CHANGES)))
-    near = prints.select("key", "doc_id", "start", "n", "width", "print", F.inline(
+    near = prints.select("key", "start", "n", "width", "print", F.inline(
         changed_blocks(F.col("print"), WINDOW_CHANGES))).join(index, ["n", "block", "bits"])
     near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(
-        "key", "doc_id", "start", "n", "width", "item_key").distinct()
-    near = near.join(prints.drop("print"), ["key", "doc_id", "start", "n", "width"]).join(
+        "key", "start", "n", "width", "item_key").distinct()
+    near = near.join(prints.drop("print"), ["key", "start", "n", "width"]).join(
         items.select("item_key", "item_id", "item_shingles"), "item_key")
     scored = near.withColumn("similarity", weighted_similarity(
         F.col("item_shingles"), shingles(F.col("window"), F.col("width"))))

@@ -216,6 +216,7 @@ def test_leaks_match_brute_force(spark, monkeypatch):
             words[rng.choice([0, -1, rng.randrange(len(words))])] = f"new{rng.randrange(100)}"
         around = prose(1000 + i, 60).split()
         texts.append((100 + i, " ".join([*around[:i % 50], *words, *around[i % 50:]])))
+    texts.append((None, f"{items[0][1]} and more"))
     docs, listed = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     want = leaks(texts, items)
     for at_once in (10**6, 300):  # the second reads the documents several times
