@@ -1,9 +1,11 @@
 """Log-probability of texts under a log-bilinear neural language model.
 
 The model predicts each word from the vectors of the words before it. It is trained by noise-
-contrastive estimation, so training needs no sum over the vocabulary. Frequent words are
-outputs of their own; all others share one output and split its probability by their counts.
-Every task trains on its own texts and Spark averages the parameters, over all training texts.
+contrastive estimation, so training needs no sum over the vocabulary. To be normalised at little
+cost, a word's probability is that of its class times that within the class. Rare words stand
+for their ending: each ending has vectors of its own, and its words split its probability by
+their counts. Every task trains on its own texts and Spark averages the parameters, over all
+training texts.
 """
 
 from __future__ import annotations
@@ -13,48 +15,57 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.llm.common import ascii_lower, stored, table, words
 
-#: Words with at least this share of the training tokens are outputs of the network, which
+#: Words with at least this share of the training tokens have vectors of their own, which
 #: bounds their number by 1 / share. The same holds for words whose counts every task knows;
 #: the counts of rarer ones are joined.
-OUTPUT_SHARE, KNOWN_SHARE = 1 / 2_000, 1 / 1_000_000
+OUTPUT_SHARE, KNOWN_SHARE = 1 / 100_000, 1 / 1_000_000
 
-CONTEXT, SIZE, NOISE, BATCH, RATE = 4, 16, 64, 1024, 0.05
+#: A word's identity holds its ending, hashed, in the lowest bits.
+ENDINGS, ENDING_LETTERS = 256, 2
 
-#: Parameters are averaged after each of so many parts of the training texts.
-ROUNDS = 3
+CONTEXT, SIZE, NOISE, BATCH, RATE = 4, 16, 32, 2048, 0.05
+
+#: Parameters are averaged after each of so many parts of the training texts, in pieces.
+ROUNDS, PIECE = 3, 4096
+
+
+def word_id(word: Column) -> Column:
+    """Names a word in 64 bits, the lowest of which depend on its last letters only."""
+    ending = F.right(F.rtrim(word, F.lit(".,;:!?)'\"")), F.lit(ENDING_LETTERS))
+    return F.xxhash64(word).bitwiseAND(F.lit(-ENDINGS)).bitwiseOR(F.xxhash64(ending).bitwiseAND(F.lit(ENDINGS - 1)))
 
 
 class Counts(NamedTuple):
-    """Training counts of the frequent words, sorted by hash, and totals of all."""
+    """Training counts of the frequent words, sorted by hash, and totals of all.
+
+    An output is a frequent word, an ending, or the end of a text; the most frequent come first.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    output: np.ndarray  # the word's output, or OTHER's
+    own: np.ndarray  # whether the word is an output itself
+    output: np.ndarray  # the word's output, or that of its ending
+    endings: np.ndarray  # the output of each ending
+    end: int
     noise: np.ndarray  # share of each output
+    rest: np.ndarray  # smoothed tokens of each ending's words, with one for unseen words
     texts: int
     tokens: int
     distinct: int
-    rest: float  # smoothed tokens of all words without an output, with one for unseen words
-
-    @property
-    def end(self) -> int:
-        return len(self.noise) - 2
-
-    @property
-    def other(self) -> int:
-        return len(self.noise) - 1
 
 
 class Model(NamedTuple):
+    """Output and class vectors hold a bias in their last place."""
+
     inputs: np.ndarray  # a vector for each output and one for the start of a text
     places: np.ndarray  # weights of each place before the word
     outputs: np.ndarray
-    bias: np.ndarray
+    classes: np.ndarray
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self])
@@ -63,12 +74,30 @@ class Model(NamedTuple):
         ends = np.cumsum([p.size for p in self])[:-1]
         return Model(*(x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(flat, ends), self, strict=True)))
 
+    def contexts(self, before: np.ndarray) -> np.ndarray:
+        """What the words before each token predict, with a one for the bias."""
+        found = np.ones((len(before), SIZE + 1), dtype=np.float32)
+        np.einsum("tcs,cs->ts", self.inputs[before], self.places, out=found[:, :SIZE])
+        return found
+
+
+def class_width(outputs: int) -> int:
+    """Outputs in a class: as many as there are classes."""
+    return int(np.ceil(np.sqrt(outputs)))
+
+
+def class_shares(noise: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(noise, np.arange(0, len(noise), class_width(len(noise))))
+
 
 def first_model(noise: np.ndarray) -> Model:
     rng, n = np.random.default_rng(7), len(noise)
-    small = [rng.normal(0, 0.1, shape).astype(np.float32) for shape in ((n + 1, SIZE), (n, SIZE))]
-    return Model(small[0], np.full((CONTEXT, SIZE), 1 / CONTEXT, dtype=np.float32), small[1],
-                 np.log(noise).astype(np.float32))
+
+    def vectors(share: np.ndarray) -> np.ndarray:
+        return np.column_stack([rng.normal(0, 0.1, (len(share), SIZE)), np.log(share)]).astype(np.float32)
+
+    return Model(rng.normal(0, 0.1, (n + 1, SIZE)).astype(np.float32),
+                 np.full((CONTEXT, SIZE), 1 / CONTEXT, dtype=np.float32), vectors(noise), vectors(class_shares(noise)))
 
 
 def looked_up(hashes: np.ndarray, known: Counts) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +113,8 @@ def examples(hashes: pa.ListArray, known: Counts) -> tuple[np.ndarray, np.ndarra
     before it, its own output, and the index of its text."""
     lengths = np.diff(hashes.offsets.to_numpy())
     at, found = looked_up(hashes.flatten().to_numpy(), known)
-    output = np.where(found, known.output[at] if len(known.output) else known.other, known.other)
+    output = known.endings[hashes.flatten().to_numpy() & (ENDINGS - 1)]
+    output[found] = known.output[at[found]]
     step = lengths + 1 + CONTEXT
     start = np.cumsum(step) - step
     line = np.full(int(step.sum()), len(known.noise), dtype=np.int64)  # the start of a text
@@ -96,47 +126,73 @@ def examples(hashes: pa.ListArray, known: Counts) -> tuple[np.ndarray, np.ndarra
     return before, line[target], np.repeat(np.arange(len(lengths)), lengths + 1)
 
 
-def summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sum of the values (one row each) by row number."""
-    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
-    return np.bincount(cells, values.ravel(), n * SIZE).reshape(n, SIZE).astype(np.float32)
+def step(p: np.ndarray, past: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    """Move the given rows of ``p``, each by the sum of its gradients, scaled by its past ones."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    g, rows = np.add.reduceat(gradients[order], first), rows[first]
+    past[rows] += g * g
+    p[rows] += RATE * g / np.sqrt(past[rows] + 1e-6)
+
+
+class Noise:
+    """Draws outputs by their share."""
+
+    def __init__(self, share: np.ndarray) -> None:
+        self.log, self.upto = np.log(NOISE * share).astype(np.float32), np.cumsum(share)[:-1]
+
+    def contrast(self, context: np.ndarray, word: np.ndarray, outputs: np.ndarray, past: np.ndarray,
+                 rng: np.random.Generator) -> np.ndarray:
+        """Teach ``outputs`` to tell each context's word from noise; the gradients of the contexts."""
+        false = np.searchsorted(self.upto, rng.random(NOISE), side="right")
+        of_word, of_false = outputs[word], outputs[false]
+        right = 1 / (1 + np.exp(np.einsum("ts,ts->t", context, of_word) - self.log[word]))
+        wrong = -1 / (1 + np.exp(self.log[false] - context @ of_false.T))
+        on_context = right[:, None] * of_word + wrong @ of_false
+        step(outputs, past, np.concatenate([word, false]), np.concatenate([right[:, None] * context, wrong.T @ context]))
+        return on_context[:, :SIZE]
 
 
-def train(model: Model, before: np.ndarray, target: np.ndarray, noise: np.ndarray, past: list[np.ndarray],
+def train(model: Model, before: np.ndarray, target: np.ndarray, noise: tuple[Noise, Noise], past: Model,
           rng: np.random.Generator) -> None:
-    """One pass over the examples in small batches, changing ``model`` and ``past`` in place."""
-    n, share = len(noise), np.log(NOISE * noise).astype(np.float32)
-    inputs, places, outputs, bias = model
+    """One pass over the examples in small batches, changing ``model`` and ``past`` in place.
+    ``noise`` is that of the outputs and that of the classes."""
+    width = class_width(len(model.outputs))
     for at in range(0, len(target), BATCH):
         words_before, word = before[at:at + BATCH], target[at:at + BATCH]
-        vectors = inputs[words_before]
-        context = (vectors * places).sum(axis=1)
-        false = rng.choice(n, NOISE, p=noise)
-        of_word, of_false = outputs[word], outputs[false]
-        right = 1 / (1 + np.exp((context * of_word).sum(axis=1) + bias[word] - share[word]))
-        wrong = -1 / (1 + np.exp(-(context @ of_false.T + bias[false] - share[false])))
-        on_context = right[:, None] * of_word + wrong @ of_false
-        on_inputs = on_context[:, None, :] * places
-        rows = np.concatenate([word, false])
-        steps = (
-            summed(words_before.ravel(), on_inputs.reshape(-1, SIZE), n + 1),
-            (on_context[:, None, :] * vectors).sum(axis=0),
-            summed(rows, np.concatenate([right[:, None] * context, wrong.T @ context]), n),
-            np.bincount(rows, np.concatenate([right, wrong.sum(axis=0)]), n).astype(np.float32))
-        for p, g, s in zip(model, steps, past, strict=True):
-            s += g * g
-            p += RATE * g / np.sqrt(s + 1e-6)
+        context = model.contexts(words_before)
+        on_context = noise[0].contrast(context, word, model.outputs, past.outputs, rng)
+        on_context += noise[1].contrast(context, word // width, model.classes, past.classes, rng)
+        on_places = np.einsum("ts,tcs->cs", on_context, model.inputs[words_before])
+        on_inputs = on_context[:, None, :] * model.places
+        step(model.inputs, past.inputs, words_before.ravel(), on_inputs.reshape(-1, SIZE))
+        step(model.places, past.places, np.arange(CONTEXT), on_places)
+
+
+def log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each row's chosen share; overwrites the scores."""
+    scores -= scores.max(axis=1, keepdims=True)
+    found = scores[np.arange(len(chosen)), chosen]
+    return found - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def log_probabilities(model: Model, before: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Normalised natural log-probability of each target."""
-    found = np.empty(len(target), dtype=np.float64)
-    for at in range(0, len(target), 4096):
-        word = target[at:at + 4096]
-        scores = (model.inputs[before[at:at + 4096]] * model.places).sum(axis=1) @ model.outputs.T + model.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        found[at:at + 4096] = scores[np.arange(len(word)), word]
-        found[at:at + 4096] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+    """Normalised natural log-probability of each target: of its class, then within the class."""
+    width, found = class_width(len(model.outputs)), np.empty(len(target))
+    for at in range(0, len(target), 65_536):
+        word, part = target[at:at + 65_536], found[at:at + 65_536]
+        order = np.argsort(word)
+        word, context = word[order], model.contexts(before[at:at + 65_536][order])
+        of, within = np.divmod(word, width)
+        log_p = np.empty(len(word))
+        for a in range(0, len(word), 4096):
+            log_p[a:a + 4096] = log_softmax(context[a:a + 4096] @ model.classes.T, of[a:a + 4096])
+        ends = np.flatnonzero(np.diff(of, append=-1)) + 1
+        for a, b in zip([0, *ends[:-1]], ends, strict=True):
+            members = model.outputs[of[a] * width:(of[a] + 1) * width]
+            log_p[a:b] += log_softmax(context[a:b] @ members.T, within[a:b])
+        part[order] = log_p
     return found
 
 
@@ -145,39 +201,61 @@ def count_words(training: DataFrame) -> tuple[DataFrame, Counts]:
     each = training.select(F.explode("words").alias("hash"))
     counts = stored(each.groupBy("hash").agg(F.count("*").alias("c")), "counts")
     texts = training.count()
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    tokens = total + texts
+    by_ending = counts.groupBy(F.col("hash").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending")).agg(
+        F.sum("c").alias("c"), F.count("*").alias("distinct")).toArrow()
+    total, distinct = np.zeros((2, ENDINGS))
+    total[by_ending["ending"].to_numpy()] = by_ending["c"].to_numpy()
+    distinct[by_ending["ending"].to_numpy()] = by_ending["distinct"].to_numpy()
+    tokens = int(total.sum()) + texts
     frequent = counts.where(F.col("c") >= KNOWN_SHARE * tokens).orderBy("hash").toArrow()
     hashes, c = frequent["hash"].to_numpy(), frequent["c"].to_numpy()
-    chosen = c >= OUTPUT_SHARE * tokens
-    output = np.where(chosen, np.cumsum(chosen) - 1, chosen.sum() + 1)
-    share = np.concatenate([c[chosen], [texts, total - c[chosen].sum()]]) + 0.5
-    rest = float(total - c[chosen].sum()) + 0.5 * (distinct - int(chosen.sum()) + 1)
-    return counts, Counts(hashes, c, output, share / share.sum(), texts, tokens, distinct + (texts > 0), rest)
+    own, ending = c >= OUTPUT_SHARE * tokens, hashes & (ENDINGS - 1)
+    total -= np.bincount(ending[own], c[own], ENDINGS)
+    share = np.concatenate([total, [texts], c[own]]) + 0.5
+    order = np.argsort(-share, kind="stable")
+    place = np.argsort(order)
+    output = place[ending]
+    output[own] = place[ENDINGS + 1:]
+    rest = total + 0.5 * (distinct - np.bincount(ending[own], minlength=ENDINGS) + 1)
+    return counts, Counts(hashes, c, own, output, place[:ENDINGS], int(place[ENDINGS]), share[order] / share.sum(), rest,
+                          texts, tokens, int(distinct.sum()) + (texts > 0))
+
+
+def averaged(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of a piece of the parameters, weighted by the tokens that each task has seen."""
+    n, total = 0.0, 0.0
+    for batch in batches:
+        for weight, p in zip(batch["n"].to_numpy(), batch["p"], strict=True):
+            n, total = n + weight, total + weight * p.values.to_numpy().astype(np.float64)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([(total / n).astype(np.float32)])],
+                                     names=["piece", "p"])
 
 
 def trained_model(training: DataFrame, known: Counts) -> Model:
-    """The average, weighted by tokens, of what each task learns, once for each round."""
+    """The average of what each task learns, once for each round."""
     model = first_model(known.noise)
     for part in range(ROUNDS):
         def learn(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             own, n = Model(*(p.copy() for p in model)), 0
-            past, rng = [np.full_like(p, 0.1) for p in own], np.random.default_rng(7)
+            past, rng = Model(*(np.full_like(p, 0.1) for p in own)), np.random.default_rng(7)
+            noise = Noise(known.noise), Noise(class_shares(known.noise))
             for batch in batches:
                 for at in range(0, batch.num_rows, 200):
                     before, target, _ = examples(batch.column(0).slice(at, 200), known)
-                    train(own, before, target, known.noise, past, rng)
+                    train(own, before, target, noise, past, rng)
                     n += len(target)
             if n:
+                flat = own.flat()
+                pieces = [flat[at:at + PIECE] for at in range(0, len(flat), PIECE)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([float(n)]), pa.array([own.flat().astype(np.float64)])], names=["n", "p"])
+                    [pa.array(range(len(pieces)), pa.int32()), pa.array([float(n)] * len(pieces)), pa.array(pieces)],
+                    names=["piece", "n", "p"])
 
         texts = training.where(F.pmod("fold", F.lit(ROUNDS)) == part).select("words")
-        learnt = texts.mapInArrow(learn, "n double, p array<double>")
-        mean = learnt.select("n", F.posexplode("p").alias("i", "p")).groupBy("i").agg(
-            (F.sum(F.col("n") * F.col("p")) / F.sum("n")).alias("p")).toArrow().sort_by("i")
+        learnt = texts.mapInArrow(learn, "piece int, n double, p array<float>")
+        mean = learnt.groupBy("piece").applyInArrow(averaged, "piece int, p array<float>").toArrow().sort_by("piece")
         if mean.num_rows:
-            model = model.filled(mean["p"].to_numpy())
+            model = model.filled(mean["p"].combine_chunks().flatten().to_numpy())
     return model
 
 
@@ -191,13 +269,14 @@ def scored(docs: DataFrame) -> DataFrame:
     an end; a NULL doc_id counts as an empty one. Repeated rows count and score each.
     """
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
-    texts = docs.select("doc_id", (fold % 5 == 1).alias("held_out"), F.xxhash64("doc_id").alias("fold"),
-                        F.transform(words(ascii_lower(F.col("text"))), lambda w: F.xxhash64(w)).alias("words"))
+    texts = stored(docs.select(
+        "doc_id", (fold % 5 == 1).alias("held_out"), F.xxhash64("doc_id").alias("fold"),
+        F.transform(words(ascii_lower(F.col("text"))), word_id).alias("words")), "hashed-words")
     training = texts.where("not held_out")
     counts, known = count_words(training)
     model = trained_model(training, known)
     base = known.tokens + 0.5 * (known.distinct + 1)
-    is_other = known.output == known.other
+    log_rest = np.log10(known.rest)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_count = np.log10(known.counts + 0.5)
@@ -210,16 +289,14 @@ def scored(docs: DataFrame) -> DataFrame:
                 flat, lengths = hashes.flatten().to_numpy(), np.diff(hashes.offsets.to_numpy())
                 of = np.repeat(np.arange(n), lengths)
                 place, found = looked_up(flat, known)
-                place, of_found = place[found], of[found]
-                within = is_other[place]
                 rare = np.bincount(of[~found], minlength=n)
-                others = np.bincount(of_found[within], minlength=n) + rare
-                counted = np.bincount(of_found, log_count[place], n) if len(place) else np.zeros(n)
-                shared = np.bincount(of_found[within], log_count[place[within]], n) if within.any() else np.zeros(n)
+                log_c, shared = np.zeros(len(flat)), ~found
+                log_c[found], shared[found] = log_count[place[found]], ~known.own[place[found]]
+                within = (log_c - log_rest[flat & (ENDINGS - 1)])[shared]
                 yield pa.RecordBatch.from_arrays([
                     *part.columns[:3], pa.array(lengths + 1, pa.int64()), pa.array(lengths - rare, pa.int64()),
-                    pa.array(counted + np.log10(known.texts + 0.5) - (lengths + 1) * np.log10(base)),
-                    pa.array(log_p + shared - others * np.log10(known.rest)),
+                    pa.array(np.bincount(of, log_c, n) + np.log10(known.texts + 0.5) - (lengths + 1) * np.log10(base)),
+                    pa.array(log_p + np.bincount(of[shared], within, n)),
                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *rare]), pa.int32()), pa.array(flat[~found]))],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 

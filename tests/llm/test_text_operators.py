@@ -302,10 +302,12 @@ def test_scores_are_normalised_and_beat_word_counts(spark):
 
 
 def test_network_probabilities_sum_to_one():
-    noise = np.array([0.5, 0.3, 0.1, 0.1])
+    rng = np.random.default_rng(1)
+    noise = np.sort(rng.dirichlet(np.ones(11)))[::-1]
     model = language_model.first_model(noise)
-    before = np.tile(np.array([[0, 1, 2, 4]]), (4, 1))
-    assert np.exp(language_model.log_probabilities(model, before, np.arange(4))).sum() == pytest.approx(1, abs=1e-5)
+    model = model.filled(model.flat() + rng.normal(0, 1, len(model.flat())))
+    before = np.tile(np.array([[0, 1, 10, 11]]), (11, 1))
+    assert np.exp(language_model.log_probabilities(model, before, np.arange(11))).sum() == pytest.approx(1, abs=1e-5)
 
 
 # ------------------------------------------------------------------ classifier
