@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.llm.common import ascii_lower, row_key, stored, table, words
@@ -21,14 +21,15 @@ from statmart.llm.components import connected_components
 
 PERMUTATIONS, BANDS, SAMPLES_PER_BAND = 64, 25, 5
 
-#: Up to so many different sets in a band's group are all compared with each other at once.
-#: Larger groups are first compared with their most central sets, which links most of them.
-#: Then those still apart are compared with all the others.
+#: Sets that share a band are first compared with one of them, which links most of them. Up to so
+#: many are then all compared with each other, where they are still apart. Larger groups are compared
+#: with a few more of their sets first, then those still apart with all the others.
 SMALL_GROUP = 16
 OTHER_HUBS = 4
 
-#: Shingles that a task holds of either side while it compares the sets of a large group.
-TILE = 4_000_000
+#: Shingles that a task holds of either side while it compares the sets of a large group. Each set
+#: counts as so many more, which bounds the number of short ones.
+TILE, SET_COST = 4_000_000, 4_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,29 +99,41 @@ def sketches(docs: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray]
         sketcher(width, of, name), f"doc_id long, key long, set_id long, n_shingles long, {name} array<long>")
 
 
-def candidate_pairs(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of different sets, a < b, that may be similar, from (set_id, bands), and
-    the large groups (hub, set_id) whose other pairs are still to be compared.
+def pair(a: Column | str, b: Column | str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    In a large group each set is paired with the most central one, whose bands are shared by
-    most sets, and with a few others. In a family of edited copies the central set is closest
-    to the original, which most of the rest link to. Groups with the same central set are one.
+
+def band_groups(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sets that share a band, from (set_id, bands): small groups (key, n, set_id, hub), and large
+    ones (hub, others, set_id), which are one if they have the same hubs.
+
+    A large group's hub is its most central set, whose bands are shared by most sets: in a family
+    of edited copies it is closest to the original, which most of the rest link to.
     """
     keys = bands.select("set_id", F.explode("bands").alias("key"))
-    groups = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where("n > 1")
     shared = stored(keys.join(groups, "key"), "shared-bands")
-    small = shared.where(F.col("n") <= SMALL_GROUP)
-    near = small.alias("x").join(small.alias("y"), "key").where("x.set_id < y.set_id").select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    large = shared.where(F.col("n") > SMALL_GROUP)
+    large = shared.where(F.col("n") > SMALL_GROUP).drop("hub")
     weight = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
     central = F.max(F.struct("weight", "set_id"))["set_id"]
     others = [F.max(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id"))["set_id"] for i in range(OTHER_HUBS)]
-    hubs = large.join(weight, "set_id").groupBy("key").agg(F.array(central, *others).alias("hubs"))
-    placed = stored(large.join(hubs, "key").select("set_id", "hubs").distinct(), "large-groups")
-    far = placed.select("set_id", F.explode(F.array_distinct("hubs")).alias("hub"))
-    pairs = near.union(far.where("set_id <> hub").select(F.least("set_id", "hub"), F.greatest("set_id", "hub")))
-    return pairs.distinct(), placed.select(F.col("hubs")[0].alias("hub"), "set_id").distinct()
+    hubs = large.join(weight, "set_id").groupBy("key").agg(central.alias("hub"), F.array(*others).alias("others"))
+    placed = large.join(hubs, "key").select("hub", "others", "set_id").distinct()
+    return shared.where(F.col("n") <= SMALL_GROUP), stored(placed, "large-groups")
+
+
+def pairs_apart(small: DataFrame, large: DataFrame, named: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be similar and are in different components of ``named``."""
+    def placed(rows: DataFrame, of: str = "set_id", name: str = "component") -> DataFrame:
+        found = rows.join(named.select(F.col("set_id").alias(of), F.col("component").alias(name)), of, "left")
+        return found.withColumn(name, F.coalesce(name, of))
+
+    # A group of two was compared whole.
+    rows = placed(small.where("n > 2").select("key", "set_id"))
+    near = rows.alias("x").join(rows.alias("y"), "key").where("x.set_id < y.set_id and x.component <> y.component")
+    far = placed(placed(large.select("set_id", F.explode(F.array_distinct("others")).alias("other")).distinct()), "other", "to")
+    return near.select(*pair("x.set_id", "y.set_id")).union(
+        far.where("component <> to").select(*pair("set_id", "other"))).distinct()
 
 
 def link_finder(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -163,7 +176,7 @@ def missing_links(groups: DataFrame, named: DataFrame, sets: DataFrame, percent:
     main = each.groupBy("hub").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
     members = members.join(main.where("parts > 1"), "hub").join(sets, "set_id")
     members = stored(members.withColumn("apart", F.col("component") != F.col("main")).drop("main", "parts"), "members")
-    size = F.size("shingles").cast("long")
+    size = F.size("shingles").cast("long") + SET_COST
     tiles = members.groupBy("hub").agg(
         F.ceil(F.sum(F.when(F.col("apart"), size)) / TILE).cast("int").alias("n_left"),
         F.ceil(F.sum(size) / TILE).cast("int").alias("n_right"))
@@ -195,18 +208,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     distinct = of_sets.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     distinct = stored(distinct, "distinct-sets")
-    size = distinct.select("set_id", "n")
-    pairs, groups = candidate_pairs(distinct)
-    for side in ("a", "b"):
-        pairs = pairs.join(size.withColumnsRenamed({"set_id": side, "n": f"n_{side}"}), side)
-    pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(groups.select("set_id")).distinct()
-    sets = full_sets(docs, distinct, needed, width)
-    named = connected_components(confirmed(pairs, sets, percent)).withColumnRenamed("node", "set_id")
-    more = stored(missing_links(groups, named, sets, percent), "missing-links")
-    if not more.isEmpty():
-        links = named.select(F.col("set_id").alias("a"), F.col("component").alias("b")).union(more)
-        named = connected_components(links).withColumnRenamed("node", "set_id")
+    small, large = band_groups(distinct)
+    sets = full_sets(docs, distinct, small.select("set_id").union(large.select("set_id")).distinct(), width)
+    first = small.select("set_id", "hub").union(large.select("set_id", "hub")).where("set_id <> hub")
+    named = components(similar(first.select(*pair("set_id", "hub")).distinct(), distinct, sets, percent))
+    named = joined_components(named, similar(pairs_apart(small, large, named), distinct, sets, percent))
+    groups = large.select("hub", "set_id").distinct()
+    named = joined_components(named, missing_links(groups, named, sets, percent))
     grouped = distinct.select("set_id", "doc_id").join(named, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -226,15 +234,30 @@ def full_sets(docs: DataFrame, distinct: DataFrame, needed: DataFrame, width: in
     return stored(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "sets")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    both = pairs
+def similar(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough; ``sizes`` has each set's n."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}")), side)
+    both = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
     for side in ("a", "b"):
         both = both.join(sets.withColumnsRenamed({"set_id": side, "shingles": f"set_{side}"}), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
+def components(links: DataFrame) -> DataFrame:
+    """(set_id, component) of every set with a link."""
+    return connected_components(links).withColumnRenamed("node", "set_id")
+
+
+def joined_components(named: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links (a, b) between them."""
+    links = stored(links, "more-links")
+    if links.isEmpty():
+        return named
+    return components(named.select(F.col("set_id").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups over the ``documents`` table, on four-word shingles."""
     docs = table(spark, root, "documents")
