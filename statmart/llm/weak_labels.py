@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.common import row_key, table, words
+from statmart.llm.common import row_key, stored, table, words
 
-#: Texts that train a model at most, and distinct words of each; longer texts are scored only.
+#: Texts that train a model at most, and about how many distinct words of each, chosen by a hash.
 TRAINING_TEXTS, TRAINING_WORDS = 10_000, 4_000
 
 #: Features are hashed words, and the votes themselves in buckets of their own.
@@ -64,12 +64,28 @@ def insistent_stems(said: Column) -> Column:
     return F.array_distinct(F.filter(neighbours, lambda p: p["a"] == p["b"])["a"])
 
 
-def learnt_stems(said: DataFrame, labels: DataFrame) -> list[str]:
+def distinct_hits(said: Column, chosen: list[str]) -> Column:
+    """Number of the chosen words that are said."""
+    return F.size(F.array_distinct(F.filter(said, lambda w: w.isin(*chosen))))
+
+
+def bare_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with the lower-case ``words`` of their ``text``, without punctuation, and the ``stems``."""
+    text = F.coalesce("text", F.lit(""))
+    # Exploding a list of one keeps the optimiser from splitting the text again for each use.
+    bare = words(F.regexp_replace(F.lower(text), PUNCTUATION, ""))
+    said = docs.withColumn("text", text).select("*", F.explode(F.array(bare)).alias("words"))
+    return said.withColumn("stems", insistent_stems(F.col("words")))
+
+
+def learnt_stems(docs: DataFrame, labels: DataFrame) -> list[str]:
     """Stems that mark abusive texts among those labelled by hand (doc_id, toxic)."""
     part = min(1.0, LABELLED_TEXTS / max(1, labels.count()))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = labels.where("toxic is not null").where(place < int(part * 1_000_000))
-    stems = said.select("doc_id", F.explode("stems").alias("stem")).join(chosen.select("doc_id", "toxic"), "doc_id")
+    chosen = labels.where("toxic is not null").where(place < int(part * 1_000_000)).select("doc_id", "toxic")
+    # About LABELLED_TEXTS rows at most, so that only the labelled texts are split into words.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    stems = bare_words(labelled).select("toxic", F.explode("stems").alias("stem"))
     counts = stems.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count("*").alias("n"))
     marked = counts.where((F.col("bad") >= STEM_TEXTS) & (F.col("bad") >= STEM_SHARE * F.col("n")))
     return [r["stem"] for r in marked.orderBy(F.desc("bad"), "stem").limit(LEARNT_STEMS).collect()]
@@ -82,7 +98,7 @@ def tasks(learnt: list[str]) -> tuple[Task, Task]:
     letters = share(r"\p{L}", text)
     capitals = share(r"\p{Lu}", text) / F.greatest(letters, F.lit(1e-6))
     symbols = share(r"#*$%&|<>{}\[\]=_~^", text)
-    found = [F.size(F.array_intersect(said, F.array(*map(F.lit, x)))) for x in (NAMES, CONTEMPT)]
+    found = [distinct_hits(said, x) for x in (NAMES, CONTEMPT)]
     junk = [
         F.when(n < 10, True).when(n >= 30, False),
         F.when(symbols > 0.03, True).when(symbols < 0.002, False),
@@ -93,7 +109,7 @@ def tasks(learnt: list[str]) -> tuple[Task, Task]:
     ]
     abuse = [found[0] > 0, found[1] > 0, found[0] + found[1] > 1]
     if learnt:
-        marked = F.size(F.array_intersect("stems", F.array(*map(F.lit, learnt))))
+        marked = distinct_hits(F.col("stems"), learnt)
         abuse += [marked > 0, found[0] + found[1] + 2 * marked > 1]
     return Task("junk", junk), Task("abuse", abuse)
 
@@ -143,24 +159,20 @@ def judged(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
 
     A NULL, empty or blank text has no words and is not kept. Repeated rows get a row each.
     """
-    text = F.coalesce("text", F.lit(""))
-    # Exploding a list of one keeps the optimiser from splitting the text again for each use.
-    bare = words(F.regexp_replace(F.lower(text), PUNCTUATION, ""))
-    said = docs.select("doc_id", text.alias("text"), F.explode(F.array(bare)).alias("words"))
-    said = said.withColumn("stems", insistent_stems(F.col("words")))
+    said = bare_words(docs.select("doc_id", "text"))
     hashed = F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int")))
-    kinds = tasks(learnt_stems(said, labels) if labels is not None else [])
+    kinds = tasks(learnt_stems(docs, labels) if labels is not None else [])
     votes = [F.array(*[F.coalesce(v.cast("int"), F.lit(-1)) for v in t.votes]).alias(t.name) for t in kinds]
     marks = F.transform(F.concat("junk", "abuse"), lambda v, i: v + 1 + 3 * i + WORD_BUCKETS)
     voted = said.select("doc_id", (F.size("words") > 0).alias("any"), hashed.alias("words"),
                         row_key(F.col("doc_id"), F.col("text")).alias("key"), *votes)
-    voted = voted.withColumn("buckets", F.concat("words", marks))
+    voted = stored(voted, "votes").withColumn("buckets", F.concat("words", marks))
     patterns = voted.groupBy(*[t.name for t in kinds]).agg(F.count("*").alias("n")).toArrow()  # at most 3 ** heuristics
     total = sum(patterns["n"].to_pylist())
     part = min(1.0, TRAINING_TEXTS / max(1, total))
     place = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
-    sample = voted.where((place < part) & (F.size("words") <= TRAINING_WORDS))
-    sample = sample.select("buckets", "junk", "abuse").limit(TRAINING_TEXTS).toArrow()
+    some = F.filter("words", lambda w: F.pmod(F.xxhash64(w, "key"), F.size("words")) < TRAINING_WORDS)
+    sample = voted.where(place < part).select(F.concat(some, marks).alias("buckets"), "junk", "abuse").limit(TRAINING_TEXTS).toArrow()
     features = [np.array(b, dtype=np.int64) for b in sample["buckets"].to_pylist()]
     models = []
     for t in kinds:
