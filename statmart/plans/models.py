@@ -274,7 +274,7 @@ def player_team(enriched: DataFrame, seed: DataFrame, keep: list[str] | None = N
 NULL_SPREAD = 1024
 
 
-def _weighted_rows(enriched: DataFrame, seed: DataFrame, grain: str, keep: list[str]) -> DataFrame:
+def weighted_rows(enriched: DataFrame, seed: DataFrame, grain: str, keep: list[str]) -> DataFrame:
     """Rows of the summary's input with the weights that stand for the score join.
 
     With ``grain='player'`` each enriched row stands for k rows of the player-team
@@ -313,7 +313,7 @@ def _weighted_rows(enriched: DataFrame, seed: DataFrame, grain: str, keep: list[
 
 
 def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact team summary of weighted rows (see ``_weighted_rows``).
+    """Exact team summary of weighted rows (see ``weighted_rows``).
 
     Two aggregation levels: per group and player first (partial sums; a hot group is
     combined map-side), then per group, where counting non-NULL player ids gives the
@@ -363,7 +363,7 @@ def team_summary(enriched: DataFrame, seed: DataFrame, as_of: dt.datetime,
     from zero, from exact values. Ordered by impact (NULL first), then names.
     """
     k = keep or []
-    rows = _weighted_rows(enriched, seed, grain, k)
+    rows = weighted_rows(enriched, seed, grain, k)
     out = summarize(rows, [*k, *SUMMARY_KEYS]).withColumn("loaded_at", _stamp(as_of))
     if ordered:
         out = out.orderBy(*[F.col(c).asc() for c in k], *summary_order())

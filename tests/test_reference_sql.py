@@ -9,11 +9,13 @@ import os
 
 import pytest
 
-from statmart.plans import headcount, history, ingest, quality, refresh, reload, reports, rosters
+from statmart.plans import headcount, history, ingest, quality, reconciliation, refresh, reload, reports, rosters, stints
 from statmart.plans.sql import reference_queries
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
+    "player_team_stints": stints.player_team_stints,
+    "summary_reconciliation": reconciliation.summary_reconciliation,
     "team_summary": reports.team_summary,
     "team_summary_row_grain": reports.team_summary_row_grain,
     "team_summary_history": reports.team_summary_history,
