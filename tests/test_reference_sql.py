@@ -9,11 +9,12 @@ import os
 
 import pytest
 
-from statmart.plans import headcount, history, ingest, quality, reconciliation, refresh, reload, reports, rosters, stints
+from statmart.plans import corrections, headcount, history, ingest, quality, reconciliation, refresh, reload, reports, rosters, stints
 from statmart.plans.sql import reference_queries
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
+    "correction_impact": corrections.correction_impact,
     "player_team_stints": stints.player_team_stints,
     "summary_reconciliation": reconciliation.summary_reconciliation,
     "team_summary": reports.team_summary,
