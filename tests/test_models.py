@@ -87,3 +87,12 @@ def test_rates_guard_zero_negative_and_nan_minutes(spark):
 def test_coach_name_is_null_when_a_part_is_null(spark):
     names = {r.coach_id: r.coach_name for r in m.staged_coaches(base_case(spark).coaches).collect()}
     assert names == {100: "Kim Rao", 200: None}
+
+
+def test_summary_holds_one_row_per_group_in_memory(spark):
+    """Players are counted while rows are sorted by player, not in a table of all players of a task."""
+    t = base_case(spark)
+    enriched = m.enriched_week(t.fact, t.players, t.teams, t.coaches, 1)
+    plan = m.team_summary(enriched, t.seed, T1, ordered=False)._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("player_id" in line.split("functions=")[0] for line in grouped)
