@@ -12,6 +12,7 @@ from statmart import schemas
 from statmart.plans import ingest
 from statmart.sources import landed
 from statmart.sources.store import VersionedTable
+from tests.fixtures import fact_row
 
 # Made-up landed lines for the tests; some are deliberately malformed.
 COACH_LINES = [
@@ -141,3 +142,12 @@ def test_csv_round_trip_to_the_letter(spark, workdir):
     assert '" padded "' in text and text.count("id,name,at,x") >= 1
     back = landed.read_csv(spark, f"{workdir}/csv", df.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_a_published_batch_does_not_get_a_file_from_every_task(spark, workdir):
+    """Rows are dealt out by batch before they are written, so no task holds rows of all batches."""
+    rows = [fact_row(p, 10, "0.5", 10, batch=b, line_no=p) for b in (1, 2) for p in range(1, 9)]
+    spark.createDataFrame(rows, schemas.RAW_PLAYER_STATS).repartition(4).write.parquet(f"{workdir}/raw_player_stats.parquet")
+    published = ingest.landing_publish(spark, workdir, f"{workdir}/out")
+    assert sorted((r.batch_id, r.line_no) for r in published.collect()) == [(b, p) for b in (1, 2) for p in range(1, 9)]
+    assert len(published.inputFiles()) == 2
