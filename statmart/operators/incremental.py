@@ -6,13 +6,16 @@
 * ``sync_schema``: aligns a target's columns to a new batch (added columns NULL,
   removed ones dropped, types followed).
 * ``upsert``: merge by key with NULL equal to NULL; nothing is deleted.
-* ``scd2_versions`` / ``scd2_apply``: type-2 history, in bulk over many batches or one
-  batch at a time against the stored open versions.
+* ``scd2_versions`` / ``scd2_step`` / ``scd2_apply``: type-2 history, in bulk over many
+  batches or one batch at a time against the stored open versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,50 +149,64 @@ def scd2_versions(
     )
 
 
-def scd2_apply(
+def scd2_step(
     open_versions: DataFrame,
     batch: DataFrame,
     keys: list[str],
     time: str,
     tracked: list[str],
+    first_by: list[str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-) -> tuple[DataFrame, DataFrame]:
-    """Apply one batch (one row per key) to the open versions of a type-2 history.
+) -> DataFrame:
+    """Apply one batch to the open versions of a type-2 history; of each key, its first row by ``first_by``.
+
+    Returns the versions that the batch closes (``state`` is 'closed', ``valid_to`` set) and the
+    open versions afterwards (untouched, plus newly opened; ``state`` is 'open'). Closed versions
+    are final and can be appended to storage; only the open set is rewritten per batch.
 
-    Returns ``(closed, open)``: the versions this batch closes, with ``valid_to`` set,
-    and the open versions afterwards (untouched, plus newly opened). Closed versions are
-    final and can be appended to storage; only the open set is rewritten per batch.
+    Both sides are dealt out by key together, once. A key's open version sorts before its batch
+    rows, so the first two rows of a key decide, and each task keeps only two before the shuffle.
     """
-    cols = [c for c in batch.columns]
-    o = open_versions.alias("o")
-    b = batch.where(F.col(time).isNotNull()).alias("b")
-    joined = b.join(
-        o,
-        [F.col(f"b.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys],
-        "left",
-    )
-    has_open = F.col(f"o.{valid_from}").isNotNull()
-    changed = F.lit(not tracked)
-    for c in tracked:
-        changed = changed | ~F.col(f"b.{c}").eqNullSafe(F.col(f"o.{c}"))
-    opens = (~has_open) | ((F.col(f"b.{time}") > F.col(f"o.{valid_from}")) & changed)
-    decided = joined.where(opens)
-    new_versions = decided.select(
-        *[F.col(f"b.{c}").alias(c) for c in cols],
-        F.col(f"b.{time}").alias(valid_from),
-        F.lit(None).cast(T.TimestampNTZType()).alias(valid_to),
-    )
-    closed = decided.where(has_open).select(
-        *[F.col(f"o.{c}").alias(c) for c in cols],
-        F.col(f"o.{valid_from}").alias(valid_from),
-        F.col(f"b.{time}").alias(valid_to),
-    )
-    closing_keys = decided.where(has_open).select(*[F.col(f"b.{k}").alias(k) for k in keys])
-    still_open = open_versions.join(
-        closing_keys, null_safe_equal(open_versions, closing_keys, keys), "left_anti"
-    )
-    return closed, still_open.unionByName(new_versions)
+    cols = [c for c in open_versions.columns if c not in (valid_from, valid_to)]
+    order = [f"__by{i}" for i in range(len(first_by))]
+    types = batch.select(*first_by).schema.fields
+    old = open_versions.select("*", F.lit(True).alias("__old"), *[
+        F.lit(None).cast(f.dataType).alias(o) for f, o in zip(types, order, strict=True)])
+    new = batch.select(*cols, F.col(time).alias(valid_from), F.lit(None).cast(T.TimestampNTZType()).alias(valid_to),
+                       F.lit(False).alias("__old"), *[F.col(c).alias(o) for c, o in zip(first_by, order, strict=True)])
+    w = Window.partitionBy(*keys).orderBy(F.desc("__old"), *[F.asc_nulls_last(o) for o in order])
+    pair = old.unionByName(new).withColumn("__nth", F.row_number().over(w)).where("__nth <= 2")
+    side = F.struct("__old", valid_from, *tracked)
+    beside = pair.select("*", F.lag(side).over(w).alias("__before"), F.lead(side).over(w).alias("__after"))
+
+    def replaces(later: Column | None, earlier: Column | None) -> Column:
+        def of(row: Column | None, c: str) -> Column:
+            return F.col(c) if row is None else row[c]
+
+        changed = reduce(or_, [_differs(of(later, c), of(earlier, c)) for c in tracked], F.lit(not tracked))
+        return F.coalesce((of(later, valid_from) > of(earlier, valid_from)) & changed, F.lit(False))
+
+    closes = F.col("__old") & replaces(F.col("__after"), None)
+    first = F.col("__before").isNull()
+    opens = F.col(valid_from).isNotNull() & (first | (F.col("__before")["__old"] & replaces(None, F.col("__before"))))
+    return beside.where(F.col("__old") | opens).select(
+        *cols, valid_from, F.when(closes, F.col("__after")[valid_from]).alias(valid_to),
+        F.when(closes, "closed").otherwise("open").alias("state"))
+
+
+def scd2_apply(
+    open_versions: DataFrame,
+    batch: DataFrame,
+    keys: list[str],
+    time: str,
+    tracked: list[str],
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> tuple[DataFrame, DataFrame]:
+    """``scd2_step`` for a batch with one row per key, as ``(closed, open)`` versions."""
+    after = scd2_step(open_versions, batch, keys, time, tracked, [], valid_from, valid_to)
+    return after.where("state = 'closed'").drop("state"), after.where("state = 'open'").drop("state")
 
 
 def valid_at(history: DataFrame, at, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:

@@ -19,7 +19,7 @@ from statmart.functions.columns import moment
 from statmart.operators.incremental import (
     high_water_mark,
     newer_than,
-    scd2_apply,
+    scd2_step,
     scd2_versions,
     upsert,
     valid_at,
@@ -212,30 +212,22 @@ def apply_snapshot_week(spark: SparkSession, fact: DataFrame, batch: int, work:
     cur = table.current()
     if cur is not None and cur["meta"].get("week", 0) >= batch:
         return
-    closed, still_open = _after_week(spark, cur, fact, batch)
-    both = closed.withColumn("state", F.lit("closed")).unionByName(
-        still_open.select(*STORED_COLUMNS).withColumn("state", F.lit("open")))
-    table.write(both, meta={"week": batch}, partition_by=["state"])
+    table.write(_after_week(spark, cur, fact, batch), meta={"week": batch}, partition_by=["state"])
 
 
-def _after_week(spark: SparkSession, cur: dict | None, fact: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-    """Versions that week ``batch`` closes, and the open ones after it."""
-    week = m.week_fact(fact, batch).select(*WEEK_COLUMNS)
-    if cur is None:
-        current = week.limit(0).select(
-            *week.columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    else:
-        current = _week_state(spark, cur["path"], "open")
-    return scd2_apply(current, week, FACT_KEYS, "loaded_at", schemas.FACT_MEASURES)
+def _after_week(spark: SparkSession, cur: dict | None, fact: DataFrame, batch: int) -> DataFrame:
+    """Versions that week ``batch`` closes, and the open ones after it, told apart by ``state``."""
+    current = spark.createDataFrame([], _WEEK_SCHEMA).drop("state") if cur is None else _week_state(spark, cur["path"], "open")
+    return scd2_step(current, fact.where(F.col("batch_id") == batch), FACT_KEYS, "loaded_at",
+                     schemas.FACT_MEASURES, ["line_no", "source_file"])
 
 
 def read_history_with_week(spark: SparkSession, fact: DataFrame, batch: int, work: str) -> DataFrame:
     """The stored history as it would be after week ``batch``; nothing is stored."""
     markers = VersionedTable(spark, f"{work}/weeks").versions()
-    closed, still_open = _after_week(spark, markers[-1] if markers else None, fact, batch)
+    after = _after_week(spark, markers[-1] if markers else None, fact, batch)
     parts = [_week_state(spark, mk["path"], "closed") for mk in _since_rewrite(markers)]
-    return reduce(DataFrame.unionByName, [*parts, closed, still_open]).select(*SNAPSHOT_COLUMNS)
+    return reduce(DataFrame.unionByName, [*parts, after.drop("state")]).select(*SNAPSHOT_COLUMNS)
 
 
 def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.columns import rounded_ratio
 from statmart.operators import checks as q
-from statmart.operators.incremental import high_water_mark, newer_than, scd2_apply, scd2_versions, upsert, valid_at
+from statmart.operators.incremental import high_water_mark, newer_than, scd2_apply, scd2_step, scd2_versions, upsert, valid_at
 from statmart.operators.ordering import numbered
 from statmart.plans import models as m
 from tests.fixtures import T1, T2, T3, base_case
@@ -138,3 +138,18 @@ def test_numbered_positions_are_consecutive(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("v"))
     rows = numbered(df, [F.col("v").desc()], "position").collect()
     assert sorted((r.position, r.v) for r in rows) == [(i + 1, 499 - i) for i in range(500)]
+
+
+def test_a_type2_step_deals_rows_out_once(spark):
+    """Open versions and the batch share one shuffle; only the first row of a repeated key counts."""
+    def rows(*values):
+        return spark.createDataFrame(values, "player_id long, points int, loaded_at timestamp_ntz, line_no long")
+
+    old = spark.createDataFrame([(1, 5, T1, T1, None), (None, 7, T1, T1, None), (3, 1, T1, T1, None)],
+                                "player_id long, points int, loaded_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    batch = rows((1, 6, T2, 1), (1, 9, T3, 2), (None, 7, T2, 3), (4, 2, None, 4), (4, 3, T2, 5), (5, 4, T2, 7), (5, 8, T2, 6))
+    after = scd2_step(old, batch, ["player_id"], "loaded_at", ["points"], ["line_no"])
+    assert {(r.player_id, r.points, r.valid_from, r.valid_to, r.state) for r in after.collect()} == {
+        (1, 5, T1, T2, "closed"), (1, 6, T2, None, "open"), (None, 7, T1, None, "open"), (3, 1, T1, None, "open"),
+        (5, 8, T2, None, "open")}
+    assert after._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
