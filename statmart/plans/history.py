@@ -96,10 +96,11 @@ def incremental_player_stats(spark: SparkSession, root: str, work: str | None =
 def apply_weeks(table: MergedTable, t: RawTables, batches: list[int]) -> None:
     """Apply ``batches`` in order to the stored enriched table, committing each week.
 
-    Each week reads only its own batch (the filter reaches the scan, and prunes whole
-    folders when the fact is stored by batch) and writes only the rows it takes. The mark
-    after each week follows from the week's greatest stamp, taken for all weeks in one
-    small aggregate up front. Weeks already committed are skipped.
+    Several weeks are joined with names together and laid out by week first, so that the
+    dimensions are read and sent to the executors once and not for every week. Each week
+    then reads its own folder and writes only the rows it takes. The mark after each week
+    follows from the week's greatest stamp, taken for all weeks in one small aggregate up
+    front. Weeks already committed are skipped.
     """
     done, mark = table.meta().get("week", 0), _ts(table.meta().get("mark"))
     todo = [b for b in sorted(batches) if b > done]
@@ -108,8 +109,18 @@ def apply_weeks(table: MergedTable, t: RawTables, batches: list[int]) -> None:
     weekly = m.weekly_facts(t.fact.where(F.col("batch_id").isin(todo)))
     week_max = {r["batch_id"]: r["wmax"] for r in
                 weekly.groupBy("batch_id").agg(F.max("loaded_at").alias("wmax")).collect()}
+    laid_out = None
+    if len(todo) > 1:
+        laid_out = scratch_dir(table.spark, "enriched-weeks")
+        m.enrich(weekly, t.players, t.teams, t.coaches, keep=["batch_id"]).write.partitionBy("batch_id").parquet(laid_out)
     for batch in todo:
-        newer = incremental_step(None, mark, m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch))
+        if laid_out is None:
+            rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, batch)
+        elif batch in week_max:
+            rows = table.spark.read.schema(m.ENRICHED_SCHEMA).parquet(f"{laid_out}/batch_id={batch}")
+        else:  # no row of this week has landed
+            rows = table.spark.createDataFrame([], m.ENRICHED_SCHEMA)
+        newer = incremental_step(None, mark, rows)
         latest = week_max.get(batch)
         if latest is not None and (mark is None or latest > mark):
             mark = latest

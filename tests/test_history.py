@@ -102,3 +102,14 @@ def test_a_merged_table_stores_only_what_each_run_adds(spark, workdir):
     assert len(again.parts()) == 1 and again.meta()["week"] == 3
     again.add(rows((2, "e")), {"week": 4})
     assert as_set(again.read()) == {(1, "a"), (None, "d"), (2, "e"), (3, None)}
+
+
+def test_a_replay_joins_names_once_for_all_weeks(spark, workdir, monkeypatch):
+    """The dimensions are not read and sent out again for every week; a week without rows adds none."""
+    root = os.path.join(workdir, "tables")
+    t = write_tables(spark, root)
+    joined, enrich = [], history.m.enrich
+    monkeypatch.setattr(history.m, "enrich", lambda *a, **k: joined.append(1) or enrich(*a, **k))
+    replayed = as_set(history.merge_replay(spark, root, os.path.join(workdir, "a"), through=5))
+    assert len(joined) == 1
+    assert replayed == as_set(history.merge_replay_closed_form(t, 5))
