@@ -96,3 +96,18 @@ def test_summary_holds_one_row_per_group_in_memory(spark):
     plan = m.team_summary(enriched, t.seed, T1, ordered=False)._jdf.queryExecution().executedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
     assert grouped and not any("player_id" in line.split("functions=")[0] for line in grouped)
+
+
+def test_enrichment_joins_stored_rows_twice(spark):
+    """Both team dimensions are one side of one join, so each is sent out once."""
+    t = base_case(spark)
+    plan = m.enriched_week(t.fact, t.players, t.teams, t.coaches, 1)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Join" in line and "LeftOuter" in line for line in plan.splitlines()) == 2
+
+
+def test_teams_without_an_abbreviation_or_a_coach_keep_what_they_have(spark):
+    t = base_case(spark, extra_fact=[fact_row(6, 40, "0.5", 10, line_no=7), fact_row(7, None, "0.5", 10, line_no=8)],
+                  extra_coaches=[(40, 400, "Max", "Ito", "Head Coach", 3), (None, 500, "Pat", "Low", "Head Coach", 4)])
+    rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, 1).collect()
+    assert {(r.player_id, r.team_abbreviation, r.coach_name) for r in rows if r.player_id >= 5} == {
+        (5, "CCC", None), (6, None, "Max Ito"), (7, None, None)}
