@@ -248,6 +248,26 @@ def apply_snapshot_weeks(spark: SparkSession, fact: DataFrame, batches: list[int
         apply_snapshot_week(spark, fact, batch, work)
 
 
+def apply_snapshot_span(spark: SparkSession, fact: DataFrame, batches: list[int], work: str) -> None:
+    """Apply ``batches``, which arrived together, to the type-2 history under ``work`` in one commit.
+
+    The open versions stand before the new weeks of their keys, and each key's rows apply in batch
+    order, so the versions are those of week after week, but the open ones are stored only once.
+    Stored rows are dealt out by player once, for the first row of each week and the versions.
+    """
+    table = VersionedTable(spark, f"{work}/weeks")
+    cur = table.current()
+    done = 0 if cur is None else cur["meta"].get("week", 0)
+    todo = [b for b in batches if b > done]
+    if not todo:
+        return
+    rows = m.weekly_facts(m.by_player(fact.where(F.col("batch_id").isin(todo)))).select(*WEEK_COLUMNS)
+    if cur is not None:
+        rows = _week_state(spark, cur["path"], "open").select(*WEEK_COLUMNS).unionByName(rows)
+    state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+    table.write(versions_of(rows).withColumn("state", state), meta={"week": max(todo)}, partition_by=["state"])
+
+
 def fact_snapshot(spark: SparkSession, root: str, work: str | None = None,
                   through: int = LAST_LOADED_WEEK) -> DataFrame:
     """Weekly type-2 job: apply weeks 1..B in order, committing after each week.

@@ -225,9 +225,9 @@ def merge_stream(spark: SparkSession, source: str, dims: RawTables, work: str, c
 
 def snapshot_stream(spark: SparkSession, source: str, work: str, checkpoint: str,
                     trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
-    """Type-2 statistics history kept current from the stream, one step per week."""
+    """Type-2 statistics history kept current from the stream; weeks that arrive together share a commit."""
     stored = f"{work}/history"
     steps = WeeklySteps(spark, source, work, checkpoint,
-                        lambda rows, batches: history.apply_snapshot_weeks(spark, rows, batches, stored), trigger_bytes)
+                        lambda rows, batches: history.apply_snapshot_span(spark, rows, batches, stored), trigger_bytes)
     steps.run()
     return history.read_history_with_week(spark, *steps.newest(), stored)

@@ -171,3 +171,10 @@ def test_merge_stream_equals_the_replay(spark, workdir):
     merged = weekly.merge_stream(spark, f"{workdir}/loads", t, f"{workdir}/m", f"{workdir}/m-cp")
     t.fact = spark.createDataFrame(FACTS, schemas.RAW_PLAYER_STATS)
     assert sorted(map(str, merged.collect())) == sorted(map(str, history.merge_replay_closed_form(t, 3).collect()))
+
+
+def test_weeks_that_arrive_together_store_open_versions_once(spark, workdir):
+    write_weeks(spark, f"{workdir}/loads", FACTS)
+    weekly.snapshot_stream(spark, f"{workdir}/loads", f"{workdir}/s", f"{workdir}/s-cp")
+    stored = VersionedTable(spark, f"{workdir}/s/history/weeks").versions()
+    assert [v["meta"]["week"] for v in stored] == [2]
