@@ -144,7 +144,7 @@ def team_summary_history(spark: SparkSession, root: str,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The team summary of every loaded week at once, keyed by batch_id."""
     t = _raw(spark, root)
-    e = m.enrich(m.weekly_facts(t.fact), t.players, t.teams, t.coaches, keep=["batch_id"])
+    e = m.enrich(m.weekly_facts(m.by_player(t.fact)), t.players, t.teams, t.coaches, keep=["batch_id"])
     return m.team_summary(e, t.seed, as_of, keep=["batch_id"], ordered=False)
 
 

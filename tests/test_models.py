@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from statmart.plans import models as m
+from statmart.plans import models as m, reports
 from tests.fixtures import T1, base_case, fact_row
 
 
@@ -111,3 +111,16 @@ def test_teams_without_an_abbreviation_or_a_coach_keep_what_they_have(spark):
     rows = m.enriched_week(t.fact, t.players, t.teams, t.coaches, 1).collect()
     assert {(r.player_id, r.team_abbreviation, r.coach_name) for r in rows if r.player_id >= 5} == {
         (5, "CCC", None), (6, None, "Max Ito"), (7, None, None)}
+
+
+def test_parts_follow_the_size_of_the_table(spark):
+    rows = spark.range(1000, numPartitions=3).withColumnRenamed("id", "player_id")
+    more = spark.range(4000, numPartitions=12).withColumnRenamed("id", "player_id")
+    assert m.by_player(more).rdd.getNumPartitions() == 4 * m.by_player(rows).rdd.getNumPartitions()
+
+
+def test_weekly_rows_stay_where_they_were_dealt_out_by_player(spark, sf0001):
+    plan = reports.team_summary_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "player_id" in line]
+    assert sum("REPARTITION_BY_NUM" in line for line in dealt) == 1
+    assert not any("batch_id" in line for line in dealt)
