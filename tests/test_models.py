@@ -124,3 +124,9 @@ def test_weekly_rows_stay_where_they_were_dealt_out_by_player(spark, sf0001):
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "player_id" in line]
     assert sum("REPARTITION_BY_NUM" in line for line in dealt) == 1
     assert not any("batch_id" in line for line in dealt)
+
+
+def test_summary_sorts_rows_by_player_once(spark, sf0001):
+    plan = reports.team_summary_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window [" in line and "__salt" in line]
+    assert len(windows) == 1
