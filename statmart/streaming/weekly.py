@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statmart import schemas
 from statmart.functions.columns import moment
@@ -105,13 +106,16 @@ class WeeklySteps:
     ``weeks_step(rows, batches)`` receives the rows of every week that became complete
     in a micro-batch, in batch order; a step that must apply weeks one after another (a
     merge, a history) loops over them and commits each, and skips weeks it already
-    committed, so a restart in the middle of a step resumes exactly.
+    committed, so a restart in the middle of a step resumes exactly. Only ``columns`` are
+    staged (all by default).
     """
 
     def __init__(self, spark: SparkSession, source: str, work: str, checkpoint: str,
                  weeks_step: Callable[[DataFrame, list[int]], None],
-                 trigger_bytes: int = TRIGGER_BYTES):
+                 trigger_bytes: int = TRIGGER_BYTES, columns: list[str] | None = None):
         self.spark = spark
+        self.schema = schemas.RAW_PLAYER_STATS if columns is None else T.StructType(
+            [schemas.RAW_PLAYER_STATS[c] for c in columns])
         self.source = source
         self.checkpoint = checkpoint
         self.weeks_step = weeks_step
@@ -123,7 +127,7 @@ class WeeklySteps:
     def _known_weeks(self) -> set[int]:
         """Weeks staged so far (listed once after a restart, then kept current)."""
         if self._weeks is None:
-            rows = self.staged.read(schemas.RAW_PLAYER_STATS)
+            rows = self.staged.read(self.schema)
             self._weeks = set() if rows is None else {
                 r[0] for r in rows.select("batch_id").distinct().collect()}
         return self._weeks
@@ -136,18 +140,17 @@ class WeeklySteps:
         ready = sorted(b for b in self._weeks if b not in done and b < last)
         if not ready:
             return
-        staged = self.staged.read(schemas.RAW_PLAYER_STATS)
+        staged = self.staged.read(self.schema)
         self.weeks_step(staged.where(F.col("batch_id").isin(ready)), ready)
         self.applied.write(weeks_key(ready), None)
 
     def _process(self, df: DataFrame, epoch_id: int) -> None:
-        df = df.persist()
         known = self._known_weeks()
         # batch_id stays a column: weeks arrive in order, so each epoch's files cover few
         # weeks and their min/max statistics prune a week's read.
-        self.staged.write(f"epoch={epoch_id:08d}", df.sortWithinPartitions("batch_id"))
-        known.update(r[0] for r in df.select("batch_id").distinct().collect())
-        df.unpersist()
+        path = self.staged.write(f"epoch={epoch_id:08d}", df.select(*self.schema.names).sortWithinPartitions("batch_id"))
+        staged = self.spark.read.schema(self.schema).parquet(path)
+        known.update(r[0] for r in staged.select("batch_id").distinct().collect())
         self.apply_complete()
 
     def run(self) -> None:
@@ -165,7 +168,11 @@ class WeeklySteps:
     def newest(self) -> tuple[DataFrame, int]:
         """The rows so far of the newest week, which no step has seen yet, and its number."""
         week = max(self._known_weeks())
-        return self.staged.read(schemas.RAW_PLAYER_STATS).where(F.col("batch_id") == week), week
+        return self.staged.read(self.schema).where(F.col("batch_id") == week), week
+
+
+#: What the row checks read.
+CHECKED_COLUMNS = ["batch_id", "player_id", "team_id", "min", "pts", "reb", "ast", "stl", "blk", "tov"]
 
 
 def weeks_check_counts(rows: DataFrame) -> DataFrame:
@@ -202,7 +209,7 @@ def check_counts(spark: SparkSession, source: str, work: str, checkpoint: str,
         if todo := [b for b in batches if b not in done]:
             report.write(weeks_key(todo), weeks_check_counts(rows.where(F.col("batch_id").isin(todo))))
 
-    steps = WeeklySteps(spark, source, work, checkpoint, weeks_step, trigger_bytes)
+    steps = WeeklySteps(spark, source, work, checkpoint, weeks_step, trigger_bytes, CHECKED_COLUMNS)
     steps.run()
     newest, stored = weeks_check_counts(steps.newest()[0]), report.read()
     return newest if stored is None else stored.unionByName(newest)

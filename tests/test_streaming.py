@@ -12,6 +12,7 @@ from statmart.streaming import weekly
 from statmart.sources import landed
 from statmart.sources.store import VersionedTable
 from statmart.streaming.arrival import ArrivalIngest, landed_summaries, publish_to_models
+from statmart.streaming.commits import CommitLog
 from tests.fixtures import T1, T2, T3, base_case, fact_row
 
 FACT_HEADER = "player_id,team_id,w_pct,min,fg_pct,fg3_pct,ft_pct,reb,ast,stl,blk,tov,pts,plus_minus,loaded_at"
@@ -178,3 +179,9 @@ def test_weeks_that_arrive_together_store_open_versions_once(spark, workdir):
     weekly.snapshot_stream(spark, f"{workdir}/loads", f"{workdir}/s", f"{workdir}/s-cp")
     stored = VersionedTable(spark, f"{workdir}/s/history/weeks").versions()
     assert [v["meta"]["week"] for v in stored] == [2]
+
+
+def test_row_checks_stage_only_what_they_read(spark, workdir):
+    write_weeks(spark, f"{workdir}/loads", FACTS)
+    weekly.check_counts(spark, f"{workdir}/loads", f"{workdir}/c", f"{workdir}/c-cp")
+    assert sorted(CommitLog(spark, f"{workdir}/c/staged").read().columns) == sorted(weekly.CHECKED_COLUMNS)
