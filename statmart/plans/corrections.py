@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.operators.dedup import keep_last
 from statmart.plans import models
 from statmart.plans.calendar import DEFAULT_AS_OF
 from statmart.sources.tables import read_table
@@ -19,14 +18,18 @@ def changed_figures(fact: DataFrame, players: DataFrame, teams: DataFrame, coach
     """One row per team summary line and measure whose rounded value a correction changes.
 
     Published figures count the first landed row of each player and team in a week, corrected
-    ones the last. Both go through the summary together, told apart by one more key, so names
-    are joined and rows are grouped once.
+    ones the last. Most rows are both, so a row is joined with names once and only then repeated
+    for each summary it counts in; one more key tells the two apart.
     """
-    keys = ["batch_id", "player_id", "team_id"]
-    last = keep_last(fact, keys, ["line_no", "source_file"])
-    rows = models.weekly_facts(fact).withColumn("corrected", F.lit(False)).unionByName(last.withColumn("corrected", F.lit(True)))
+    same_key = Window.partitionBy("batch_id", "player_id", "team_id")
+    landed = ["line_no", "source_file"]
+    first = F.row_number().over(same_key.orderBy(*[F.asc_nulls_last(c) for c in landed])) == 1
+    last = F.row_number().over(same_key.orderBy(*[F.desc_nulls_last(c) for c in landed])) == 1
+    counts_in = F.array_compact(F.array(F.when(first, F.lit(False)), F.when(last, F.lit(True))))
+    rows = models.by_player(fact).withColumn("counts_in", counts_in).where(F.size("counts_in") > 0)
+    named = models.enrich(rows, players, teams, coaches, keep=["batch_id", "counts_in"])
+    enriched = named.select("*", F.explode("counts_in").alias("corrected")).drop("counts_in")
     keep = ["batch_id", "corrected"]
-    enriched = models.enrich(rows, players, teams, coaches, keep=keep)
     summary = models.team_summary(enriched, seed, DEFAULT_AS_OF, keep=keep, ordered=False)
 
     def figures(corrected: bool) -> list:

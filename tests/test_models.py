@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from statmart.plans import models as m, reports
+from statmart.plans.corrections import changed_figures
 from tests.fixtures import T1, base_case, fact_row
 
 
@@ -130,3 +131,12 @@ def test_summary_sorts_rows_by_player_once(spark, sf0001):
     plan = reports.team_summary_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if " Window [" in line and "__salt" in line]
     assert len(windows) == 1
+
+
+def test_published_and_corrected_figures_read_the_fact_once(spark, tmp_path):
+    t = base_case(spark, extra_fact=[fact_row(1, 10, "0.750", 20, pts=14, line_no=9)])
+    t.fact.write.parquet(f"{tmp_path}/fact")
+    stored = spark.read.schema(t.fact.schema).parquet(f"{tmp_path}/fact")
+    changed = changed_figures(stored, t.players, t.teams, t.coaches, t.seed)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {(r.team_name, r.measure) for r in changed.collect()} >= {("Alphas", "avg_total_points")}
